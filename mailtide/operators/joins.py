@@ -7,8 +7,10 @@ side is an aggregate, as nearly every lookup table here is. These joins do not d
 
 import functools
 from collections.abc import Sequence
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtide.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SMALL_INPUT_BYTES
@@ -22,6 +24,8 @@ _MOST_HOT_KEYS = 1_000
 # How many of its rows a barely hot key is expected to have in the sample that finds hot keys.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+_ROWS_PER_LANE = 256
+
 
 class SkewJoiner:
     """Joins `facts` on `keys` to any number of lookup tables, looking for its hot keys only once.
@@ -32,6 +36,9 @@ class SkewJoiner:
 
     Looking for hot keys reads the key columns of large facts once more. Where the facts are costly
     to compute, name as `keys_like` a table they are reduced from; it is measured in their place.
+
+    Used as a context manager, it keeps the shuffled facts on the executors' disks until the block
+    ends, so that a loop shuffles only its lookup tables. Lost partitions are computed again.
     """
 
     def __init__(self, facts: DataFrame, keys: str | Sequence[str], keys_like: DataFrame | None = None):
@@ -40,6 +47,16 @@ class SkewJoiner:
         self._keys = [keys] if isinstance(keys, str) else list(keys)
         self._spark = facts.sparkSession
         self._facts_are_small = is_small(self._measured)
+        self._keeps_facts_in_place = False
+        self._placed_facts: DataFrame | None = None
+
+    def __enter__(self) -> Self:
+        self._keeps_facts_in_place = True
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        if self._placed_facts is not None:
+            self._placed_facts.unpersist()
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """The same rows as `facts.join(lookup, keys, how)`."""
@@ -50,7 +67,7 @@ class SkewJoiner:
         if _fits_broadcast(lookup):
             return self._facts.join(F.broadcast(lookup), self._keys, how)
         if not self._hot_key_hashes:
-            return self._facts.join(lookup, self._keys, how)
+            return self._shuffled_join(self._facts, lookup, self._keys, how)
         return self._salted_join(lookup, how)
 
     @functools.cached_property
@@ -63,13 +80,22 @@ class SkewJoiner:
         return [row.key_hash for row in hot.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
 
     def _salted_join(self, lookup: DataFrame, how: str) -> DataFrame:
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(F.xxhash64(*self._keys).isin(self._hot_key_hashes), tasks).otherwise(1)
+        is_hot = F.xxhash64(*self._keys).isin(self._hot_key_hashes)
+        salts = F.when(is_hot, _shuffle_tasks(self._spark)).otherwise(1)
         # The partition id parts exact copies; unlike a random salt it is the same when a task is rerun.
         salt = F.pmod(F.hash(F.spark_partition_id(), *self._facts.columns), salts)
         key_types = {key: F.col(key).cast(self._facts.schema[key].dataType) for key in self._keys}
         copies = lookup.withColumns(key_types).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return self._facts.withColumn("_salt", salt).join(copies, [*self._keys, "_salt"], how).drop("_salt")
+        salted = self._facts.withColumn("_salt", salt)
+        return self._shuffled_join(salted, copies, [*self._keys, "_salt"], how).drop("_salt")
+
+    def _shuffled_join(self, facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+        if not self._keeps_facts_in_place:
+            return facts.join(lookup, keys, how)
+        if self._placed_facts is None:
+            placed = facts.repartition(_shuffle_tasks(self._spark), *keys).sortWithinPartitions(*keys)
+            self._placed_facts = placed.persist(StorageLevel.DISK_ONLY)
+        return self._placed_facts.join(lookup, keys, how)
 
 
 def skew_join(
@@ -83,6 +109,24 @@ def skew_join(
     return SkewJoiner(facts, keys, keys_like).join(lookup, how)
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], group_size: Column) -> DataFrame:
+    """An inner join whose output per key can be far larger than its input, spread by that output.
+
+    `group_size`, an expression over `keys`, says about how many rows a key has on each side. The
+    left rows of a large group are dealt into lanes, and its right rows are copied to each lane.
+    """
+    tasks = _shuffle_tasks(left.sparkSession)
+    lanes = F.least(F.ceil(group_size / _ROWS_PER_LANE), F.lit(tasks))
+    dealt = left.withColumn("_lane", F.pmod(F.xxhash64(*left.columns), lanes))
+    copied = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    # A fixed number of partitions keeps Spark from merging lanes because their input is small.
+    return dealt.repartition(tasks, *keys, "_lane").join(copied, [*keys, "_lane"]).drop("_lane")
+
+
+def _shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all the input behind `rows` is no more than one task's worth."""
     return input_bytes(rows) <= SMALL_INPUT_BYTES.get(rows.sparkSession)

@@ -10,7 +10,7 @@ from mailtide.operators.joins import skew_join
 
 
 def number_sessions(rows: DataFrame, keys: Sequence[str], start: str, end: str, gap_seconds: int) -> DataFrame:
-    """Add `session_number`, counting from 1 per `keys` in time order.
+    """Add `session_number`, counting from 1 per `keys` in time order, `session_start` and `session_end`.
 
     Each row lasts from `start` to `end`, which may be the same column. A row begins a new session
     if it starts more than `gap_seconds` after every earlier row has ended.
@@ -24,7 +24,9 @@ def number_sessions(rows: DataFrame, keys: Sequence[str], start: str, end: str,
     in_order = Window.partitionBy(*keys).orderBy("_slot")
     busy_until = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.when(F.col("first") <= busy_until + seconds(gap_seconds), 0).otherwise(1)
-    numbered = slots.withColumn("begins", begins).select(
-        *keys, "_slot", F.sum("begins").over(in_order).alias("session_number")
-    )
-    return skew_join(slotted, numbered, [*keys, "_slot"]).drop("_slot")
+    numbered = slots.withColumn("begins", begins).withColumn("session_number", F.sum("begins").over(in_order))
+
+    session = Window.partitionBy(*keys, "session_number")
+    bounds = [F.min("first").over(session).alias("session_start"), F.max("last").over(session).alias("session_end")]
+    sessions = numbered.select(*keys, "_slot", "session_number", *bounds)
+    return skew_join(slotted, sessions, [*keys, "_slot"]).drop("_slot")

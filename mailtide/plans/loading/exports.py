@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtide.functions.endpoints import stats_endpoint
-from mailtide.schemas import DATE, INT, LONG, TEXT, UTC_TIME, table
 from mailtide.sources import listings, statistics
 from mailtide.sources.dataset import Dataset
 from mailtide.sources.listings import Listing
@@ -19,11 +18,6 @@ from mailtide.sources.periods import Period
 from mailtide.storage.scratch import materialize, workspace
 from mailtide.storage.tables import StoredTable, Written, publish
 
-_REQUEST = {"contact_id": LONG, "start_date": DATE, "end_date": DATE}
-_EVENT = {"campaign_id": LONG, "event_count": LONG, "event_time": UTC_TIME, "link": TEXT, "event_type": TEXT}
-_ORIGIN = {"response_id": LONG, "item_index": INT, "link_index": INT, "time_raw": TEXT, "reason": TEXT}
-STAGED_EVENTS = table(**_REQUEST, **_EVENT, **_ORIGIN, optional=[*_EVENT, *_ORIGIN])
-
 
 @dataclass(frozen=True)
 class Extract:
@@ -52,9 +46,7 @@ def stage_events(contacts: DataFrame, periods: Sequence[Period], stats_responses
     """One row per event, valid or not, in the answers for `contacts`, and one per unanswered request."""
     requests = statistics.scan_contact_stats(contacts, periods, stats_responses)
     flattened = statistics.flatten_events(requests, keep_empty=True)
-    kept = flattened.where(F.col("event_type").isNotNull() | F.col("response_id").isNull())
-    rejected_time = F.when(F.col("reason").isNotNull(), F.col("time_raw"))
-    return kept.withColumn("time_raw", rejected_time).select(*STAGED_EVENTS.names)
+    return statistics.staged_events(flattened.where(F.col("event_type").isNotNull() | F.col("response_id").isNull()))
 
 
 def split_staged_events(staged: DataFrame, contact_pages: DataFrame) -> Extract:

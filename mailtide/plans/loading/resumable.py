@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from mailtide.operators.shapes import empty_table, literal_table, union_all
 from mailtide.plans.campaign_facts import is_type
-from mailtide.plans.loading.exports import STAGED_EVENTS, load, split_staged_events, stage_events
-from mailtide.schemas import EVENT_TYPES
+from mailtide.plans.loading.exports import load, split_staged_events, stage_events
+from mailtide.schemas import EVENT_TYPES, STAGED_EVENTS
 from mailtide.sources.dataset import Dataset
 from mailtide.sources.listings import scan_contacts
 from mailtide.sources.periods import Period

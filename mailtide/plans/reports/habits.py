@@ -19,10 +19,8 @@ def reading_sessions(events: DataFrame, gap_seconds: int = 30 * MINUTE) -> DataF
     reactions = of_type(events, OPENED, CLICKED).select(*SEND, "event_time", "event_type")
     return (
         number_sessions(reactions, ["contact_id"], "event_time", "event_time", gap_seconds)
-        .groupBy("contact_id", "session_number")
+        .groupBy("contact_id", "session_number", "session_start", "session_end")
         .agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
             F.count_if(is_type(OPENED)).alias("open_rows"),
             F.count_if(is_type(CLICKED)).alias("click_rows"),
             F.count_distinct("campaign_id").alias("campaign_count"),

@@ -95,6 +95,12 @@ STATS_BODY = _json_object(
     clicked=_json_objects(campaignId=LONG, links=_json_objects(count=LONG, eventTime=TEXT, url=TEXT)),
 )
 
+# An event, valid or not, with its request and its place in the answer; or a request without any.
+_REQUEST = {"contact_id": LONG, "start_date": DATE, "end_date": DATE}
+_EVENT = {"campaign_id": LONG, "event_count": LONG, "event_time": UTC_TIME, "link": TEXT, "event_type": TEXT}
+_ORIGIN = {"response_id": LONG, "item_index": INT, "link_index": INT, "time_raw": TEXT, "reason": TEXT}
+STAGED_EVENTS = table(**_REQUEST, **_EVENT, **_ORIGIN, optional=[*_EVENT, *_ORIGIN])
+
 TABLES = {
     "mail_events": MAIL_EVENTS,
     "campaigns": CAMPAIGNS,

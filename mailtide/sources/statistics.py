@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailtide.functions.times import parse_utc
 from mailtide.functions.values import count_or_null, link_or_default
 from mailtide.operators.joins import skew_join
-from mailtide.schemas import CLICKED, DELIVERED, EVENT_TYPES, MAIL_EVENTS, OPENED, STATS_BODY, STATS_REQUEST
+from mailtide.schemas import CLICKED, DELIVERED, EVENT_TYPES, MAIL_EVENTS, OPENED, STAGED_EVENTS, STATS_BODY, STATS_REQUEST
 from mailtide.sources.periods import Period, for_each_period, requested_for
 from mailtide.sources.responses import answers, request_outcomes
 
@@ -104,6 +104,12 @@ def flatten_events(
     return flat.withColumn("event_time", parse_utc(F.col("time_raw"))).withColumn("reason", reason)
 
 
+def staged_events(flattened: DataFrame) -> DataFrame:
+    """`flattened` in the columns worth writing down. Only rejected events keep their time's text."""
+    rejected_time = F.when(F.col("reason").isNotNull(), F.col("time_raw"))
+    return flattened.withColumn("time_raw", rejected_time).select(*STAGED_EVENTS.names)
+
+
 def is_loadable() -> Column:
     """Whether a flattened row is an event with all its required values."""
     return F.col("campaign_id").isNotNull() & F.col("event_time").isNotNull()
