@@ -25,6 +25,7 @@ _MOST_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 _ROWS_PER_LANE = 256
+_FIELD_BYTES = 8
 
 
 class SkewJoiner:
@@ -82,11 +83,9 @@ class SkewJoiner:
     def _salted_join(self, lookup: DataFrame, how: str) -> DataFrame:
         is_hot = F.xxhash64(*self._keys).isin(self._hot_key_hashes)
         salts = F.when(is_hot, _shuffle_tasks(self._spark)).otherwise(1)
-        # The partition id parts exact copies; unlike a random salt it is the same when a task is rerun.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *self._facts.columns), salts)
         key_types = {key: F.col(key).cast(self._facts.schema[key].dataType) for key in self._keys}
         copies = lookup.withColumns(key_types).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        salted = self._facts.withColumn("_salt", salt)
+        salted = self._facts.withColumn("_salt", F.pmod(_spreading_hash(self._facts), salts))
         return self._shuffled_join(salted, copies, [*self._keys, "_salt"], how).drop("_salt")
 
     def _shuffled_join(self, facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -117,12 +116,33 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], group_s
     """
     tasks = _shuffle_tasks(left.sparkSession)
     lanes = F.least(F.ceil(group_size / _ROWS_PER_LANE), F.lit(tasks))
-    dealt = left.withColumn("_lane", F.pmod(F.xxhash64(*left.columns), lanes))
+    dealt = left.withColumn("_lane", F.pmod(_spreading_hash(left), lanes))
     copied = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     # A fixed number of partitions keeps Spark from merging lanes because their input is small.
     return dealt.repartition(tasks, *keys, "_lane").join(copied, [*keys, "_lane"]).drop("_lane")
 
 
+def multiplying_left_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join in which a key may be hot on either side.
+
+    Keys with many lookup rows multiply their facts, so they are joined apart and spread by output.
+    """
+    crowded = lookup.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > _ROWS_PER_LANE)
+    by_key = SkewJoiner(facts, key)
+    if crowded.isEmpty():
+        return by_key.join(lookup, "left")
+    sized = skew_join(lookup, crowded, key, "left")
+    is_crowded = F.col("_rows").isNotNull()
+    few = by_key.join(sized.where(~is_crowded).unionByName(crowded, allowMissingColumns=True), "left")
+    many = fan_out_join(sized.where(is_crowded), by_key.join(crowded), [key, "_rows"], F.col("_rows"))
+    return few.where(~is_crowded).unionByName(many).drop("_rows")
+
+
+def _spreading_hash(rows: DataFrame) -> Column:
+    """The partition id parts exact copies; unlike a random number it is the same when a task is rerun."""
+    return F.hash(F.spark_partition_id(), *rows.columns)
+
+
 def _shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -134,7 +154,8 @@ def is_small(rows: DataFrame) -> bool:
 
 def _fits_broadcast(lookup: DataFrame) -> bool:
     """File sizes say little about decoded rows, so they only decide whether measuring is cheap."""
-    if not is_small(lookup):
+    limit = BROADCAST_BYTES.get(lookup.sparkSession)
+    if limit <= 0 or not is_small(lookup):
         return False
-    measured = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (measured or 0) <= BROADCAST_BYTES.get(lookup.sparkSession)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _FIELD_BYTES * len(lookup.columns)
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit

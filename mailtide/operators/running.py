@@ -4,10 +4,11 @@ A window sends a whole group to one task. Here the ordered group is cut into blo
 inside each block, a second one runs over one summary row per block, and the two are combined.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mailtide.operators.joins import skew_join
@@ -16,16 +17,20 @@ from mailtide.storage.scratch import materialize
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate of `column` whose values over two stretches of rows can be combined."""
+    """An aggregate of `column`, how to combine it over two stretches of rows, and its value over none."""
 
     column: str
     aggregate: Callable[[str], Column]
     combine: Callable[[Column, Column], Column]
+    initial: int | None = None
+
+    def over(self, window: WindowSpec) -> Column:
+        return F.coalesce(self.aggregate(self.column).over(window), F.lit(self.initial))
 
 
 def total(column: str) -> Fold:
     """The sum of `column`; 0 over no rows."""
-    return Fold(column, F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
+    return Fold(column, F.sum, operator.add, initial=0)
 
 
 def greatest(column: str) -> Fold:
@@ -42,8 +47,6 @@ def with_preceding(
     for a group is the rows of one finest block, or the blocks inside one coarser block. Keys and
     blocks must not be null, and each fold needs a column of its own.
     """
-    if not blocks:
-        raise ValueError("At least one level of blocks is needed")
     named = {f"_block_{level}": block for level, block in enumerate(blocks)}
     return _scan(rows.withColumns(named), list(keys), list(named), order, folds).drop(*named)
 
@@ -53,7 +56,7 @@ def _scan(
 ) -> DataFrame:
     group = keys + blocks
     earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = rows.withColumns({name: fold.aggregate(fold.column).over(earlier) for name, fold in folds.items()})
+    within = rows.withColumns({name: fold.over(earlier) for name, fold in folds.items()})
     if not blocks:
         return within
 

@@ -2,15 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtide.functions.times import seconds, time_slot
+from mailtide.functions.times import MINUTE, seconds, time_slot
 from mailtide.operators.joins import skew_join
+from mailtide.operators.running import greatest, total, with_preceding
+
+# A year has about 50,000 slots this wide, few enough for one window. Narrower ones go in blocks.
+_WIDE_SLOT_SECONDS = 10 * MINUTE
+_BLOCK_BITS = 15
 
 
 def number_sessions(rows: DataFrame, keys: Sequence[str], start: str, end: str, gap_seconds: int) -> DataFrame:
-    """Add `session_number`, counting from 1 per `keys` in time order, `session_start` and `session_end`.
+    """Add `session_number`, counting from 1 per `keys` in time order.
 
     Each row lasts from `start` to `end`, which may be the same column. A row begins a new session
     if it starts more than `gap_seconds` after every earlier row has ended.
@@ -20,13 +25,10 @@ def number_sessions(rows: DataFrame, keys: Sequence[str], start: str, end: str,
     """
     slotted = rows.withColumn("_slot", time_slot(F.col(start), gap_seconds))
     slots = slotted.groupBy(*keys, "_slot").agg(F.min(start).alias("first"), F.max(end).alias("last"))
+    blocks = [] if gap_seconds >= _WIDE_SLOT_SECONDS else [F.shiftright("_slot", _BLOCK_BITS)]
 
-    in_order = Window.partitionBy(*keys).orderBy("_slot")
-    busy_until = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.when(F.col("first") <= busy_until + seconds(gap_seconds), 0).otherwise(1)
-    numbered = slots.withColumn("begins", begins).withColumn("session_number", F.sum("begins").over(in_order))
-
-    session = Window.partitionBy(*keys, "session_number")
-    bounds = [F.min("first").over(session).alias("session_start"), F.max("last").over(session).alias("session_end")]
-    sessions = numbered.select(*keys, "_slot", "session_number", *bounds)
-    return skew_join(slotted, sessions, [*keys, "_slot"]).drop("_slot")
+    preceded = with_preceding(slots, keys, blocks, ["_slot"], busy_until=greatest("last"))
+    begins = F.when(F.col("first") <= F.col("busy_until") + seconds(gap_seconds), 0).otherwise(1)
+    counted = with_preceding(preceded.withColumn("begins", begins), keys, blocks, ["_slot"], begun=total("begins"))
+    numbered = counted.select(*keys, "_slot", (F.col("begun") + F.col("begins")).alias("session_number"))
+    return skew_join(slotted, numbered, [*keys, "_slot"]).drop("_slot")

@@ -11,7 +11,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailtide.functions.values import ceil_div
 from mailtide.operators.graphs import connected_components
 from mailtide.operators.joins import fan_out_join, skew_join
 from mailtide.operators.running import total, with_preceding
@@ -77,7 +76,8 @@ class SimilarSets:
         needs no comparisons within itself.
         """
         prefixes = self._prefixes()
-        crowded = prefixes.groupBy("item").agg(F.count("*").alias("sets"), F.min(F.struct("set_id", "size")).alias("hub"))
+        lowest_set = F.min(F.struct("set_id", "size"))
+        crowded = prefixes.groupBy("item").agg(F.count("*").alias("sets"), lowest_set.alias("hub"))
         hubs = crowded.where(F.col("sets") > crowd).select("item", "hub.*")
         if hubs.isEmpty():
             links = self._links(self._prefix_candidates(prefixes, prefixes))

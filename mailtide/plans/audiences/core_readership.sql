@@ -4,7 +4,8 @@ WITH RECURSIVE peeled AS (
     UNION ALL
     SELECT contact_id, campaign_id, bool_and(strong) OVER ()
     FROM (
-        SELECT *, least(count(*) OVER (PARTITION BY contact_id), count(*) OVER (PARTITION BY campaign_id)) >= 5 AS strong
+        SELECT *, least(count(*) OVER (PARTITION BY contact_id),
+                        count(*) OVER (PARTITION BY campaign_id)) >= 5 AS strong
         FROM peeled WHERE NOT stable
     )
     QUALIFY strong

@@ -67,7 +67,9 @@ def dormant_contacts(events: DataFrame, min_unheeded: int = 10) -> DataFrame:
     )
 
 
-def holdout_sample(events: DataFrame, share: Fraction = Fraction(1, 10), seed: int = 0, heavy_opens: int = 5) -> DataFrame:
+def holdout_sample(
+    events: DataFrame, share: Fraction = Fraction(1, 10), seed: int = 0, heavy_opens: int = 5
+) -> DataFrame:
     """Mark `share` of the recipients at each level of engagement as `held_out`, to the nearest contact.
 
     Those with the lowest hash of their id and `seed` are chosen, so the draw can be repeated and

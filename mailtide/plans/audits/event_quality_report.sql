@@ -1,6 +1,7 @@
 -- uses: described_campaigns
 WITH failures AS (
-    SELECT 'repeated_row' AS check_name, contact_id FROM (FROM mail_events EXCEPT ALL SELECT DISTINCT * FROM mail_events)
+    SELECT 'repeated_row' AS check_name, contact_id
+    FROM (FROM mail_events EXCEPT ALL SELECT DISTINCT * FROM mail_events)
     UNION ALL
     SELECT 'unknown_campaign', contact_id FROM mail_events ANTI JOIN campaigns USING (campaign_id)
     UNION ALL

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailtide.functions.times import month_of
+from mailtide.operators.joins import skew_join
 from mailtide.operators.shapes import literal_table, stack_sides, union_all
-from mailtide.schemas import EVENT_IDENTITY, MAIL_EVENTS
+from mailtide.schemas import CAMPAIGNS, EVENT_IDENTITY, MAIL_EVENTS
 from mailtide.sources import statistics
 from mailtide.sources.dataset import Dataset
-from mailtide.sources.listings import Listing, listings_of, scan_contacts
+from mailtide.sources.listings import Listing, campaign_sightings, listings_of, scan_contacts
 from mailtide.sources.periods import Period
+from mailtide.storage.scratch import materialize
 
 
 def _sum_if(condition: Column, column: str) -> Column:
@@ -46,17 +48,38 @@ def paging_audit(listing: Listing) -> DataFrame:
         F.bool_or(F.col("count") != F.col("announced")).alias("total_changed"),
     )
     announced = F.col("announced")
+    complete = announced.eqNullSafe(F.col("listed_items")) & announced.eqNullSafe(F.col("distinct_ids"))
     return (
         listing.accounts()
         .join(listing.totals(), "account_id", "left")
         .withColumn("pages_expected", listing.collection.pages_for(announced))
         .join(listed, "account_id", "left")
         .fillna({"pages_answered": 0, "listed_items": 0, "distinct_ids": 0, "total_changed": False})
-        .withColumn("complete", announced.eqNullSafe(F.col("listed_items")) & announced.eqNullSafe(F.col("distinct_ids")))
+        .withColumn("complete", complete)
         .select(F.lit(listing.collection.name).alias("collection"), "*")
     )
 
 
+def campaign_edits(campaign_pages: DataFrame) -> DataFrame:
+    """Each outdated version of a campaign that changed while it was listed, and what differs in the latest."""
+    values = [name for name in CAMPAIGNS.names if name != "campaign_id"]
+    place = F.struct("response_id", "item_index")
+    versions = materialize(
+        campaign_sightings(campaign_pages)
+        .groupBy(*CAMPAIGNS.names)
+        .agg(
+            F.count_distinct(place).alias("sightings"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+            F.max(place).alias("place"),
+        )
+    )
+    latest = versions.groupBy("campaign_id").agg(F.max_by(F.struct(*values), "place").alias("latest"))
+    changed = [F.when(~F.col(name).eqNullSafe(F.col("latest")[name]), name) for name in values]
+    compared = skew_join(versions, latest, "campaign_id").withColumn("changed_columns", F.concat_ws(",", *changed))
+    return compared.where(F.col("changed_columns") != "").drop("place", "latest")
+
+
 def period_overlap_audit(stats_responses: DataFrame) -> DataFrame:
     """Per period and type, the events dated outside it and those an earlier period already reported."""
     flattened = statistics.flatten_events(statistics.stats_answers(stats_responses))
@@ -102,6 +125,11 @@ def run_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(paging_audit(listing) for listing in listings_of(Dataset(spark, data_dir)))
 
 
+def run_campaign_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the campaigns that were edited between two fetches, with what changed."""
+    return campaign_edits(Dataset(spark, data_dir).campaign_pages)
+
+
 def run_period_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the service reports the same event in more than one period."""
     return period_overlap_audit(Dataset(spark, data_dir).stats_responses)

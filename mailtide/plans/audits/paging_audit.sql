@@ -4,7 +4,8 @@ WITH paged AS (
            bool_or(CAST(body ->> 'count' AS BIGINT) <> announced) AS changed
     FROM expected_pages GROUP BY ALL
 ), listed AS (
-    SELECT collection, account_id, count(*) AS items, count(DISTINCT item ->> 'id') AS ids FROM listed_items GROUP BY ALL
+    SELECT collection, account_id, count(*) AS items, count(DISTINCT item ->> 'id') AS ids
+    FROM listed_items GROUP BY ALL
 )
 SELECT collection, account_id, announced, coalesce(expected, 0) AS pages_expected,
        coalesce(answered, 0) AS pages_answered, coalesce(items, 0) AS listed_items, coalesce(ids, 0) AS distinct_ids,

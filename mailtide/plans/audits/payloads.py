@@ -40,7 +40,11 @@ def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             occurrences.update(key for key, _ in fields)
             nulls.update(key for key, value in fields if value is None)
             responses.update({key for key, _ in fields})
-        rows = [(*key, count, nulls[key], responses[key]) for key, count in occurrences.items()]
+        # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
+        rows = [
+            (source, path.encode(errors="replace"), count, nulls[source, path], responses[source, path])
+            for (source, path), count in occurrences.items()
+        ]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(to_arrow_schema(_CENSUS))))
 
 

@@ -1,12 +1,13 @@
 """Archiving statistics responses that arrive as JSON Lines files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtide.functions.bodies import OK
 from mailtide.schemas import STATS_BODY, STATS_LOG, STATS_REQUEST
 from mailtide.sources.dataset import Dataset
 from mailtide.sources.responses import decoded
+from mailtide.sources.statistics import element_counts
 from mailtide.storage.scratch import materialize, workspace
 from mailtide.storage.tables import publish
 
@@ -20,10 +21,6 @@ def land_as_json_lines(log: DataFrame, path: str) -> None:
     log.write.option("timestampNTZFormat", _MICROSECONDS).json(path)
 
 
-def _size(array: Column) -> Column:
-    return F.coalesce(F.array_size(array), F.lit(0)).cast("long")
-
-
 def ingest_stats_files(spark: SparkSession, landed_path: str, target: str) -> DataFrame:
     """Sort the landed responses into `target/archive` and `target/quarantine`, and describe each.
 
@@ -40,14 +37,7 @@ def ingest_stats_files(spark: SparkSession, landed_path: str, target: str) -> Da
     archive = publish(responses.where(is_good).select(*ids, "payload.*"), f"{target}/archive")
     quarantine = publish(responses.where(~is_good).select(*ids, "state"), f"{target}/quarantine")
 
-    links = F.aggregate(F.coalesce("clicked", F.array()), F.lit(0).cast("long"), lambda n, item: n + _size(item["links"]))
-    counted = archive.select(
-        *ids,
-        F.lit(GOOD).alias("state"),
-        _size(F.col("delivered")).alias("deliveries"),
-        _size(F.col("opened")).alias("opens"),
-        links.alias("links"),
-    )
+    counted = archive.select(*ids, F.lit(GOOD).alias("state"), *element_counts(F.struct(*STATS_BODY.names)))
     return counted.unionByName(quarantine, allowMissingColumns=True).drop("end_date")
 
 

@@ -1,6 +1,7 @@
 -- Every account of both page logs, with the total that its probe announced.
 -- uses: page_answers
-SELECT collection, account_id, page_size, response_id IS NOT NULL AS probed, CAST(body ->> 'count' AS BIGINT) AS announced
+SELECT collection, account_id, page_size, response_id IS NOT NULL AS probed,
+       CAST(body ->> 'count' AS BIGINT) AS announced
 FROM (
     SELECT 'contacts' AS collection, account_id, 1000 AS page_size FROM contact_pages
     UNION SELECT 'campaigns', account_id, 100 FROM campaign_pages

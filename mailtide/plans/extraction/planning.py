@@ -35,11 +35,10 @@ def pending_requests(contacts: DataFrame, periods: Sequence[Period], stats_respo
     )
     return (
         for_each_period(contacts, periods)
-        .withColumn("endpoint", stats_endpoint())
         .join(tried, list(STATS_REQUEST), "left")
         .fillna({"attempts": 0, "done": False})
         .where(~F.col("done"))
-        .drop("done")
+        .select(*contacts.columns, *Period._fields, stats_endpoint().alias("endpoint"), "attempts", "last_status")
     )
 
 

@@ -1,10 +1,12 @@
 """The contacts, campaigns and events that the response logs hold."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mailtide.schemas import STATS_REQUEST
 from mailtide.sources.dataset import Dataset
 from mailtide.sources.listings import scan_campaigns, scan_contacts
-from mailtide.sources.statistics import normalize_events
+from mailtide.sources.statistics import element_counts, normalize_events, scan_contact_stats
 
 
 def run_scan_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +19,13 @@ def run_scan_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_campaigns(Dataset(spark, data_dir).campaign_pages)
 
 
+def run_scan_contact_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up each listed contact's statistics per period, and say how much each answer holds."""
+    data = Dataset(spark, data_dir)
+    requests = scan_contact_stats(scan_contacts(data.contact_pages), data.periods(), data.stats_responses)
+    return requests.select(*STATS_REQUEST, "request_state", "response_id", *element_counts(F.col("payload")))
+
+
 def run_normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every statistics answer into delivery, open and click rows without storing them."""
     return normalize_events(Dataset(spark, data_dir).stats_responses)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtide.functions.values import count_or_null, link_or_default
-from mailtide.operators.joins import skew_join
+from mailtide.operators.joins import multiplying_left_join
 from mailtide.plans.campaign_facts import describe_campaigns
 from mailtide.sources.dataset import Dataset
 from mailtide.storage.scratch import workspace
@@ -40,7 +40,7 @@ def enrich_events(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     details = describe_campaigns(campaigns).select(
         "campaign_id", F.col("name").alias("campaign_name"), F.col("month").alias("send_month"), "segment"
     )
-    return skew_join(events, details, "campaign_id", "left").select(
+    return multiplying_left_join(events, details, "campaign_id").select(
         *events.columns, "campaign_name", "send_month", "segment", F.col("segment").isNull().alias("orphan")
     )
 

@@ -34,7 +34,10 @@ def upsert_campaigns(table: StoredTable, fresh: DataFrame) -> DataFrame:
     )
     old, new = F.col("old"), F.col("new")
     action = (
-        F.when(old.isNull(), "inserted").when(new.isNull(), "retained").when(old == new, "unchanged").otherwise("updated")
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "retained")
+        .when(old == new, "unchanged")
+        .otherwise("updated")
     )
     merged = sides.withColumns({name: F.coalesce(new, old)[name] for name in _CAMPAIGN_PRECEDENCE})
     return table.replace(merged.select(*schemas.CAMPAIGNS.names, action.alias("action"))).rows

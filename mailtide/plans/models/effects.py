@@ -19,7 +19,8 @@ def audience_adjusted_rates(events: DataFrame, passes: int = 10, shrinkage: int
     refits all contact effects and then all campaign effects. An effect is shrunk towards zero as if
     it had `shrinkage` more sends with average outcome.
     """
-    outcomes = materialize(sends(of_type(events, DELIVERED, OPENED)).select(*SEND, flag(F.col("opened")).alias("opened")))
+    sent = sends(of_type(events, DELIVERED, OPENED))
+    outcomes = materialize(sent.select(*SEND, flag(F.col("opened")).alias("opened")))
     mean = outcomes.agg(F.avg("opened")).first()[0] or 0.0
     refitted = (F.sum(F.col("opened") - mean - F.col("effect")) / (F.count("*") + shrinkage)).alias("effect")
     raw = outcomes.groupBy("campaign_id").agg(F.count("*").alias("sends"), F.avg("opened").alias("open_rate"))

@@ -104,7 +104,9 @@ def _topic_labels(assigned: DataFrame, label_words: int) -> DataFrame:
     )
 
 
-def discover_subject_topics(events: DataFrame, campaigns: DataFrame, topics: int = 10, label_words: int = 5) -> DataFrame:
+def discover_subject_topics(
+    events: DataFrame, campaigns: DataFrame, topics: int = 10, label_words: int = 5
+) -> DataFrame:
     """Per learned topic, its telling words, its campaigns, the contacts it reached and how they opened."""
     assigned = materialize(assign_topics(campaigns, topics))
     sent = sends(of_type(events, DELIVERED, OPENED)).select("contact_id", "campaign_id", "opened")

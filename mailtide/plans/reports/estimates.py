@@ -11,11 +11,13 @@ from mailtide.plans.campaign_facts import describe_campaigns, with_campaign
 from mailtide.plans.reports.clicks import link_clicks
 from mailtide.plans.sends import SEND, open_delays
 from mailtide.sources.dataset import Dataset
-from mailtide.storage.scratch import workspace
+from mailtide.storage.scratch import materialize, workspace
 from mailtide.storage.tables import publish
 
 SPAN_KINDS = ("month", "quarter", "year")
 
+_SKETCH_GROUPS = 512
+
 
 def monthly_reach_sketches(events: DataFrame, campaigns: DataFrame, precision: int = 14) -> DataFrame:
     """A HyperLogLog `sketch` of the contacts per segment, event type and send month.
@@ -41,7 +43,7 @@ def approx_reach(sketches: DataFrame) -> DataFrame:
 
 
 def approx_open_delay(
-    events: DataFrame, percents: Sequence[int] = (10, 25, 50, 90, 99), rank_error: float = 0.0005
+    events: DataFrame, percents: Sequence[int] = (10, 25, 50, 90, 99), rank_error: float = 0.002
 ) -> DataFrame:
     """Percentiles of the seconds from delivery to first open, per month of delivery.
 
@@ -61,17 +63,24 @@ def approx_open_delay(
 def approx_heavy_links(events: DataFrame, share: float = 0.005, slack: float = 0.001) -> DataFrame:
     """Every link with at least `share` of all clicks, and none with less than `share - slack`.
 
-    One pass builds a frequent-items sketch per task, so links are never shuffled. A sketch with m
-    counters miscounts by at most 3.5 / m of the rows; m is chosen to make that half the slack.
+    One pass builds a frequent-items sketch per task, so clicks are never shuffled. Sketches are
+    merged in groups, so no task gets them all, and the groups' counts are then added up. Reading m
+    items from a sketch of m counters miscounts by at most 8 / m of its rows; m is chosen to make
+    that half the slack.
     """
-    cut = share - slack / 2
-    counters = math.ceil(3.5 / (slack / 2))
-    leaders = F.call_function("approx_top_k", F.col("link"), F.lit(math.ceil(1 / (share - slack))), F.lit(counters))
-    return (
+    counters = F.lit(math.ceil(8 / (slack / 2)))
+    leaders = F.call_function("approx_top_k", F.col("link"), counters, counters)
+    groups = materialize(
         link_clicks(events)
-        .agg(leaders.alias("leaders"), F.count("*").alias("all_rows"))
-        .select(F.inline("leaders").alias("link", "click_rows"), "all_rows")
-        .where(F.col("click_rows") >= F.col("all_rows") * cut)
+        .groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+        .agg(leaders.alias("leaders"), F.count("*").alias("rows"))
+    )
+    return (
+        groups.select(F.inline("leaders").alias("link", "estimate"))
+        .groupBy("link")
+        .agg(F.sum("estimate").alias("click_rows"))
+        .withColumn("all_rows", groups.agg(F.sum("rows")).scalar())
+        .where(F.col("click_rows") >= F.col("all_rows") * (share - slack / 2))
     )
 
 

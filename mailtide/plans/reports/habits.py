@@ -15,12 +15,14 @@ from mailtide.storage.scratch import materialize
 
 
 def reading_sessions(events: DataFrame, gap_seconds: int = 30 * MINUTE) -> DataFrame:
-    """Each contact's opens and clicks grouped into sessions that no longer silence than `gap_seconds` splits."""
+    """Each contact's opens and clicks in sessions, which end after more than `gap_seconds` of silence."""
     reactions = of_type(events, OPENED, CLICKED).select(*SEND, "event_time", "event_type")
     return (
         number_sessions(reactions, ["contact_id"], "event_time", "event_time", gap_seconds)
-        .groupBy("contact_id", "session_number", "session_start", "session_end")
+        .groupBy("contact_id", "session_number")
         .agg(
+            F.min("event_time").alias("session_start"),
+            F.max("event_time").alias("session_end"),
             F.count_if(is_type(OPENED)).alias("open_rows"),
             F.count_if(is_type(CLICKED)).alias("click_rows"),
             F.count_distinct("campaign_id").alias("campaign_count"),

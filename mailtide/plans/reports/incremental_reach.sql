@@ -1,6 +1,7 @@
 -- uses: sends
 WITH counts AS (
-    SELECT campaign_id, min(sent_at) AS first_delivery, count(*) AS recipients, count(*) FILTER (nth = 1) AS new_contacts
+    SELECT campaign_id, min(sent_at) AS first_delivery, count(*) AS recipients,
+           count(*) FILTER (nth = 1) AS new_contacts
     FROM (SELECT *, row_number() OVER (PARTITION BY contact_id ORDER BY sent_at, campaign_id) AS nth FROM sends)
     GROUP BY campaign_id
 )

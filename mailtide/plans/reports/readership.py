@@ -71,8 +71,9 @@ def cohort_retention(events: DataFrame, campaigns: DataFrame, sent: SendRange =
         .withColumn("last_month", F.max("last_month").over(Window.partitionBy()))
     )
     cohort_month, active = F.col("cohort_month"), F.col("active")
+    months_since_start = _months_from(cohort_month, F.col("last_month"))
     return (
-        cohorts.select("*", F.posexplode(_months_from(cohort_month, F.col("last_month"))).alias("months_since", "month"))
+        cohorts.select("*", F.posexplode(months_since_start).alias("months_since", "month"))
         .select(
             "cohort_month",
             "months_since",
@@ -147,9 +148,9 @@ def rolling_active_readers(
     """For each day of `span`, the exact distinct readers in the last `widths` days.
 
     An active day keeps its contact in a window of w days until w days later or their next active
-    day, whichever is first. These stretches never overlap, so counting their starts and ends gives
-    distinct readers without copying a row into thirty windows. `stickiness` is the narrowest count
-    divided by the widest.
+    day, whichever is first. A contact's stretches never overlap, so they can be counted by start
+    and length, and only those counts are copied to the days they cover. `stickiness` is the
+    narrowest count divided by the widest.
     """
     day = F.col("day")
     active_days = (

@@ -1,31 +1,55 @@
-"""Size limits that a deployment can tune through the Spark configuration."""
+"""Size limits. By default they follow Spark's own settings, so a tuned cluster needs nothing more."""
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 MEGABYTE = 1024 * 1024
 
+_SIZE = re.compile(r"(-?\d+)\s*([kmgtp]?)b?")
+_SHUFFLED_ROW_BYTES = 64
+
+
+def parse_size(text: str) -> int:
+    """The number in a Spark size such as `64m`, `10MB` or `-1`."""
+    match = _SIZE.fullmatch(text.strip().lower())
+    if not match:
+        raise ValueError(f"Not a size: {text!r}")
+    return int(match[1]) * 1024 ** ["", *"kmgtp"].index(match[2])
+
 
 @dataclass(frozen=True)
 class Setting:
-    """An integer read from the session, with the value to use when it is unset."""
+    """A size read from the session under `key`, and how to work it out when that is unset."""
 
     key: str
-    default: int
+    default: Callable[[SparkSession], int]
 
     def get(self, spark: SparkSession) -> int:
-        return int(spark.conf.get(self.key, str(self.default)))
+        configured = spark.conf.get(self.key, None)
+        return self.default(spark) if configured is None else parse_size(configured)
+
+
+def _partition_bytes(spark: SparkSession) -> int:
+    return parse_size(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+
+
+def _spark_broadcast_bytes(spark: SparkSession) -> int:
+    return parse_size(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
 # Input of at most this many bytes on disk is work for a single task, so none of its keys is hot.
-SMALL_INPUT_BYTES = Setting("spark.mailtide.smallInputBytes", 32 * MEGABYTE)
+SMALL_INPUT_BYTES = Setting("spark.mailtide.smallInputBytes", lambda spark: _partition_bytes(spark) // 8)
 
 # A join side is broadcast only after it has been measured at no more than this many bytes.
-BROADCAST_BYTES = Setting("spark.mailtide.broadcastBytes", 64 * MEGABYTE)
+BROADCAST_BYTES = Setting("spark.mailtide.broadcastBytes", _spark_broadcast_bytes)
 
-# A join key with more rows than this is spread over many tasks.
-HOT_KEY_ROWS = Setting("spark.mailtide.hotKeyRows", 1_000_000)
+# A join key with more rows than this, a quarter of a partition, is spread over many tasks.
+HOT_KEY_ROWS = Setting(
+    "spark.mailtide.hotKeyRows", lambda spark: max(1, _partition_bytes(spark) // (4 * _SHUFFLED_ROW_BYTES))
+)
 
 # The most input that one micro-batch of a streaming job takes on.
-BATCH_BYTES = Setting("spark.mailtide.batchBytes", 16 * 1024 * MEGABYTE)
+BATCH_BYTES = Setting("spark.mailtide.batchBytes", lambda spark: 16 * 1024 * MEGABYTE)

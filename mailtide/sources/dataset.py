@@ -5,7 +5,6 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailtide.operators.shapes import empty_table
 from mailtide.schemas import TABLES
 from mailtide.settings import BATCH_BYTES
 from mailtide.sources.periods import DEFAULT_PERIODS, Period, periods_of
@@ -29,10 +28,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._stored = {
-            name: StoredTable(spark, f"{self.folder}/{name}", schema, _PARTITION_COLUMNS.get(name, ()))
-            for name, schema in TABLES.items()
-        }
+        self._stored: dict[str, StoredTable] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -66,22 +62,23 @@ class Dataset:
         return periods_of(self.read("extract_periods"))
 
     def read(self, name: str) -> DataFrame:
-        """The rows of the table `name`."""
-        stored = self.stored(name)
-        if stored.snapshots():
-            return stored.read()
-        return self.spark.read.schema(TABLES[name]).parquet(self.plain_path(name))
+        """The rows of the table `name`, which must exist."""
+        if not self.has(name):
+            raise FileNotFoundError(f"There is no table {name} in {self.folder}")
+        return self.stored(name).read()
 
     def read_or_empty(self, name: str) -> DataFrame:
         """The rows of the table `name`, or none if it does not exist yet."""
-        return self.read(name) if self.has(name) else empty_table(self.spark, TABLES[name])
+        return self.stored(name).read()
 
     def has(self, name: str) -> bool:
         """Whether the folder holds the table `name`."""
-        return bool(self.stored(name).snapshots()) or files.exists(self.spark, self.plain_path(name))
+        return bool(self.stored(name).snapshots())
 
     def stream(self, name: str) -> DataFrame:
         """The plain Parquet table `name` as a stream of its present and future files."""
+        if not files.exists(self.spark, self.plain_path(name)):
+            raise FileNotFoundError(f"There is no {name}.parquet to stream in {self.folder}")
         # A file source takes a single file only as a pattern; this one matches a folder as well.
         pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.folder) + f"/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(TABLES[name])
@@ -89,6 +86,9 @@ class Dataset:
 
     def stored(self, name: str) -> StoredTable:
         """The replaceable table `name`, whether or not it has been published yet."""
+        if name not in self._stored:
+            path, partition_by = f"{self.folder}/{name}", _PARTITION_COLUMNS.get(name, ())
+            self._stored[name] = StoredTable(self.spark, path, TABLES[name], partition_by, self.plain_path(name))
         return self._stored[name]
 
     def scratch_copy(self, *names: str) -> Self:

@@ -16,7 +16,7 @@ from mailtide.functions.values import ceil_div
 from mailtide.operators.joins import skew_join
 from mailtide.operators.shapes import explode_range
 from mailtide.sources.dataset import Dataset
-from mailtide.sources.responses import answers, good_response
+from mailtide.sources.responses import answers, decoded, good_response
 
 SENT = "sent"
 
@@ -143,6 +143,14 @@ def listed_campaigns(campaign_pages: DataFrame, collection: Collection = CAMPAIG
     return campaign_rows(Listing(campaign_pages, collection).items())
 
 
+def campaign_sightings(campaign_pages: DataFrame) -> DataFrame:
+    """Each complete campaign in any good page, probes and superseded pages included, and where it was seen."""
+    listed = F.posexplode("payload.campaigns").alias("item_index", "item")
+    items = decoded(campaign_pages, CAMPAIGNS.body_schema).select("response_id", "fetched_at", listed)
+    complete = campaign_rows(items).where(F.col("missing_fields") == "")
+    return complete.select(*schemas.CAMPAIGNS.names, "response_id", "item_index", "fetched_at")
+
+
 def loadable_campaigns(listed: DataFrame, status: str = SENT) -> DataFrame:
     """The complete campaigns of `listed` that have `status`, in the campaign table's columns."""
     wanted = (F.col("missing_fields") == "") & (F.col("status") == status)

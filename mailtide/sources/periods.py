@@ -1,7 +1,5 @@
 """The date ranges for which each contact's statistics are requested."""
 
-import functools
-import operator
 from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -58,13 +56,17 @@ def periods_of(table: DataFrame) -> list[Period]:
     return sorted(Period(*row) for row in rows)
 
 
+def _literal(periods: Sequence[Period]) -> Column:
+    structs = [F.struct(F.lit(start), F.lit(end)) for start, end in periods]
+    return F.array(*structs).cast("array<struct<start_date: date, end_date: date>>")
+
+
 def for_each_period(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """Repeat each row once per period, adding `start_date` and `end_date`. Needs no shuffle."""
-    literals = F.array(*[F.struct(F.lit(start), F.lit(end)) for start, end in periods])
-    return rows.select("*", F.inline(literals.cast("array<struct<start_date: date, end_date: date>>")))
+    return rows.select("*", F.inline(_literal(periods)))
 
 
 def requested_for(periods: Sequence[Period]) -> Column:
-    """Whether a row's `start_date` and `end_date` are exactly one of `periods`. Reaches the scan."""
-    matches = [(F.col("start_date") == start) & (F.col("end_date") == end) for start, end in periods]
-    return functools.reduce(operator.or_, matches, F.lit(False))
+    """Whether a row's `start_date` and `end_date` are exactly one of `periods`."""
+    starts = [period.start_date for period in periods]
+    return F.col("start_date").isin(starts) & F.array_contains(_literal(periods), F.struct(*Period._fields))

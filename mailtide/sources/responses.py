@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailtide.functions import bodies
-from mailtide.settings import MEGABYTE, SMALL_INPUT_BYTES
+from mailtide.settings import MEGABYTE
 from mailtide.storage.files import input_bytes
 
 _WORTH_SPREADING_BYTES = MEGABYTE
 
 
 def spread_for_parsing(log: DataFrame) -> DataFrame:
-    """Deal a small log out over all cores; a large one has enough splits and is left as it is.
+    """Deal a log with too few splits out over all cores; a large one has enough and is left as it is.
 
     JSON compresses so well that a file which Spark reads as one split takes seconds to parse.
     """
-    spark = log.sparkSession
-    if _WORTH_SPREADING_BYTES <= input_bytes(log) <= SMALL_INPUT_BYTES.get(spark):
-        return log.repartition(spark.sparkContext.defaultParallelism)
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if input_bytes(log) >= _WORTH_SPREADING_BYTES and log.rdd.getNumPartitions() * 2 <= cores:
+        return log.repartition(cores)
     return log
 
 

@@ -69,6 +69,8 @@ class LiveService:
     policy: FetchPolicy = FetchPolicy()
 
     def fetch(self, requests: DataFrame, log_table: str) -> DataFrame:
+        if requests.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
+            raise RuntimeError("Turn off spark.speculation: copies of tasks would exceed max_in_flight")
         return fetch(requests, [*request_columns(log_table), "endpoint"], self.transport, self.policy)
 
 

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from mailtide.functions.times import parse_utc
 from mailtide.functions.values import count_or_null, link_or_default
 from mailtide.operators.joins import skew_join
-from mailtide.schemas import CLICKED, DELIVERED, EVENT_TYPES, MAIL_EVENTS, OPENED, STAGED_EVENTS, STATS_BODY, STATS_REQUEST
+from mailtide.schemas import (
+    CLICKED,
+    DELIVERED,
+    EVENT_TYPES,
+    MAIL_EVENTS,
+    OPENED,
+    STAGED_EVENTS,
+    STATS_BODY,
+    STATS_REQUEST,
+)
 from mailtide.sources.periods import Period, for_each_period, requested_for
 from mailtide.sources.responses import answers, request_outcomes
 
@@ -29,8 +38,9 @@ def scan_contact_stats(contacts: DataFrame, periods: Sequence[Period], stats_res
     """Look up every request of the grid, giving its `request_state`, `response_id` and `payload`."""
     outcomes = request_outcomes(stats_responses.where(requested_for(periods)), STATS_REQUEST, STATS_BODY)
     state = F.when(F.col("response_id").isNotNull(), COMPLETED).otherwise(FAILED)
-    grid = request_grid(contacts, periods)
-    looked_up = skew_join(grid, outcomes.withColumn("request_state", state), STATS_REQUEST, "left")
+    # The payloads are already partitioned and sorted by request, so only the narrow grid has to move.
+    in_place = outcomes.withColumn("request_state", state).hint("merge")
+    looked_up = skew_join(request_grid(contacts, periods), in_place, STATS_REQUEST, "left")
     return looked_up.fillna({"request_state": NEVER_ASKED})
 
 
@@ -82,6 +92,13 @@ def _clicks(items: Column) -> Column:
 _EVENTS_OF = {DELIVERED: _deliveries, OPENED: _opens, CLICKED: _clicks}
 
 
+def element_counts(payload: Column) -> list[Column]:
+    """The `deliveries`, `opens` and clicked `links` in a payload, valid or not; nulls without a payload."""
+    links = F.flatten(F.array_compact(_elements(payload[CLICKED]["links"])))
+    arrays = {"deliveries": _elements(payload[DELIVERED]), "opens": _elements(payload[OPENED]), "links": links}
+    return [F.when(payload.isNotNull(), F.size(array).cast("long")).alias(name) for name, array in arrays.items()]
+
+
 def flatten_events(
     requests: DataFrame, event_types: Sequence[str] = EVENT_TYPES, *, keep_empty: bool = False
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from mailtide.operators.shapes import empty_table
 from mailtide.schemas import required_columns
-from mailtide.storage.files import FreshFolder, published_in
+from mailtide.storage.files import FreshFolder, exists, published_in
 
 
 class MissingValuesError(ValueError):
@@ -30,21 +30,33 @@ class Written:
 
 
 class StoredTable:
-    """A table under `path`, optionally partitioned by required text columns."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
+    """A table under `path`, optionally partitioned by required text columns.
+
+    Until its first load, the table holds the plain Parquet at `original`, if there is any.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        original: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self._partition_by = list(partition_by)
+        self._original = original
         self._own_snapshots: list[FreshFolder] = []
 
     def snapshots(self) -> list[str]:
-        """The names of the published snapshots, oldest first."""
-        return published_in(self.spark, self.path)
+        """The paths of the original and of all published snapshots, oldest first."""
+        original = [self._original] if self._original and exists(self.spark, self._original) else []
+        return original + [f"{self.path}/{name}" for name in published_in(self.spark, self.path)]
 
     def read(self) -> DataFrame:
-        """The current rows; none if nothing was ever published."""
+        """The current rows; none if the table does not exist yet."""
         snapshots = self.snapshots()
         if not snapshots:
             return empty_table(self.spark, self.schema)
@@ -56,8 +68,8 @@ class StoredTable:
         Columns beyond the table's schema, such as what a merge did to each row, come back in the
         result but are not part of the table. Earlier snapshots stay for readers still using them.
         """
-        snapshots = self.snapshots()
-        number = int(snapshots[-1].partition("-")[0]) + 1 if snapshots else 1
+        published = published_in(self.spark, self.path)
+        number = int(published[-1].partition("-")[0]) + 1 if published else 1
         staged = FreshFolder(self.spark, self.path, f"{number:08d}")
         try:
             count = self._write_checked(rows, staged.path)
@@ -69,19 +81,19 @@ class StoredTable:
             return Written(rows.limit(0), 0)
         staged.publish()
         self._own_snapshots.append(staged)
-        return Written(self._read_snapshot(staged.name, rows.schema), count)
+        return Written(self._read_snapshot(staged.path, rows.schema), count)
 
     def discard_superseded(self) -> list[str]:
         """Delete the outdated snapshots that this run wrote, and return the paths of the others.
 
         What earlier runs wrote is never deleted here; that is left to the storage's retention rules.
         """
-        outdated = set(self.snapshots()[:-1])
+        outdated = self.snapshots()[:-1]
         for snapshot in self._own_snapshots:
-            if snapshot.name in outdated:
+            if snapshot.path in outdated:
                 snapshot.discard()
-                outdated.remove(snapshot.name)
-        return [f"{self.path}/{name}" for name in sorted(outdated)]
+                outdated.remove(snapshot.path)
+        return outdated
 
     def _write_checked(self, rows: DataFrame, path: str) -> int:
         mistyped = [f.name for f in self.schema if (f.name, f.dataType.simpleString()) not in rows.dtypes]
@@ -97,8 +109,10 @@ class StoredTable:
             raise MissingValuesError(f"Nulls in required columns of {self.path}: {missing}")
         return counts["_rows"]
 
-    def _read_snapshot(self, name: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+    def _read_snapshot(self, path: str, schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(path)
+        if path == self._original or not self._partition_by:
+            return rows
         # Spark reads an empty partition value back as null.
         restored = {column: F.coalesce(column, F.lit("")) for column in self._partition_by}
         return rows.select(*[restored.get(column, F.col(column)).alias(column) for column in schema.names])

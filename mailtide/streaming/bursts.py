@@ -30,22 +30,28 @@ def _net(changes: DataFrame, *detail: str) -> DataFrame:
     return summed.where(F.col("click_rows") != 0)
 
 
-def _per_link(rows: DataFrame, start: str, end: str) -> DataFrame:
-    bounds = [F.col(start).alias("burst_start"), F.col(end).alias("burst_end")]
-    return rows.groupBy("contact_id", *bounds, "link").agg(
+def _per_link(clicks: DataFrame) -> DataFrame:
+    return clicks.groupBy(*_BURST, "link").agg(
         F.sum("click_rows").alias("click_rows"), flag(F.col("link").isNotNull()).cast("long").alias("links")
     )
 
 
 def _within_reach(stored: DataFrame, clicks: DataFrame, gap_seconds: int) -> DataFrame:
     """The stored bursts that overlap the stretch of time in which their contact's new clicks lie."""
-    gap = seconds(gap_seconds)
-    stretch = [(F.min("burst_start") - gap).alias("since"), (F.max("burst_end") + gap).alias("until")]
-    # A plain date bound reaches the Parquet scan, which then skips the files of older bursts.
-    first_day = clicks.agg(*stretch).select(F.col("since").cast("date")).first()[0]
+    since, until = F.min("burst_start") - seconds(gap_seconds), F.max("burst_end") + seconds(gap_seconds)
+    # A literal bound reaches the Parquet scan, which then skips the files of older bursts.
+    first_day = clicks.agg(since.cast("date")).first()[0]
     recent = stored.where(F.col("burst_end") >= F.lit(first_day).cast("timestamp_ntz"))
+    stretches = clicks.groupBy("contact_id").agg(since.alias("since"), until.alias("until"))
     overlaps = (F.col("burst_end") >= F.col("since")) & (F.col("burst_start") <= F.col("until"))
-    return skew_join(recent, clicks.groupBy("contact_id").agg(*stretch), "contact_id").where(overlaps).select(*stored.columns)
+    return skew_join(recent, stretches, "contact_id").where(overlaps).select(*stored.columns)
+
+
+def _merged(pieces: DataFrame) -> DataFrame:
+    """One burst for all the pieces that share a `session_number`."""
+    session = ["contact_id", "session_number"]
+    bounds = aggregated_by(session, burst_start=F.min, burst_end=F.max)(pieces)
+    return _per_link(skew_join(pieces.drop("burst_start", "burst_end"), bounds, session))
 
 
 def stream_click_bursts(events: DataFrame, folder: str, gap_seconds: int = 2, min_links: int = 3) -> LiveTable:
@@ -55,16 +61,17 @@ def stream_click_bursts(events: DataFrame, folder: str, gap_seconds: int = 2, mi
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         scratch = scratch_folder(spark, "clicks")
-        instants = _per_link(batch.withColumn("click_rows", F.lit(1)), "event_time", "event_time")
-        clicks = write_and_read(instants, f"{scratch.path}/new")
+        clicks = write_and_read(_per_link(batch), f"{scratch.path}/new")
         stored = _within_reach(bursts.read(before_batch=batch_id), clicks, gap_seconds)
         touched = write_and_read(stored, f"{scratch.path}/touched")
-        joined = number_sessions(clicks.unionByName(touched), ["contact_id"], "burst_start", "burst_end", gap_seconds)
+        pieces = number_sessions(clicks.unionByName(touched), ["contact_id"], "burst_start", "burst_end", gap_seconds)
+        put_in = _merged(write_and_read(pieces, f"{scratch.path}/pieces"))
         taken_out = touched.withColumns({"click_rows": -F.col("click_rows"), "links": -F.col("links")})
-        bursts.append(_per_link(joined, "session_start", "session_end").unionByName(taken_out), batch_id)
+        bursts.append(put_in.unionByName(taken_out), batch_id)
         scratch.discard()
 
-    clicked = of_type(events, CLICKED).select("contact_id", "event_time", "link")
+    as_burst = {"burst_start": F.col("event_time"), "burst_end": F.col("event_time"), "click_rows": F.lit(1)}
+    clicked = of_type(events, CLICKED).withColumns(as_burst).select(*_BURST, "link", "click_rows")
     return LiveTable(clicked, folder, apply_batch, lambda: _net(bursts.read()).where(F.col("links") >= min_links))
 
 

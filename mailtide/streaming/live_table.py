@@ -25,9 +25,11 @@ class LiveTable:
     read: Callable[[], DataFrame]
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start updating, with a trigger such as `processingTime="1 minute"`."""
+        """Start updating, as fast as rows arrive or by a trigger such as `processingTime="1 minute"`."""
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self.apply_batch)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        if trigger:
+            writer = writer.trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived, stop, and return the result."""

@@ -9,8 +9,8 @@ from mailtide.operators.joins import skew_join
 from mailtide.operators.shapes import empty_table
 from mailtide.sources import statistics
 from mailtide.sources.dataset import Dataset
-from mailtide.sources.listings import campaign_rows
-from mailtide.sources.responses import decoded, good_response
+from mailtide.sources.listings import campaign_sightings
+from mailtide.sources.responses import good_response
 from mailtide.storage.changelog import ChangeLog, aggregated_by, latest_by
 from mailtide.storage.scratch import workspace
 from mailtide.streaming.live_table import LiveTable, first_arrivals, folded_table
@@ -37,7 +37,8 @@ def stream_load_events(responses: DataFrame, folder: str) -> LiveTable:
     spark = responses.sparkSession
     shape = _answer_rows(empty_table(spark, responses.schema), 0)
     events = ChangeLog(spark, f"{folder}/events", shape.schema, _of_newest_answers)
-    rejected = ChangeLog(spark, f"{folder}/rejected", statistics.rejected_events(shape).schema, lambda rows: rows.distinct())
+    rejected_schema = statistics.rejected_events(shape).schema
+    rejected = ChangeLog(spark, f"{folder}/rejected", rejected_schema, lambda rows: rows.distinct())
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         written = events.append(_answer_rows(batch, batch_id), batch_id)
@@ -46,21 +47,15 @@ def stream_load_events(responses: DataFrame, folder: str) -> LiveTable:
     return LiveTable(responses, folder, apply_batch, lambda: statistics.loadable_events(events.read(), "response_id"))
 
 
-def _complete_campaigns(pages: DataFrame) -> DataFrame:
-    listed = F.posexplode("payload.campaigns").alias("item_index", "item")
-    rows = campaign_rows(decoded(pages, schemas.CAMPAIGN_PAGE_BODY).select("response_id", listed))
-    return rows.where(F.col("missing_fields") == "").select(*schemas.CAMPAIGNS.names, "response_id", "item_index")
-
-
 def stream_upsert_campaigns(pages: DataFrame, folder: str) -> LiveTable:
     """One row per campaign id: its last complete listing in any good page, whatever its status."""
     newest = latest_by(["campaign_id"], ["response_id", "item_index"])
     return folded_table(
         pages,
         folder,
-        changes=lambda batch, batch_id: newest(_complete_campaigns(batch)),
+        changes=lambda batch, batch_id: newest(campaign_sightings(batch)),
         fold=newest,
-        present=lambda stored: stored.drop("item_index"),
+        present=lambda stored: stored.drop("item_index", "fetched_at"),
     )
 
 
@@ -77,7 +72,9 @@ def stream_extract_progress(
 
     def counts(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.groupBy(F.window("fetched_at", span)["start"].alias("window_start")).agg(
-            F.count("*").alias("responses"), F.count_if("good").alias("good"), F.count_if("throttled").alias("throttled")
+            F.count("*").alias("responses"),
+            F.count_if("good").alias("good"),
+            F.count_if("throttled").alias("throttled"),
         )
 
     add_up = aggregated_by(["window_start"], responses=F.sum, good=F.sum, throttled=F.sum)

@@ -184,6 +184,8 @@ def stats_responses(chance: random.Random, stored: list[Event]) -> list[tuple]:
                 fetched_at = FETCHED_AT + timedelta(minutes=5 * chance.randrange(9)) + chance.choice(_DELAYS[:4])
                 rows.append(stats(next(ids), contact, text, code, period, fetched_at))
     rows += [stats(next(ids), contact, None, code) for contact, code in [(2, 404), (3, 404), (3, None)]]
+    for second in (0, 60, 120, 180.000001, 181):
+        rows.append(stats(next(ids), 78, None, 429, fetched_at=FETCHED_AT + timedelta(days=1, seconds=second)))
     return rows + chance.sample(rows, 20)
 
 
@@ -195,13 +197,17 @@ def tables(seed: int = 0) -> dict[str, list]:
     def any_campaign() -> dict:
         changes = chance.choice([{}, {"status": "draft"}, {"subject": chance.choice(SUBJECTS)}, {"testSent": False}])
         dated = chance.choice([{}, {"sentDate": chance.choice(TIME_TEXTS)}])
-        return listed_campaign(chance.choice([3, 4, 200, chance.randrange(140)]), sender=MAIL_ADDRESS, **changes, **dated)
+        key = chance.choice([3, 4, 200, chance.randrange(140)])
+        return listed_campaign(key, sender=MAIL_ADDRESS, **changes, **dated)
+
+    def any_contact() -> dict:
+        return {"id": chance.choice(CONTACTS), "email": MAIL_ADDRESS}
 
     return {
         "mail_events": events,
         "campaigns": campaigns(chance),
         "extract_periods": list(DEFAULT_PERIODS),
-        "contact_pages": _pages(chance, "contacts", 1000, lambda: {"id": chance.choice(CONTACTS), "email": MAIL_ADDRESS}),
+        "contact_pages": _pages(chance, "contacts", 1000, any_contact),
         "campaign_pages": _pages(chance, "campaigns", 100, any_campaign),
         "stats_responses": stats_responses(chance, events),
     }

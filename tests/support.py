@@ -32,11 +32,15 @@ class Event(NamedTuple):
 
 
 def event(
-    event_type: str, contact: int, campaign: int, time: str | datetime = "2022-06-01", link: str | None = None,
+    event_type: str,
+    contact: int,
+    campaign_id: int,
+    time: str | datetime = "2022-06-01",
+    link: str | None = None,
     count: int | None = None,
 ) -> Event:
     moment = datetime.fromisoformat(time) if isinstance(time, str) else time
-    return Event(contact, campaign, count, moment, link, event_type)
+    return Event(contact, campaign_id, count, moment, link, event_type)
 
 
 def campaign(campaign_id: int, sent_raw: str, subject: str = "Weekly digest", name: str = "Letter") -> tuple:

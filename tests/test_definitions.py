@@ -25,7 +25,8 @@ def test_awkward_rows(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["export_events", "export_campaigns", "monthly_opens", "active_months", "loyalty_by_segment", "reach_by_segment"]
+    "name",
+    ["export_events", "export_campaigns", "monthly_opens", "active_months", "loyalty_by_segment", "reach_by_segment"],
 )
 def test_core_jobs_on_sample_data(spark, data_root, name):
     check(spark, name, data_root / "sf0.01")

@@ -58,7 +58,9 @@ def assert_heavy_links(reported, exact):
 
 
 def test_heavy_links_meet_their_bounds(spark, data_dir):
-    exact = query_rows(data_dir, "SELECT link, count(*) FROM mail_events WHERE event_type = 'clicked' AND link <> '' GROUP BY ALL")
+    exact = query_rows(
+        data_dir, "SELECT link, count(*) FROM mail_events WHERE event_type = 'clicked' AND link <> '' GROUP BY ALL"
+    )
     assert_heavy_links(rows_of(estimates.run_approx_heavy_links(spark, data_dir)), dict(exact))
 
 

@@ -99,8 +99,10 @@ def stand_in_connection():
 
 def test_a_live_extract_lands_scrubbed_logs_and_a_rerun_fetches_only_what_is_new(spark, tmp_path):
     transport = HttpsTransport(SERVICE_URL, "TEST_KEY_{account_id}", connect=stand_in_connection())
-    service, landing = LiveService(transport, FetchPolicy(max_in_flight=3, first_pause_seconds=0)), Dataset(spark, tmp_path)
-    extract, accounts = ServiceExtract(service, landing, requests_per_wave=600), literal_table(spark, [(1,)], "account_id long")
+    service = LiveService(transport, FetchPolicy(max_in_flight=3, first_pause_seconds=0))
+    landing = Dataset(spark, tmp_path)
+    extract = ServiceExtract(service, landing, requests_per_wave=600)
+    accounts = literal_table(spark, [(1,)], "account_id long")
 
     extract.run(accounts, DEFAULT_PERIODS[:1])
     assert_rows(
@@ -119,7 +121,8 @@ def test_a_rehearsal_replays_the_recording_within_the_limit_on_requests_in_fligh
     log = [stats(1, 1, None, 429), stats(1, 1, None, 429), stats(2, 1, {}), stats(3, 1, {}), stats(4, 2, None, 500)]
     service = RecordedService(Dataset(spark, write_tables(tmp_path, stats_responses=log)), FetchPolicy(2, 3, 0))
     requests = frame(spark, "stats_responses", [stats(0, contact, None) for contact in (1, 2, 3)])
-    settled = service.fetch(requests.select("contact_id", *Period._fields, F.lit("path").alias("endpoint")), "stats_responses")
+    requests = requests.select("contact_id", *Period._fields, F.lit("path").alias("endpoint"))
+    settled = service.fetch(requests, "stats_responses")
     assert settled.rdd.getNumPartitions() == 2
     assert_rows(
         settled.select("contact_id", "outcome", "responses.response_id"),

@@ -42,7 +42,8 @@ FRESH_EVENTS = [
 @pytest.fixture(scope="module")
 def source(spark, tmp_path_factory):
     contacts = {"count": 2, "contacts": [{"id": 1, "email": MAIL_ADDRESS}, {"id": 2}]}
-    campaigns = {"count": 3, "campaigns": [listed_campaign(5), listed_campaign(6, name=None), listed_campaign(7, status="draft")]}
+    listed = [listed_campaign(5), listed_campaign(6, name=None), listed_campaign(7, status="draft")]
+    campaigns = {"count": 3, "campaigns": listed}
     links = [{"count": 2, "eventTime": WHEN_TEXT, "url": "https://a.example"}, {"eventTime": WHEN_TEXT, "url": ""}]
     first_period = {
         "delivered": [{"campaignId": 5, "eventTime": WHEN_TEXT}, {"campaignId": 5, "eventTime": "soon"}],
@@ -79,9 +80,12 @@ def test_exports_replace_the_tables_and_account_for_everything_else(source, targ
     assert_rows(target.events, FRESH_EVENTS)
     assert_rows(
         events.rejected.rows,
-        [(1, "delivered", 1, None, 1, 5, "soon", "unreadable_time"), (1, "opened", 1, None, 1, None, None, "missing_campaign_id")],
+        [
+            (1, "delivered", 1, None, 1, 5, "soon", "unreadable_time"),
+            (1, "opened", 1, None, 1, None, None, "missing_campaign_id"),
+        ],
     )
-    assert_rows(events.unanswered.rows.select("endpoint"), [("contacts/2/campaignStats?startDate=2022-04-01&endDate=2022-06-29",)])
+    assert_rows(events.unanswered.rows, [(None, "contacts/2/campaignStats?startDate=2022-04-01&endDate=2022-06-29", 2)])
     assert_rows(target.campaigns, [(5, "Letter", "2022-05-01T09:00:00Z", "News", True, "classic", "sent")])
     assert_rows(campaigns.rejected.rows, [(2, 1, 1, 6, "name")])
 
@@ -128,15 +132,15 @@ def test_a_crashed_export_resumes_without_redoing_finished_periods(source, targe
 
 
 CHANGES = {
-    "upsert_campaigns": ("campaigns", lambda table, logs: merges.upsert_campaigns(table, scan_campaigns(logs.campaign_pages))),
-    "upsert_events": ("mail_events", lambda table, logs: merges.upsert_events(table, normalize_events(logs.stats_responses))),
-    "reload_period": ("mail_events", lambda table, logs: merges.reload_period(table, FIRST, logs.stats_responses)),
+    "upsert_campaigns": lambda table, logs: merges.upsert_campaigns(table, scan_campaigns(logs.campaign_pages)),
+    "upsert_events": lambda table, logs: merges.upsert_events(table, normalize_events(logs.stats_responses)),
+    "reload_period": lambda table, logs: merges.reload_period(table, FIRST, logs.stats_responses),
 }
 
 
 @pytest.mark.parametrize("job", CHANGES)
 def test_repeating_a_change_has_no_effect(source, target, job):
-    name, change = CHANGES[job]
+    name, change = "campaigns" if job == "upsert_campaigns" else "mail_events", CHANGES[job]
     change(target.stored(name), source)
     once = rows_of(target.read(name))
     assert set(once) != set(rows_of(source.read(name)))

@@ -140,7 +140,8 @@ CLICKED_PAIRS = """SELECT contact_id, link, min(event_time) < '2023-01-01' AS kn
 
 def test_recommendations_hit_more_often_than_the_most_popular_links(sample):
     pairs = query(sample.folder, CLICKED_PAIRS).to_pandas()
-    known, later = (set(zip(part.contact_id, part.link, strict=True)) for part in (pairs[pairs.known], pairs[~pairs.known]))
+    known = {(pair.contact_id, pair.link) for pair in pairs.itertuples() if pair.known}
+    later = {(pair.contact_id, pair.link) for pair in pairs.itertuples() if not pair.known}
     popular = pairs[pairs.known].groupby("link").size().sort_values(ascending=False, kind="stable").index[:200]
     popular_hits = 0
     for contact in {contact for contact, _ in known}:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mailtide import settings
 from mailtide.operators.graphs import bipartite_core, connected_components
-from mailtide.operators.joins import SkewJoiner, fan_out_join, skew_join
+from mailtide.operators.joins import SkewJoiner, fan_out_join, multiplying_left_join, skew_join
 from mailtide.operators.running import exact_percentiles, greatest, total, value_histogram, with_preceding
 from mailtide.operators.sessions import number_sessions
 from mailtide.operators.shapes import explode_range, fill_grid, literal_table
@@ -53,7 +53,8 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark):
     facts = spark.range(100).toDF("key")
     lookup = materialize(spark.range(100).select(F.col("id").alias("key"), F.lit("x" * 1_000).alias("padding")))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "BroadcastHashJoin" in plan_of(skew_join(facts, lookup, "key"))
+        with configured(spark, {settings.BROADCAST_BYTES.key: "200k"}):
+            assert "BroadcastHashJoin" in plan_of(skew_join(facts, lookup, "key"))
         with configured(spark, {settings.BROADCAST_BYTES.key: "90000"}):
             assert "BroadcastHashJoin" not in plan_of(skew_join(facts, lookup, "key"))
 
@@ -81,10 +82,18 @@ def test_fan_out_join_spreads_one_large_group(spark):
     assert largest_partition_share(joined) < 0.4
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_key_may_be_hot_on_both_sides_of_a_left_join(spark):
+    facts = literal_table(spark, [(key, 0) for key in [1] * 9 + [2] * 9 + [3, None]], "key long, fact int")
+    lookup = literal_table(spark, [(1, n % 400) for n in range(600)] + [(2, 0), (2, 0), (4, 0)], "key long, n int")
+    assert_rows(multiplying_left_join(facts, lookup, "key"), rows_of(facts.join(lookup, "key", "left")))
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_running_folds_carry_across_two_levels_of_blocks(spark, keys):
     chance = random.Random(1)
-    rows = [(chance.randrange(3), place, chance.randrange(-5, 9), chance.choice([None, place])) for place in range(-90, 90)]
+    places = range(-90, 90)
+    rows = [(chance.randrange(3), place, chance.randrange(-5, 9), chance.choice([None, place])) for place in places]
     table = literal_table(spark, rows, "key int, place long, amount long, mark long")
     blocks = [F.shiftright("place", 5), F.shiftright("place", 2)]
     result = with_preceding(table, keys, blocks, ["place"], amounts=total("amount"), marks=greatest("mark"))
@@ -102,17 +111,27 @@ def test_exact_percentiles_pick_observed_values(spark):
     groups = {size: sorted(chance.randrange(-50, 300) for _ in range(size)) for size in (1, 2, 10, 501)}
     table = literal_table(spark, [(key, value) for key in groups for value in groups[key]], "key int, amount long")
     result = exact_percentiles(value_histogram(table, ["key"], "amount"), ["key"], (10, 50, 100), block_bits=(6, 3))
-    assert_rows(result, [(n, *[group[math.ceil(n * p / 100) - 1] for p in (10, 50, 100)]) for n, group in groups.items()])
+    expected = [(n, *[group[math.ceil(n * p / 100) - 1] for p in (10, 50, 100)]) for n, group in groups.items()]
+    assert_rows(result, expected)
 
 
 def test_sessions_join_spans_up_to_exactly_the_gap(spark):
     def at(second):
         return datetime(2022, 3, 13, 2) + timedelta(seconds=second)
 
-    spans = [(0, 0), (0, 0), (10, 10), (20.000001, 100), (30, 31), (110, 110), (121, 121)]
+    spans = [(0, 0), (0, 0), (10, 10), (20.000001, 100), (30, 31), (110, 110)]
+    spans += [(121, 9e6), (5e6, 5e6), (9e6 + 10, 9e6 + 10), (1e7, 1e7)]
     table = literal_table(spark, [(1, at(a), at(b)) for a, b in spans], "key int, a timestamp_ntz, b timestamp_ntz")
-    sessions = number_sessions(table, ["key"], "a", "b", 10).groupBy("session_number", "session_start", "session_end")
-    assert_rows(sessions.count(), [(1, at(0), at(10), 3), (2, at(20.000001), at(110), 3), (3, at(121), at(121), 1)])
+    sessions = number_sessions(table, ["key"], "a", "b", 10).groupBy("session_number")
+    assert_rows(
+        sessions.agg(F.min("a"), F.max("b"), F.count("*")),
+        [
+            (1, at(0), at(10), 3),
+            (2, at(20.000001), at(110), 3),
+            (3, at(121), at(9e6 + 10), 3),
+            (4, at(1e7), at(1e7), 1),
+        ],
+    )
 
 
 def test_a_long_range_is_complete_across_chunks(spark):

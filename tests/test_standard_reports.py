@@ -55,7 +55,7 @@ def test_monthly_opens_counts_rows_by_send_month_in_order(tables):
     rows = rows_of(monthly_opens(*tables))
     assert rows == sorted(rows)
     totals = {contact: [row[2] for row in rows if row[0] == contact] for contact in OPENS}
-    assert totals == {1: [5] * 12, 2: [1] * 12, 3: [1] * 11, 4: [5] * 12, 5: [1] * 13, 6: [1], 7: [2, 1], 8: [1], 9: [2]}
+    assert list(totals.values()) == [[5] * 12, [1] * 12, [1] * 11, [5] * 12, [1] * 13, [1], [2, 1], [1], [2]]
     assert (5, date(2021, 12, 1), 1, 1, 0) in rows
     assert (4, date(2022, 3, 1), 5, 1, 1) in rows
 

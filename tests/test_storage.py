@@ -69,11 +69,21 @@ def test_only_snapshots_of_the_same_run_are_deleted(stored, rows):
     (inherited,) = stored.snapshots()
     stored.replace(rows(("second", 2)))
     stored.replace(rows(("third", 3)))
-    assert stored.discard_superseded() == [f"{stored.path}/{inherited}"]
+    assert stored.discard_superseded() == [inherited]
     assert len(stored.snapshots()) == 2
     assert_rows(stored.read(), [("third", 3)])
 
 
+def test_plain_parquet_is_the_table_until_its_first_load_and_is_never_deleted(spark, tmp_path, rows):
+    original = str(tmp_path / "plain.parquet")
+    rows(("old", 1)).write.parquet(original)
+    stored = StoredTable(spark, str(tmp_path / "table"), SCHEMA, ["kind"], original)
+    stored.replace(stored.read().union(rows(("new", 2))))
+    assert_rows(stored.read(), [("old", 1), ("new", 2)])
+    assert stored.discard_superseded() == [original]
+    assert_rows(spark.read.parquet(original), [("old", 1)])
+
+
 def test_a_change_log_counts_replayed_batches_once_and_merges_old_ones(spark, tmp_path, rows):
     def open_log():
         return ChangeLog(spark, str(tmp_path), SCHEMA, aggregated_by(["kind"], amount=F.sum), merge_every=2)

@@ -21,7 +21,11 @@ from tests.support import (
     write_tables,
 )
 
-STREAMED = {"load_events": "stats_responses", "extract_progress": "stats_responses", "upsert_campaigns": "campaign_pages"}
+STREAMED = {
+    "load_events": "stats_responses",
+    "extract_progress": "stats_responses",
+    "upsert_campaigns": "campaign_pages",
+}
 
 
 class Feed:
@@ -84,7 +88,8 @@ def test_a_late_reaction_withdraws_a_candidate_and_an_earlier_delivery_restores_
     assert_rows(feed.after(event("delivered", 1, 5, "2022-06-10"), event("opened", 2, 5, "2022-06-13")), [])
     assert_rows(feed.after(event("opened", 2, 5, "2022-07-01")), [(1, 5, datetime(2022, 6, 10), datetime(2022, 6, 13))])
     assert_rows(feed.after(event("clicked", 1, 5, "2022-06-13")), [])
-    assert_rows(feed.after(event("delivered", 1, 5, "2022-06-01")), [(1, 5, datetime(2022, 6, 1), datetime(2022, 6, 4))])
+    restored = feed.after(event("delivered", 1, 5, "2022-06-01"))
+    assert_rows(restored, [(1, 5, datetime(2022, 6, 1), datetime(2022, 6, 4))])
 
 
 def test_a_late_click_merges_two_bursts_across_midnight(spark, tmp_path):
