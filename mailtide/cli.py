@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,26 +23,18 @@ from mailtide.sources.service import LiveService
 from mailtide.sources.statistics import normalize_events
 from mailtide.streaming import bursts, engagement, resends, responses
 
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
+
 # The streaming jobs, each as a function of the arriving data and the folder to keep current.
 LIVE_TABLES = {
-    "load_events": lambda data, folder: responses.stream_load_events(data.stream("stats_responses"), folder),
-    "upsert_campaigns": lambda data, folder: responses.stream_upsert_campaigns(
-        data.stream("campaign_pages"), folder
-    ),
-    "extract_progress": lambda data, folder: responses.stream_extract_progress(
-        data.stream("stats_responses"), folder
-    ),
-    "monthly_opens": lambda data, folder: engagement.stream_monthly_opens(
-        data.stream("mail_events"), data.campaigns, folder
-    ),
-    "daily_activity": lambda data, folder: engagement.stream_daily_activity(
-        data.stream("mail_events"), folder
-    ),
-    "contact_state": lambda data, folder: engagement.stream_contact_state(data.stream("mail_events"), folder),
-    "resend_candidates": lambda data, folder: resends.stream_resend_candidates(
-        data.stream("mail_events"), folder
-    ),
-    "click_bursts": lambda data, folder: bursts.stream_click_bursts(data.stream("mail_events"), folder),
+    "load_events": lambda data, out: responses.stream_load_events(data.stream("stats_responses"), out),
+    "upsert_campaigns": lambda data, out: responses.stream_upsert_campaigns(data.stream("campaign_pages"), out),
+    "extract_progress": lambda data, out: responses.stream_extract_progress(data.stream("stats_responses"), out),
+    "monthly_opens": lambda data, out: engagement.stream_monthly_opens(data.stream("mail_events"), data.campaigns, out),
+    "daily_activity": lambda data, out: engagement.stream_daily_activity(data.stream("mail_events"), out),
+    "contact_state": lambda data, out: engagement.stream_contact_state(data.stream("mail_events"), out),
+    "resend_candidates": lambda data, out: resends.stream_resend_candidates(data.stream("mail_events"), out),
+    "click_bursts": lambda data, out: bursts.stream_click_bursts(data.stream("mail_events"), out),
 }
 
 
@@ -60,7 +52,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if not options.strict:
         return full_refresh(source, source.periods(), target)
     extracts = (extract_events(source, source.periods()), extract_campaigns(source))
-    return union_all(guarded_load(extract.table_name, extract, target) for extract in extracts)
+    outcomes = union_all(guarded_load(extract.table_name, extract, target) for extract in extracts)
+    return outcomes.withColumn("replaced", outcomes["outcome"] == "replaced")
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -107,14 +100,15 @@ def _parser() -> argparse.ArgumentParser:
         "out": "folder to write to",
     }
 
-    def command(name: str, action: object, summary: str, *needs: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Command, summary: str, *needs: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
-        sub.set_defaults(action=action)
+        sub.set_defaults(action=action, failed_if=None)
         for folder in needs:
             sub.add_argument(f"--{folder}", required=True, help=folders[folder])
         return sub
 
     extract = command("extract", _extract, "fetch from the mailing service into the logs", "logs")
+    extract.set_defaults(failed_if="requests > 0 AND answered = 0")
     extract.add_argument("--url", required=True, help="base address of the service's API")
     extract.add_argument("--key-variable", default=HttpsTransport.key_variable, help="holds the API key")
     extract.add_argument("--accounts", type=int, nargs="+", default=[1], help="ids of the accounts to list")
@@ -124,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--first-pause", type=float, default=FetchPolicy.first_pause_seconds, help="seconds")
 
     refresh = command("refresh", _refresh, "rebuild both tables from the logs", "logs", "tables")
+    refresh.set_defaults(failed_if="NOT replaced")
     refresh.add_argument("--strict", action="store_true", help="keep a table whose extract is incomplete")
     command("merge", _merge, "merge the logs into both tables, keeping history", "logs", "tables")
     command("purge", _purge, "erase the events of contacts the service no longer knows", "logs", "tables")
@@ -139,13 +134,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print the first rows of its result."""
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and print the first rows of its result.
+
+    The exit status is 1 if an extract got no answers for one of its logs or a refresh left a table as it was.
+    """
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
         for name, job in sorted(jobs().items()):
             print(f"{name:28} {inspect.getdoc(job)}")
-        return
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("mailtide").setLevel(logging.INFO)
-    options.action(build_session(), options).show(truncate=False)
+    result = options.action(build_session(), options)
+    result.show(truncate=False)
+    return 1 if options.failed_if and not result.where(options.failed_if).isEmpty() else 0

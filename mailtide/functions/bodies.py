@@ -3,8 +3,8 @@
 A response is good if its status is 200 and its body is exactly one well-formed JSON object.
 `from_json` stops reading after the first value, so it would accept `{} <html>`. The body is
 therefore parsed as the first element of an array that ends with a marker object: the marker comes
-out as the second and last element only if the body was one whole value. One parse thus both checks
-and decodes.
+out as the second and last element only if the body was one whole value. It holds the body's hash,
+so no body can imitate it. One parse thus both checks and decodes.
 """
 
 from collections.abc import Callable
@@ -15,8 +15,11 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 OK, NOT_FOUND, THROTTLED = 200, 404, 429
 
+# Spark's JSON parser otherwise takes a string of over 20 million characters for a malformed record.
+ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 _MARKER = "_end_of_body"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_STRING_LENGTH}
 
 
 def _read_if_good(status: Column, body: Column, schema: StructType, read: Callable[[Column], Column]) -> Column:
@@ -30,7 +33,10 @@ def _read_if_good(status: Column, body: Column, schema: StructType, read: Callab
         return F.when((F.size(values) == 2) & first.isNotNull() & (marker == checksum), read(first))
 
     # The one-element array binds the parsed value to a name, so that it is not parsed once per use.
-    return F.when(status == OK, F.transform(F.array(parsed), read_if_whole)[0])
+    checked = F.transform(F.array(parsed), read_if_whole)[0]
+    # Most statistics bodies are exactly `{}`, and need no parser at all.
+    no_fields = F.struct(*[F.lit(None).cast(field.dataType).alias(field.name) for field in element])
+    return F.when(status == OK, F.when(body == "{}", read(no_fields)).otherwise(checked))
 
 
 def decode(status: Column, body: Column, schema: StructType) -> Column:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from mailtide.functions.times import month_of
 from mailtide.operators.joins import skew_join
-from mailtide.operators.shapes import literal_table, stack_sides, union_all
+from mailtide.operators.shapes import stack_sides, union_all
 from mailtide.schemas import CAMPAIGNS, EVENT_IDENTITY, MAIL_EVENTS
 from mailtide.sources import statistics
 from mailtide.sources.dataset import Dataset
 from mailtide.sources.listings import Listing, campaign_sightings, listings_of, scan_contacts
-from mailtide.sources.periods import Period
+from mailtide.sources.periods import Period, period_table
 from mailtide.storage.scratch import materialize
 
 
@@ -32,8 +32,7 @@ def extract_audit(contacts: DataFrame, periods: Sequence[Period], stats_response
         F.count_if(statistics.is_loadable()).alias("rows_loaded"),
         F.count("reason").alias("rows_rejected"),
     )
-    every_period = literal_table(contacts.sparkSession, periods, "start_date date, end_date date")
-    return every_period.join(counts, list(Period._fields), "left").fillna(0)
+    return period_table(contacts.sparkSession, periods).join(counts, list(Period._fields), "left").fillna(0)
 
 
 def paging_audit(listing: Listing) -> DataFrame:

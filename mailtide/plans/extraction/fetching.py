@@ -16,7 +16,7 @@ from mailtide.plans.extraction.planning import pending_requests
 from mailtide.schemas import STATS_BODY, STATS_REQUEST, TABLES
 from mailtide.sources.dataset import RESPONSE_LOGS, Dataset
 from mailtide.sources.listings import COLLECTIONS, Collection, Listing, listings_of, probe_requests, scan_contacts
-from mailtide.sources.periods import Period
+from mailtide.sources.periods import Period, period_table
 from mailtide.sources.responses import good_response
 from mailtide.sources.service import RecordedService, Service, request_columns
 from mailtide.storage.scratch import materialize, workspace
@@ -58,7 +58,8 @@ class ServiceExtract:
     requests_per_wave: int = 1_000_000
 
     def run(self, accounts: DataFrame, periods: Sequence[Period]) -> DataFrame:
-        """Extract the distinct `account_id`s of `accounts`, and return the state of each log."""
+        """Extract the distinct `account_id`s of `accounts`, record `periods`, and sum up each log."""
+        self.landing.stored("extract_periods").replace(period_table(self.landing.spark, periods))
         for collection in COLLECTIONS:
             self._land_listing(collection, accounts)
         listed = scan_contacts(self.landing.read_or_empty("contact_pages"))
@@ -68,11 +69,16 @@ class ServiceExtract:
         return union_all(self._log_summary(name) for name in RESPONSE_LOGS)
 
     def _land_listing(self, collection: Collection, accounts: DataFrame) -> None:
-        for requests_of in (lambda listing: probe_requests(accounts), Listing.page_requests):
-            listing = Listing(self.landing.read_or_empty(collection.log_table), collection)
-            pending = listing.with_answered(requests_of(listing)).where(~F.col("answered"))
+        def landed_so_far() -> Listing:
+            return Listing.from_log(self.landing.read_or_empty(collection.log_table), collection)
+
+        def land_unanswered(requests: DataFrame) -> None:
+            pending = landed_so_far().with_answered(requests).where(~F.col("answered"))
             self._land(pending, collection.log_table, collection.body_schema)
 
+        land_unanswered(probe_requests(accounts))
+        land_unanswered(landed_so_far().page_requests())
+
     def _land(self, pending: DataFrame, log_table: str, body_schema: StructType) -> None:
         # Written first, because it is derived from the very log that the waves append to.
         pending = materialize(pending)

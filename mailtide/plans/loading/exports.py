@@ -49,27 +49,26 @@ def stage_events(contacts: DataFrame, periods: Sequence[Period], stats_responses
     return statistics.staged_events(flattened.where(F.col("event_type").isNotNull() | F.col("response_id").isNull()))
 
 
-def split_staged_events(staged: DataFrame, contact_pages: DataFrame) -> Extract:
+def split_staged_events(staged: DataFrame, contacts: Listing) -> Extract:
     """Sort staged rows into an extract, adding the contact pages that were never answered."""
     missing_stats = staged.where(F.col("response_id").isNull()).select("contact_id", stats_endpoint().alias("endpoint"))
-    missing_pages = Listing(contact_pages, listings.CONTACTS).unanswered().select("account_id", "endpoint")
-    unanswered = missing_pages.unionByName(missing_stats.distinct(), allowMissingColumns=True)
+    unanswered = contacts.unanswered().unionByName(missing_stats.distinct(), allowMissingColumns=True)
     return Extract("mail_events", statistics.loadable_events(staged), statistics.rejected_events(staged), unanswered)
 
 
 def extract_events(source: Dataset, periods: Sequence[Period]) -> Extract:
     """The events of every listed contact in `periods`. A contact listed twice yields them twice."""
-    contacts = listings.scan_contacts(source.contact_pages)
-    staged = materialize(stage_events(contacts, periods, source.stats_responses))
-    return split_staged_events(staged, source.contact_pages)
+    contacts = Listing.from_log(source.contact_pages, listings.CONTACTS).materialized()
+    staged = materialize(stage_events(listings.listed_contacts(contacts), periods, source.stats_responses))
+    return split_staged_events(staged, contacts)
 
 
 def extract_campaigns(source: Dataset, status: str = listings.SENT) -> Extract:
     """The listed campaigns that have `status`."""
-    listed = materialize(listings.listed_campaigns(source.campaign_pages))
-    unanswered = Listing(source.campaign_pages, listings.CAMPAIGNS).unanswered().select("account_id", "endpoint")
+    listing = Listing.from_log(source.campaign_pages, listings.CAMPAIGNS).materialized()
+    listed = listings.listed_campaigns(listing)
     loadable = listings.loadable_campaigns(listed, status)
-    return Extract("campaigns", loadable, listings.rejected_campaigns(listed), unanswered)
+    return Extract("campaigns", loadable, listings.rejected_campaigns(listed), listing.unanswered())
 
 
 def load(extract: Extract, target: Dataset, *, require_complete: bool = False) -> Load:
@@ -119,5 +118,5 @@ def run_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_rejected_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every listed campaign that lacks required fields, naming them."""
-    listed = listings.listed_campaigns(Dataset(spark, data_dir).campaign_pages)
+    listed = listings.listed_campaigns(Listing.from_log(Dataset(spark, data_dir).campaign_pages, listings.CAMPAIGNS))
     return publish(listings.rejected_campaigns(listed), workspace(spark, "rejected-campaigns"))

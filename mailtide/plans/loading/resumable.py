@@ -12,11 +12,11 @@ from mailtide.plans.campaign_facts import is_type
 from mailtide.plans.loading.exports import load, split_staged_events, stage_events
 from mailtide.schemas import EVENT_TYPES, STAGED_EVENTS
 from mailtide.sources.dataset import Dataset
-from mailtide.sources.listings import scan_contacts
+from mailtide.sources.listings import CONTACTS, Listing, listed_contacts
 from mailtide.sources.periods import Period
 from mailtide.sources.statistics import loadable_events
 from mailtide.storage import files
-from mailtide.storage.scratch import materialize, workspace
+from mailtide.storage.scratch import workspace
 from mailtide.storage.tables import StoredTable
 
 DRILL_STOP_DATE = date(2022, 7, 1)
@@ -48,14 +48,15 @@ class ResumableEventExport:
 
         finished = self.finished_in_run()
         remaining = [period for period in sorted(self.periods) if period not in finished]
-        contacts = materialize(scan_contacts(self.source.contact_pages).select("contact_id"))
+        listing = Listing.from_log(self.source.contact_pages, CONTACTS).materialized()
+        contacts = listed_contacts(listing)
         for period in remaining:
             if stop_before(period):
                 return False
             self._staging(period).replace(stage_events(contacts, [period], self.source.stats_responses))
             self._mark("finished", f"{period.start_date}_{period.end_date}_{run_number}")
 
-        load(split_staged_events(self._staged(self.periods), self.source.contact_pages), self.target)
+        load(split_staged_events(self._staged(self.periods), listing), self.target)
         self._mark("published", str(run_number))
         return True
 

@@ -63,4 +63,6 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Lo
         return LogisticModel(math.log((positives + 1) / (count - positives + 1)), {})
     estimator = LogisticRegression(labelCol=label, regParam=5 / count, maxIter=50, tol=1e-5)
     fitted = estimator.fit(examples.select(feature_vector(features), label))
-    return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
+    # The last digits depend on the order in which tasks finish; without them a refit gives the same model.
+    intercept, *weights = (round(float(value), 6) for value in (fitted.intercept, *fitted.coefficients.toArray()))
+    return LogisticModel(intercept, dict(zip(features, weights, strict=True)))

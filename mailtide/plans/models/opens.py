@@ -33,7 +33,7 @@ def _daily_features(sent: DataFrame) -> DataFrame:
     one row per day, so the calendar bounds them.
     """
     known_open = F.when(F.col("opened"), F.greatest("sent_at", "first_open"))
-    days = (
+    daily = (
         sent.select("contact_id", F.posexplode(F.array("sent_at", known_open)).alias("is_open", "time"))
         .where(F.col("time").isNotNull())
         .groupBy("contact_id", F.col("time").cast("date").alias("day"))
@@ -42,23 +42,23 @@ def _daily_features(sent: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("contact_id").orderBy(F.unix_date("day"))
     ever = by_day.rangeBetween(Window.unboundedPreceding, -1)
 
-    def earlier(column: str, last_days: int | None = None) -> Column:
-        return F.coalesce(F.sum(column).over(by_day.rangeBetween(-last_days, -1) if last_days else ever), F.lit(0))
+    def earlier(column: str, by_days: int = 1) -> Column:
+        return F.coalesce(F.sum(column).over(by_day.rangeBetween(Window.unboundedPreceding, -by_days)), F.lit(0))
 
-    def odds(last_days: int | None = None) -> Column:
-        return smoothed_log_odds(earlier("opens", last_days), earlier("sends", last_days))
+    def odds_in_last(days: int) -> Column:
+        return smoothed_log_odds(*[earlier(column) - earlier(column, days + 1) for column in ("opens", "sends")])
 
     sends_before = F.col("sends_before")
     sends_until_last_open = F.max(F.when(F.col("opens") > 0, sends_before + F.col("sends"))).over(ever)
     features = {
-        "odds_ever": odds(),
-        "odds_90_days": odds(90),
-        "odds_21_days": odds(21),
+        "odds_ever": smoothed_log_odds(earlier("opens"), sends_before),
+        "odds_90_days": odds_in_last(90),
+        "odds_21_days": odds_in_last(21),
         "experience": F.log1p(sends_before),
         "ignored_sends": F.log1p(sends_before - F.coalesce(sends_until_last_open, F.lit(0))),
         "never_opened": flag(earlier("opens") == 0),
     }
-    described = days.withColumn("sends_before", earlier("sends")).withColumns(features)
+    described = daily.withColumn("sends_before", earlier("sends")).withColumns(features)
     return described.where(F.col("sends") > 0).select("contact_id", "day", *FEATURES)
 
 

@@ -4,7 +4,9 @@ Each account is listed on its own. A probe for one item announces the total, and
 offsets 0, size, twice the size and so on below that total hold the items.
 """
 
+import dataclasses
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from mailtide.functions.values import ceil_div
 from mailtide.operators.joins import skew_join
 from mailtide.operators.shapes import explode_range
 from mailtide.sources.dataset import Dataset
-from mailtide.sources.responses import answers, decoded, good_response
+from mailtide.sources.responses import decoded, request_outcomes
+from mailtide.storage.scratch import materialize
 
 SENT = "sent"
 
@@ -51,6 +54,7 @@ class Collection:
         return F.when(total > 0, ceil_div(total, self.page_size)).otherwise(0)
 
 
+# The two listings, with the number of items asked for per page.
 CONTACTS = Collection("contacts", "contact_pages", 1000, endpoints.CONTACT_PAGE, schemas.CONTACT_PAGE_BODY)
 CAMPAIGNS = Collection("campaigns", "campaign_pages", 100, endpoints.CAMPAIGN_PAGE, schemas.CAMPAIGN_PAGE_BODY)
 COLLECTIONS = (CONTACTS, CAMPAIGNS)
@@ -63,18 +67,27 @@ def probe_requests(accounts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Listing:
-    """What a log of page responses says about one collection."""
+    """What is known about one collection, given the `outcomes` of its page requests."""
 
-    log: DataFrame
+    outcomes: DataFrame
     collection: Collection
 
+    @classmethod
+    def from_log(cls, log: DataFrame, collection: Collection) -> Self:
+        """The listing that a log of page responses holds."""
+        return cls(request_outcomes(log, schemas.PAGE_REQUEST, collection.body_schema), collection)
+
+    def materialized(self) -> Self:
+        """The same listing with its bodies decoded once, for a job that asks it several questions."""
+        return dataclasses.replace(self, outcomes=materialize(self.outcomes))
+
     def accounts(self) -> DataFrame:
-        """Every `account_id` in the log."""
-        return self.log.select("account_id").distinct()
+        """Every `account_id` that was asked about."""
+        return self.outcomes.select("account_id").distinct()
 
     def totals(self) -> DataFrame:
-        """The total `announced` by each account's answered probe."""
-        probes = self._answers((F.col("page_offset") == 0) & (F.col("page_limit") == 1))
+        """The total `announced` by each account's probe; null if that has no answer."""
+        probes = self.outcomes.where((F.col("page_offset") == 0) & (F.col("page_limit") == 1))
         return probes.select("account_id", F.col("payload.count").alias("announced"))
 
     def page_requests(self) -> DataFrame:
@@ -85,52 +98,54 @@ class Listing:
 
     def with_answered(self, requests: DataFrame) -> DataFrame:
         """Distinct page or probe `requests` with their `endpoint` and whether they are `answered`."""
-        answered = self.log.groupBy(*schemas.PAGE_REQUEST).agg(F.bool_or(good_response()).alias("answered"))
-        return (
-            requests.withColumn("endpoint", self.collection.endpoint())
-            .join(answered, list(schemas.PAGE_REQUEST), "left")
-            .fillna({"answered": False})
+        return requests.join(self.outcomes, list(schemas.PAGE_REQUEST), "left").select(
+            *requests.columns,
+            self.collection.endpoint().alias("endpoint"),
+            F.col("response_id").isNotNull().alias("answered"),
         )
 
     def unanswered(self) -> DataFrame:
-        """The probes and pages that a complete listing needs and the log has no answer for."""
+        """The account and `endpoint` of each probe and page that a complete listing still needs."""
         needed = probe_requests(self.accounts()).unionByName(self.page_requests())
-        return self.with_answered(needed).where(~F.col("answered")).drop("answered")
+        return self.with_answered(needed).where(~F.col("answered")).select("account_id", "endpoint")
 
     def pages(self) -> DataFrame:
         """The answered pages below the `announced` total, each with its own `count` and its `items`."""
         size, offset = self.collection.page_size, F.col("page_offset")
-        pages = self._answers((F.col("page_limit") == size) & (offset >= 0) & (offset % size == 0)).select(
+        is_page = (F.col("page_limit") == size) & (offset >= 0) & (offset % size == 0)
+        pages = self.outcomes.where(is_page & F.col("response_id").isNotNull()).select(
             "account_id",
             "page_offset",
             "response_id",
             "payload.count",
             F.col("payload")[self.collection.name].alias("items"),
         )
-        return skew_join(pages, self.totals(), "account_id").where(offset < F.col("announced"))
+        with_totals = skew_join(pages, self.totals(), "account_id", keys_like=self.outcomes)
+        return with_totals.where(offset < F.col("announced"))
 
     def items(self) -> DataFrame:
         """One row per listed `item`, with its page and its `item_index` there."""
         listed = F.posexplode("items").alias("item_index", "item")
         return self.pages().select("account_id", "page_offset", "response_id", listed)
 
-    def _answers(self, wanted: Column) -> DataFrame:
-        return answers(self.log.where(wanted), schemas.PAGE_REQUEST, self.collection.body_schema)
-
 
 def listings_of(data: Dataset) -> list[Listing]:
     """The contact listing and the campaign listing of a dataset."""
-    return [Listing(data.read(collection.log_table), collection) for collection in COLLECTIONS]
+    return [Listing.from_log(data.read(collection.log_table), collection) for collection in COLLECTIONS]
 
 
-def scan_contacts(contact_pages: DataFrame, collection: Collection = CONTACTS) -> DataFrame:
-    """The id and place of every listed contact. A contact listed twice gives two rows."""
-    items = Listing(contact_pages, collection).items()
-    contacts = items.select("account_id", "page_offset", "item_index", F.col("item.id").alias("contact_id"))
+def listed_contacts(listing: Listing) -> DataFrame:
+    """The id and place of every contact in a listing. A contact listed twice gives two rows."""
+    contacts = listing.items().select("account_id", "page_offset", "item_index", F.col("item.id").alias("contact_id"))
     return contacts.where(F.col("contact_id").isNotNull())
 
 
-def campaign_rows(items: DataFrame) -> DataFrame:
+def scan_contacts(contact_pages: DataFrame) -> DataFrame:
+    """The id and place of every contact that a log of contact pages lists."""
+    return listed_contacts(Listing.from_log(contact_pages, CONTACTS))
+
+
+def _campaign_rows(items: DataFrame) -> DataFrame:
     """Turn each campaign `item` into table columns, naming its `missing_fields`; empty if complete."""
     item, required = F.col("item"), schemas.required_columns(schemas.CAMPAIGNS)
     missing = [F.when(item[field].isNull(), field) for field, name in CAMPAIGN_FIELDS.items() if name in required]
@@ -138,16 +153,17 @@ def campaign_rows(items: DataFrame) -> DataFrame:
     return items.withColumns({**columns, "missing_fields": F.concat_ws(",", *missing)}).drop("item")
 
 
-def listed_campaigns(campaign_pages: DataFrame, collection: Collection = CAMPAIGNS) -> DataFrame:
+def listed_campaigns(listing: Listing) -> DataFrame:
     """Every listed campaign, complete or not, with its place in the listing and its `missing_fields`."""
-    return campaign_rows(Listing(campaign_pages, collection).items())
+    return _campaign_rows(listing.items())
 
 
 def campaign_sightings(campaign_pages: DataFrame) -> DataFrame:
     """Each complete campaign in any good page, probes and superseded pages included, and where it was seen."""
-    listed = F.posexplode("payload.campaigns").alias("item_index", "item")
+    # With a plain explode Spark would add a filter for empty arrays, and parse each body again for it.
+    listed = F.posexplode_outer("payload.campaigns").alias("item_index", "item")
     items = decoded(campaign_pages, CAMPAIGNS.body_schema).select("response_id", "fetched_at", listed)
-    complete = campaign_rows(items).where(F.col("missing_fields") == "")
+    complete = _campaign_rows(items).where(F.col("missing_fields") == "")
     return complete.select(*schemas.CAMPAIGNS.names, "response_id", "item_index", "fetched_at")
 
 
@@ -165,4 +181,4 @@ def rejected_campaigns(listed: DataFrame) -> DataFrame:
 
 def scan_campaigns(campaign_pages: DataFrame, status: str = SENT) -> DataFrame:
     """The complete listed campaigns that have `status`. Repeated ids all stay."""
-    return loadable_campaigns(listed_campaigns(campaign_pages), status)
+    return loadable_campaigns(listed_campaigns(Listing.from_log(campaign_pages, CAMPAIGNS)), status)

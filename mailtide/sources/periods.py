@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PERIOD_DAYS = 90
@@ -56,6 +56,11 @@ def periods_of(table: DataFrame) -> list[Period]:
     return sorted(Period(*row) for row in rows)
 
 
+def period_table(spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
+    """One row per period."""
+    return for_each_period(spark.range(1, numPartitions=1).drop("id"), periods)
+
+
 def _literal(periods: Sequence[Period]) -> Column:
     structs = [F.struct(F.lit(start), F.lit(end)) for start, end in periods]
     return F.array(*structs).cast("array<struct<start_date: date, end_date: date>>")

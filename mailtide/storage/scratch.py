@@ -36,6 +36,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
     return FreshFolder(spark, _application_folders[application].path, purpose)
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Delete this application's scratch folders now. Call it between jobs, once their results are saved."""
+    folder = _application_folders.pop(spark.sparkContext.applicationId, None)
+    if folder:
+        folder.discard()
+
+
 def workspace(spark: SparkSession, purpose: str) -> str:
     """The path of a new scratch folder, for jobs that are run without a target of their own."""
     return scratch_folder(spark, purpose).path

@@ -1,6 +1,8 @@
 from mailtide.catalog import jobs
 from mailtide.cli import main
-from tests.support import assert_matches_definition
+from mailtide.sources.dataset import Dataset
+from tests import awkward_data
+from tests.support import assert_matches_definition, write_tables
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -18,8 +20,20 @@ def test_a_job_writes_its_whole_result(spark, awkward_dir, tmp_path):
 
 def test_tables_are_refreshed_and_then_reported_on(spark, awkward_dir, tmp_path, capsys):
     tables, reports = str(tmp_path / "tables"), tmp_path / "reports"
-    main(["refresh", "--logs", awkward_dir, "--tables", tables])
+    assert main(["refresh", "--logs", awkward_dir, "--tables", tables]) == 0
     main(["report", "--tables", tables, "--out", str(reports)])
     written = {folder.name for folder in reports.iterdir()}
     assert written == {"monthly_opens", "active_months", "loyalty_by_segment", "reach_by_segment"}
     assert "ACTU" in capsys.readouterr().out
+
+
+def test_a_strict_refresh_of_an_incomplete_extract_fails_and_publishes_nothing(spark, awkward_dir, tmp_path):
+    assert main(["refresh", "--strict", "--logs", awkward_dir, "--tables", str(tmp_path)]) == 1
+    assert not Dataset(spark, tmp_path).has("mail_events")
+
+
+def test_purging_plain_parquet_names_it_for_deletion(spark, awkward_dir, tmp_path, capsys):
+    tables = write_tables(tmp_path, mail_events=awkward_data.tables()["mail_events"])
+    main(["purge", "--logs", awkward_dir, "--tables", tables])
+    assert_matches_definition(Dataset(spark, tables).events, "purge_deleted_contacts", awkward_dir)
+    assert f"{tables}/mail_events.parquet" in capsys.readouterr().out

@@ -110,6 +110,7 @@ def test_a_live_extract_lands_scrubbed_logs_and_a_rerun_fetches_only_what_is_new
         [("contact_pages", 3, 3, 6), ("campaign_pages", 2, 2, 4), ("stats_responses", 2_002, 2_002, 4_004)],
     )
     assert landing.stats_responses.select("response_id").distinct().count() == 4_004
+    assert landing.periods() == list(DEFAULT_PERIODS[:2])
     assert scan_contacts(landing.contact_pages).count() == 1_001
     assert scan_campaigns(landing.campaign_pages).count() == 1
     expected = [event("opened", contact, 5, day) for contact in range(1_001) for day in ("2022-01-01", "2022-04-01")]
@@ -132,7 +133,7 @@ def test_a_rehearsal_replays_the_recording_within_the_limit_on_requests_in_fligh
 
 def test_totals_call_for_just_enough_pages(spark):
     probes = [page(n, total or 0, 0, 1, {"count": total}) for n, total in enumerate([None, -4, 1, 1000, 1001, 2500])]
-    planned = plan_page_requests(Listing(frame(spark, "contact_pages", probes), CONTACTS))
+    planned = plan_page_requests(Listing.from_log(frame(spark, "contact_pages", probes), CONTACTS))
     assert_rows(planned.groupBy("account_id").count(), [(1, 1), (1000, 1), (1001, 2), (2500, 3)])
     assert ("contacts", 2500, 2000, "contacts?limit=1000&offset=2000", False) in rows_of(planned)
 
@@ -156,3 +157,10 @@ def test_the_archive_and_quarantine_hold_no_addresses_or_bad_bodies(spark, awkwa
     written = text_written_below(tmp_path / "kept")
     assert "eventTime" in written and "malformed" in written
     assert not any(unwanted in written for unwanted in (IP_ADDRESS, MAIL_ADDRESS, "<html>"))
+
+
+def test_a_body_of_many_megabytes_is_read_whole(spark, tmp_path):
+    log = frame(spark, "stats_responses", [stats(1, 7, {"note": "x" * 21_000_000, "opened": [{}]})])
+    land_as_json_lines(log, str(tmp_path / "landed"))
+    described = ingest_stats_files(spark, str(tmp_path / "landed"), str(tmp_path / "kept"))
+    assert_rows(described, [(1, 7, date(2022, 1, 1), "good", 0, 1, 0)])

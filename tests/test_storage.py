@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from mailtide.operators.shapes import literal_table
 from mailtide.schemas import LONG, TEXT, table
 from mailtide.storage.changelog import ChangeLog, aggregated_by
-from mailtide.storage.scratch import LoopState, materialize, shared_folder
+from mailtide.storage.files import exists
+from mailtide.storage.scratch import LoopState, materialize, release_scratch, shared_folder
 from mailtide.storage.tables import MissingValuesError, StoredTable
 from tests.support import assert_rows
 
@@ -103,6 +104,13 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in uri for uri in materialize(spark.range(3)).inputFiles())
 
 
+def test_scratch_space_can_be_released_between_jobs(spark):
+    (uri,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+    release_scratch(spark)
+    assert not exists(spark, uri) and exists(spark, shared_folder(spark))
+    assert materialize(spark.range(3)).count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
