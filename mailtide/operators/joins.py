@@ -24,7 +24,10 @@ _MOST_HOT_KEYS = 1_000
 # How many of its rows a barely hot key is expected to have in the sample that finds hot keys.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# In a join that multiplies rows, the most rows of one side that should meet the other in one task.
 _ROWS_PER_LANE = 256
+
+# What a value takes in a broadcast row besides its text.
 _FIELD_BYTES = 8
 
 
@@ -133,6 +136,7 @@ def multiplying_left_join(facts: DataFrame, lookup: DataFrame, key: str) -> Data
         return by_key.join(lookup, "left")
     sized = skew_join(lookup, crowded, key, "left")
     is_crowded = F.col("_rows").isNotNull()
+    # A crowded key keeps one placeholder row here, so that its facts are not taken for unmatched ones.
     few = by_key.join(sized.where(~is_crowded).unionByName(crowded, allowMissingColumns=True), "left")
     many = fan_out_join(sized.where(is_crowded), by_key.join(crowded), [key, "_rows"], F.col("_rows"))
     return few.where(~is_crowded).unionByName(many).drop("_rows")

@@ -67,6 +67,18 @@ def _scan(
     return within.join(carried.withColumnsRenamed(carry), group).withColumns(combined).drop(*carry.values())
 
 
+def rank_by_count(rows: DataFrame, keys: Sequence[str], count: str, item: str, is_large: Column) -> DataFrame:
+    """Add each distinct `item`'s `place` from 0 within `keys`, highest `count` first and ties by hash.
+
+    Most items share the lowest counts, so in a group that `is_large` each count is cut into 1,024
+    blocks by the leading bits of that hash.
+    """
+    order = {"_rarity": -F.col(count), "_hash": F.xxhash64(item)}
+    block = F.when(is_large, F.col("_rarity") * 1024 + F.shiftright("_hash", 54)).otherwise(0)
+    prepared = rows.withColumns({**order, "_one": F.lit(1)})
+    return with_preceding(prepared, keys, [block], [*order, item], place=total("_one")).drop(*order, "_one")
+
+
 def exact_percentiles(
     histogram: DataFrame, keys: Sequence[str], percents: Sequence[int], block_bits: Sequence[int], **also: Column
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mailtide.operators.graphs import connected_components
 from mailtide.operators.joins import fan_out_join, skew_join
-from mailtide.operators.running import total, with_preceding
+from mailtide.operators.running import rank_by_count
 from mailtide.storage.scratch import materialize
 
 _PAIR = ["set_id_a", "size_a", "set_id_b", "size_b"]
@@ -41,6 +41,12 @@ def _side(rows: DataFrame, side: str, *shared_columns: str) -> DataFrame:
     return rows.toDF(*[name if name in shared_columns else f"{name}_{side}" for name in rows.columns])
 
 
+def _smaller_first() -> Column:
+    """Holds for exactly one of the two orders of a pair."""
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    return (size_a < size_b) | ((size_a == size_b) & (F.col("set_id_a") < F.col("set_id_b")))
+
+
 class SimilarSets:
     """Compares the sets given by a table of distinct (set id, item) rows.
 
@@ -58,15 +64,24 @@ class SimilarSets:
 
     def exact_pairs(self) -> DataFrame:
         """Every pair of alike sets, lower id first: `set_a`, `set_b`, `shared` and `similarity`."""
-        prefixes = self._prefixes()
+        prefixes = self._prefixes(self._members)
         return self._with_copies(self._verified(self._prefix_candidates(prefixes, prefixes)))
 
-    def likely_pairs(self, bands: int = 32, band_rows: int = 5) -> DataFrame:
-        """Like `exact_pairs`, but a pair of similarity s is missed with chance (1 - s**band_rows)**bands.
+    def likely_pairs(self, bands: int = 32, band_rows: int = 5, crowd: int = 50) -> DataFrame:
+        """Like `exact_pairs`, but a pair of similarity s may be missed, with chance (1 - s**band_rows)**bands.
 
-        Prefer this when even a set's rarest items are common, which defeats the prefix filter.
+        Prefer this when even a set's rarest items are common, which weakens the prefix filter.
+        Popular items can in turn put unlike sets into one MinHash bucket, so a bucket of more than
+        `crowd` sets is not paired off: its sets go through the prefix filter, which misses nothing.
         """
-        return self._with_copies(self._verified(self._minhash_candidates(bands, band_rows)))
+        buckets = self._minhash_buckets(bands, band_rows)
+        is_crowded = F.col("count") > crowd
+        candidates = self._bucket_candidates(buckets.where(~is_crowded))
+        crowded_sets = buckets.where(is_crowded).select("set_id").distinct()
+        if not crowded_sets.isEmpty():
+            prefixes = self._prefixes(materialize(skew_join(self._members, crowded_sets, "set_id", "left_semi")))
+            candidates = candidates.union(self._prefix_candidates(prefixes, prefixes))
+        return self._with_copies(self._verified(candidates))
 
     def chains(self, crowd: int = 1_000) -> DataFrame:
         """Give every `set_id` a `chain` label that it shares with all sets linked to it by likeness.
@@ -75,7 +90,7 @@ class SimilarSets:
         item, each is first compared with just one of them; the largest group that this connects
         needs no comparisons within itself.
         """
-        prefixes = self._prefixes()
+        prefixes = self._prefixes(self._members)
         lowest_set = F.min(F.struct("set_id", "size"))
         crowded = prefixes.groupBy("item").agg(F.count("*").alias("sets"), lowest_set.alias("hub"))
         hubs = crowded.where(F.col("sets") > crowd).select("item", "hub.*")
@@ -90,37 +105,29 @@ class SimilarSets:
         labelled = skew_join(self._sets, connected_components(links).toDF("original", "chain"), "original", "left")
         return labelled.select("set_id", F.coalesce("chain", "original").alias("chain"))
 
-    def _prefixes(self) -> DataFrame:
+    def _prefixes(self, members: DataFrame) -> DataFrame:
         """The items that could be the first one a set shares with an alike set, rarest items first.
 
         `rest` counts the set's items from that one on. An item that nearly every set holds sorts
         last, and so is in no prefix.
         """
-        frequencies = self._members.groupBy("item").agg(F.count("*").alias("frequency"))
-        members = skew_join(self._members.drop("copies"), frequencies, "item")
-        shareable = members.where(F.col("frequency") > 1).withColumns({"hash": F.xxhash64("item"), "one": F.lit(1)})
+        frequencies = members.groupBy("item").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
         # Counted from the commonest item down, so that the items no other set holds can be left out.
-        shareable = shareable.withColumn("commonness", -F.col("frequency"))
-        fine_block = F.col("commonness") * 1024 + F.shiftright("hash", 54)
-        block = F.when(F.col("size") > self._shard_items, fine_block).otherwise(0)
-        counted = with_preceding(shareable, ["set_id"], [block], ["commonness", "hash", "item"], later=total("one"))
-        placed = counted.select("item", "frequency", "set_id", "size", (F.col("later") + 1).alias("rest"))
+        shareable = skew_join(members.drop("copies"), frequencies, "item")
+        ranked = rank_by_count(shareable, ["set_id"], "frequency", "item", F.col("size") > self._shard_items)
+        placed = ranked.select("item", "frequency", "set_id", "size", (F.col("place") + 1).alias("rest"))
         return materialize(placed.where(self._likeness.holds(F.col("rest"), F.col("size"), F.col("rest"))))
 
     def _prefix_candidates(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
         """Pairs that could still be alike if the prefix item they share is the first they share."""
         shorter = smaller.where(self._likeness.holds(F.col("rest"), F.col("size"), F.col("size")))
         keys = ["item", "frequency"]
-        size_a, size_b = F.col("size_a"), F.col("size_b")
-        in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_id_a") < F.col("set_id_b")))
-        return (
-            fan_out_join(_side(larger, "b", *keys), _side(shorter, "a", *keys), keys, F.col("frequency"))
-            .where(in_order & self._likeness.holds(F.least("rest_a", "rest_b"), size_a, size_b))
-            .select(*_PAIR)
-        )
+        enough_left = self._likeness.holds(F.least("rest_a", "rest_b"), F.col("size_a"), F.col("size_b"))
+        pairs = fan_out_join(_side(larger, "b", *keys), _side(shorter, "a", *keys), keys, F.col("frequency"))
+        return pairs.where(_smaller_first() & enough_left).select(*_PAIR)
 
-    def _minhash_candidates(self, bands: int, band_rows: int) -> DataFrame:
-        """Pairs of fitting sizes that agree in all minimum hashes of at least one band."""
+    def _minhash_buckets(self, bands: int, band_rows: int) -> DataFrame:
+        """The sets that agree with others in all minimum hashes of a band, and the `count` of such sets."""
         minimums = [F.min(F.xxhash64("item", F.col("band") * band_rows + row)) for row in range(band_rows)]
         buckets = materialize(
             self._members.withColumn("band", F.explode(F.lit(list(range(bands)))))
@@ -128,14 +135,13 @@ class SimilarSets:
             .agg(F.xxhash64(*minimums).alias("bucket"))
             .drop("band")
         )
-        shared = skew_join(buckets, buckets.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
+        return materialize(skew_join(buckets, buckets.groupBy("bucket").count().where(F.col("count") > 1), "bucket"))
+
+    def _bucket_candidates(self, buckets: DataFrame) -> DataFrame:
         keys = ["bucket", "count"]
-        sizes_fit = self._likeness.holds(F.least("size_a", "size_b"), F.col("size_a"), F.col("size_b"))
-        return (
-            fan_out_join(_side(shared, "a", *keys), _side(shared, "b", *keys), keys, F.col("count"))
-            .where((F.col("set_id_a") < F.col("set_id_b")) & sizes_fit)
-            .select(*_PAIR)
-        )
+        sizes_fit = self._likeness.holds(F.col("size_a"), F.col("size_a"), F.col("size_b"))
+        pairs = _side(buckets, "a", *keys).join(_side(buckets, "b", *keys), keys)
+        return pairs.where(_smaller_first() & sizes_fit).select(*_PAIR)
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates that are alike, with the number of items `shared`.

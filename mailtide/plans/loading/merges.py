@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailtide import schemas
 from mailtide.functions.bodies import NOT_FOUND
-from mailtide.operators.joins import SkewJoiner, skew_join
+from mailtide.operators.joins import skew_join
 from mailtide.operators.shapes import stack_sides
 from mailtide.sources.dataset import Dataset
 from mailtide.sources.listings import scan_campaigns
@@ -84,7 +84,7 @@ def deleted_contacts(stats_responses: DataFrame) -> DataFrame:
 
 
 def purge_contacts(table: StoredTable, contacts: DataFrame, log_path: str) -> list[str]:
-    """Erase the events of distinct `contacts` from `table`, logging the rows removed for each.
+    """Erase the events of `contacts` from `table`, logging the rows removed for each.
 
     The log is written first and names the snapshot that was purged, so an attempt that is repeated
     after a failure adds nothing twice. Outdated snapshots written by this run are deleted. Those of
@@ -93,12 +93,11 @@ def purge_contacts(table: StoredTable, contacts: DataFrame, log_path: str) -> li
     snapshots = table.snapshots()
     if not snapshots:
         return []
-    stored, contacts = table.read(), materialize(contacts)
+    stored, contacts = table.read(), materialize(contacts.select("contact_id").distinct())
     log = StoredTable(table.spark, log_path, ERASURE_LOG)
-    events = SkewJoiner(stored, "contact_id")
-    removed = events.join(contacts, "left_semi").groupBy("contact_id").agg(F.count("*").alias("rows_removed"))
+    removed = stored.groupBy("contact_id").agg(F.count("*").alias("rows_removed")).join(contacts, "contact_id")
     log.replace(log.read().unionByName(removed.withColumn("snapshot", F.lit(snapshots[-1]))).distinct())
-    table.replace(events.join(contacts, "left_anti"))
+    table.replace(skew_join(stored, contacts, "contact_id", "left_anti"))
     left_over = table.discard_superseded()
     if left_over:
         logger.warning("Erasure is complete only when these older snapshots are deleted: %s", left_over)

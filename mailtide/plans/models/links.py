@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mailtide.functions.text import link_host
 from mailtide.operators.joins import skew_join
-from mailtide.operators.running import total, with_preceding
+from mailtide.operators.running import rank_by_count
 from mailtide.operators.shapes import explode_range
 from mailtide.plans.models.fitting import DEFAULT_CUTOFF, known_before
 from mailtide.plans.reports.clicks import link_clicks
@@ -23,14 +23,15 @@ from mailtide.storage.scratch import materialize
 # The chart that holds every link. No host contains a slash.
 _ALL_SITES = "/"
 
+_LARGE_SITE_CLICKERS = 10_000
+
 
 def _charts(listed: DataFrame) -> DataFrame:
     """Each site's links with their `place` from 0 by clickers, and their `share` of its clickers."""
     links = materialize(listed.groupBy("site", "link").agg(F.count("*").alias("clickers")))
     sites = links.groupBy("site").agg(F.sum("clickers").alias("site_clickers"))
-    ordered = skew_join(links, sites, "site").withColumns({"hash": F.xxhash64("link"), "one": F.lit(1)})
-    block = F.shiftright("hash", 54) - F.col("clickers") * 1024
-    placed = with_preceding(ordered, ["site"], [block], ["hash", "link"], place=total("one"))
+    is_large = F.col("site_clickers") > _LARGE_SITE_CLICKERS
+    placed = rank_by_count(skew_join(links, sites, "site"), ["site"], "clickers", "link", is_large)
     return placed.select("site", "place", "link", (F.col("clickers") / F.col("site_clickers")).alias("share"))
 
 

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -73,21 +72,20 @@ def predict_subject_rate(events: DataFrame, campaigns: DataFrame, cutoff: date =
 def assign_topics(campaigns: DataFrame, topics: int = 10, seed: int = 0) -> DataFrame:
     """Each campaign's subject `words` and `topic_id`, from k-means on unit-length TF-IDF vectors.
 
-    A word found in only one subject carries no weight. A subject without words gets `NO_TOPIC`.
+    Each wording is clustered once, so a subject that an automation repeats a million times neither
+    slows the fit nor claims the topics. A word found in only one wording carries no weight. A
+    subject without words gets `NO_TOPIC`.
     """
-    worded = materialize(_subjects(campaigns).select("campaign_id", subject_words(F.col("subject")).alias("words")))
-    has_words = F.size("words") > 0
-    wordless = worded.where(~has_words).withColumn("topic_id", F.lit(NO_TOPIC))
-    documents = worded.where(has_words)
-    if documents.isEmpty():
-        return wordless
-    stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_WORDS, binary=True),
-        IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
-        Normalizer(inputCol="weights", outputCol="features"),
-        k_means(topics, "topic_id", seed),
-    ]
-    return Pipeline(stages=stages).fit(documents).transform(documents).select(*wordless.columns).union(wordless)
+    words = F.sort_array(subject_words(F.col("subject")))
+    worded = materialize(_subjects(campaigns).select("campaign_id", words.alias("words")))
+    wordings = materialize(worded.where(F.size("words") > 0).select("words").distinct())
+    if wordings.isEmpty():
+        return worded.withColumn("topic_id", F.lit(NO_TOPIC))
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_WORDS).transform(wordings)
+    weighted = IDF(inputCol="counts", outputCol="weights", minDocFreq=2).fit(counted).transform(counted)
+    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
+    clustered = k_means(topics, "topic_id", seed).fit(vectors).transform(vectors).select("words", "topic_id")
+    return skew_join(worded, clustered, "words", "left").fillna({"topic_id": NO_TOPIC})
 
 
 def _topic_labels(assigned: DataFrame, label_words: int) -> DataFrame:

@@ -18,9 +18,9 @@ from tests.support import assert_rows, campaign, event, frame, query, query_rows
 SENDS = f"({definition('sends')})"
 
 
-@pytest.fixture(scope="module")
-def sample(spark, data_root):
-    return Dataset(spark, data_root / "sf0.1")
+@pytest.fixture(scope="module", params=["sf0.1", pytest.param("sf0.01", marks=pytest.mark.sweep)])
+def sample(request, spark, data_root):
+    return Dataset(spark, data_root / request.param)
 
 
 @pytest.fixture(scope="module")
@@ -111,8 +111,8 @@ def test_models_without_any_history_still_predict(spark):
 
 
 @pytest.mark.parametrize("source", ["sample", "awkward"])
-def test_reader_clusters_are_tight_and_settled(request, source):
-    data = request.getfixturevalue(source)
+def test_reader_clusters_are_tight_and_settled(sample, awkward, source):
+    data = sample if source == "sample" else awkward
     rows = beside(
         cluster_readers(data.events),
         data,

@@ -195,8 +195,9 @@ def test_prefix_filter_finds_every_alike_pair(spark, sets):
     assert_rows(similar_sets(spark, sets).exact_pairs(), alike_pairs(sets))
 
 
-def test_minhash_reports_only_true_pairs_and_nearly_all(spark, sets):
-    found, expected = rows_of(similar_sets(spark, sets).likely_pairs()), set(alike_pairs(sets))
+@pytest.mark.parametrize("crowd", [2, 50])
+def test_minhash_reports_only_true_pairs_and_nearly_all(spark, sets, crowd):
+    found, expected = rows_of(similar_sets(spark, sets).likely_pairs(crowd=crowd)), set(alike_pairs(sets))
     assert set(found) <= expected
     assert len(found) == len(set(found)) >= 0.97 * len(expected)
 
