@@ -63,6 +63,17 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return events.groupBy("action").count()
 
 
+def _reload(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    source, table = Dataset(spark, options.logs), Dataset(spark, options.tables).stored("mail_events")
+    return merges.reload_period(table, max(source.periods()), source.stats_responses).groupBy("origin").count()
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    tables = Dataset(spark, options.tables)
+    paths = [(path,) for name in ("mail_events", "campaigns") for path in tables.stored(name).superseded()]
+    return literal_table(spark, paths, "snapshot_to_delete string")
+
+
 def _purge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     deleted = merges.deleted_contacts(Dataset(spark, options.logs).stats_responses)
     target = Dataset(spark, options.tables)
@@ -103,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Command, summary: str, *needs: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(action=action, failed_if=None)
+        sub.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows of the result to print")
         for folder in needs:
             sub.add_argument(f"--{folder}", required=True, help=folders[folder])
         return sub
@@ -121,6 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.set_defaults(failed_if="NOT replaced")
     refresh.add_argument("--strict", action="store_true", help="keep a table whose extract is incomplete")
     command("merge", _merge, "merge the logs into both tables, keeping history", "logs", "tables")
+    command("reload", _reload, "reload only the newest period of the events", "logs", "tables")
+    command("superseded", _superseded, "list the old snapshots that are safe to delete", "tables")
     command("purge", _purge, "erase the events of contacts the service no longer knows", "logs", "tables")
     command("report", _report, "write the four standard reports", "tables", "out")
 
@@ -147,5 +161,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("mailtide").setLevel(logging.INFO)
     result = options.action(build_session(), options)
-    result.show(truncate=False)
+    result.show(options.show, truncate=False)
     return 1 if options.failed_if and not result.where(options.failed_if).isEmpty() else 0

@@ -67,14 +67,16 @@ def upsert_events(table: StoredTable, fresh: DataFrame) -> DataFrame:
 def reload_period(table: StoredTable, period: Period, stats_responses: DataFrame) -> DataFrame:
     """Swap the events in `period` for fresh ones, for each contact whose request for it is answered.
 
-    A contact whose request failed keeps their stored rows. Returns the table with each `origin`.
+    A contact whose request failed keeps their stored rows. Only the period is written anew, however
+    long the table's history. Returns the whole table with each row's `origin`.
     """
     answers = materialize(stats_answers(stats_responses.where(requested_for([period]))))
-    stored, inside = table.read(), period.holds(F.col("event_time"))
-    not_reloaded = skew_join(stored.where(inside), answers.select("contact_id"), "contact_id", "left_anti")
-    kept = stored.where(~inside).unionByName(not_reloaded).withColumn("origin", F.lit("stored"))
-    fresh = loadable_events(flatten_events(answers)).where(inside).withColumn("origin", F.lit("fresh"))
-    return table.replace(kept.unionByName(fresh)).rows
+    inside = f"CAST(event_time AS DATE) BETWEEN DATE '{period.start_date}' AND DATE '{period.end_date}'"
+    stored = table.read().withColumn("origin", F.lit("stored"))
+    kept = skew_join(stored.where(inside), answers.select("contact_id"), "contact_id", "left_anti")
+    fresh = loadable_events(flatten_events(answers)).withColumn("origin", F.lit("fresh"))
+    reloaded = table.replace(fresh.unionByName(kept), where=inside)
+    return stored.where(~F.expr(inside)).unionByName(reloaded.rows)
 
 
 def deleted_contacts(stats_responses: DataFrame) -> DataFrame:

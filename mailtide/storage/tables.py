@@ -1,4 +1,4 @@
-"""Parquet tables that are replaced as a whole or not at all.
+"""Parquet tables whose loads take effect as a whole or not at all.
 
 Spark's overwrite mode deletes the old rows before the new ones exist, so a failed load would lose
 the table. Here every load writes a new numbered snapshot folder, checks it, and then publishes it
@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mailtide.operators.shapes import empty_table
+from mailtide.operators.shapes import empty_table, union_all
 from mailtide.schemas import required_columns
-from mailtide.storage.files import FreshFolder, exists, published_in
+from mailtide.storage import files
+
+# In a snapshot that replaces only part of the table, this file holds the SQL condition for that part.
+_REPLACES = "_REPLACES"
 
 
 class MissingValuesError(ValueError):
@@ -48,52 +51,74 @@ class StoredTable:
         self.schema = schema
         self._partition_by = list(partition_by)
         self._original = original
-        self._own_snapshots: list[FreshFolder] = []
+        self._own_snapshots: list[files.FreshFolder] = []
 
     def snapshots(self) -> list[str]:
         """The paths of the original and of all published snapshots, oldest first."""
-        original = [self._original] if self._original and exists(self.spark, self._original) else []
-        return original + [f"{self.path}/{name}" for name in published_in(self.spark, self.path)]
+        original = [self._original] if self._original and files.exists(self.spark, self._original) else []
+        return original + [f"{self.path}/{name}" for name in files.published_in(self.spark, self.path)]
 
     def read(self) -> DataFrame:
         """The current rows; none if the table does not exist yet."""
-        snapshots = self.snapshots()
-        if not snapshots:
-            return empty_table(self.spark, self.schema)
-        return self._read_snapshot(snapshots[-1], self.schema)
-
-    def replace(self, rows: DataFrame, *, keep_if_empty: bool = False) -> Written:
+        parts = []
+        for path, replaced in self._snapshots_in_use().items():
+            rows = self._read_snapshot(path, self.schema)
+            for condition in replaced:
+                rows = rows.where(f"({condition}) IS NOT TRUE")
+            parts.append(rows)
+        return union_all(parts) if parts else empty_table(self.spark, self.schema)
+
+    def replace(self, rows: DataFrame, *, where: str | None = None, keep_if_empty: bool = False) -> Written:
         """Publish `rows` as the new content; with `keep_if_empty`, only if there are any.
 
+        With the SQL condition `where`, only the part of the table that meets it is replaced, by the
+        `rows` that meet it, and the rest is not rewritten.
+
         Columns beyond the table's schema, such as what a merge did to each row, come back in the
         result but are not part of the table. Earlier snapshots stay for readers still using them.
         """
-        published = published_in(self.spark, self.path)
+        published = files.published_in(self.spark, self.path)
         number = int(published[-1].partition("-")[0]) + 1 if published else 1
-        staged = FreshFolder(self.spark, self.path, f"{number:08d}")
+        staged = files.FreshFolder(self.spark, self.path, f"{number:08d}")
         try:
-            count = self._write_checked(rows, staged.path)
+            count = self._write_checked(rows.where(where) if where else rows, staged.path)
         except Exception:
             staged.discard()
             raise
         if keep_if_empty and count == 0:
             staged.discard()
             return Written(rows.limit(0), 0)
+        if where:
+            files.write_text(self.spark, f"{staged.path}/{_REPLACES}", where)
         staged.publish()
         self._own_snapshots.append(staged)
         return Written(self._read_snapshot(staged.path, rows.schema), count)
 
-    def discard_superseded(self) -> list[str]:
-        """Delete the outdated snapshots that this run wrote, and return the paths of the others.
+    def superseded(self) -> list[str]:
+        """The paths of the snapshots that no longer hold any current row, and so may be deleted."""
+        in_use = self._snapshots_in_use()
+        return [path for path in self.snapshots() if path not in in_use]
 
-        What earlier runs wrote is never deleted here; that is left to the storage's retention rules.
-        """
-        outdated = self.snapshots()[:-1]
+    def discard_superseded(self) -> list[str]:
+        """Delete the superseded snapshots that this run wrote, and return the paths of the others."""
+        superseded = self.superseded()
         for snapshot in self._own_snapshots:
-            if snapshot.path in outdated:
+            if snapshot.path in superseded:
                 snapshot.discard()
-                outdated.remove(snapshot.path)
-        return outdated
+                superseded.remove(snapshot.path)
+        return superseded
+
+    def _snapshots_in_use(self) -> dict[str, list[str]]:
+        """The last whole snapshot and the partial ones since, each with the parts that later ones replaced."""
+        in_use, replaced = {}, []
+        for path in reversed(self.snapshots()):
+            part = None if path == self._original else files.read_text(self.spark, f"{path}/{_REPLACES}")
+            if part not in replaced:
+                in_use[path] = list(replaced)
+                replaced.append(part)
+            if part is None:
+                break
+        return in_use
 
     def _write_checked(self, rows: DataFrame, path: str) -> int:
         mistyped = [f.name for f in self.schema if (f.name, f.dataType.simpleString()) not in rows.dtypes]
@@ -115,7 +140,7 @@ class StoredTable:
             return rows
         # Spark reads an empty partition value back as null.
         restored = {column: F.coalesce(column, F.lit("")) for column in self._partition_by}
-        return rows.select(*[restored.get(column, F.col(column)).alias(column) for column in schema.names])
+        return rows.withColumns(restored).select(*schema.names)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from mailtide.definitions import definition
 from mailtide.plans.models.fitting import DEFAULT_CUTOFF, known_before
 from mailtide.plans.models.lapse import predict_lapse
+from mailtide.plans.models.late_opens import forecast_final_opens
 from mailtide.plans.models.links import recommend_links
 from mailtide.plans.models.opens import predict_opens
 from mailtide.plans.models.readers import RATES, cluster_readers
@@ -102,6 +103,17 @@ def test_subject_predictions_beat_the_mean_rate(sample):
     assert rows.groupby("subject").predicted_rate.nunique().max() == 1
 
 
+def test_forecast_opens_come_closer_to_the_final_figure_than_the_opens_so_far(sample):
+    forecast = forecast_final_opens(known_before(sample.events, DEFAULT_CUTOFF)).toArrow().to_pandas()
+    final = query(
+        sample.folder,
+        f"""SELECT campaign_id, count(*) FILTER (delay < 28 * 86400) AS final
+            FROM {SENDS} WHERE sent_at < '2023-01-01' GROUP BY ALL""",
+    ).to_pandas()
+    came = forecast.merge(final).final.sum() - forecast.opened_sends.sum()
+    assert abs(forecast.opens_to_come.sum() - came) < came
+
+
 def test_models_without_any_history_still_predict(spark):
     events = frame(spark, "mail_events", [event("delivered", 1, 5, "2023-01-01"), event("opened", 2, 5, "2022-12-31")])
     campaigns = frame(spark, "campaigns", [campaign(5, "2023-01-01", "")])

@@ -75,6 +75,22 @@ def test_only_snapshots_of_the_same_run_are_deleted(stored, rows):
     assert_rows(stored.read(), [("third", 3)])
 
 
+def test_replacing_a_part_writes_only_that_part(stored, rows):
+    stored.replace(rows(("a", 1), ("a", 5), ("a", 9)))
+    assert stored.replace(rows(("b", 1), ("b", 4), ("b", 8)), where="amount > 3").count == 2
+    assert_rows(stored.read(), [("a", 1), ("b", 4), ("b", 8)])
+    stored.replace(rows(("c", 4), ("c", 7)), where="amount > 3")
+    stored.replace(rows(), where="amount > 6")
+    assert_rows(stored.read(), [("a", 1), ("c", 4)])
+
+    inherited, _, first_part, *_ = stored.snapshots()
+    assert stored.superseded() == [inherited, first_part]
+    stored.discard_superseded()
+    assert_rows(stored.read(), [("a", 1), ("c", 4)])
+    stored.replace(stored.read())
+    assert stored.superseded() == stored.snapshots()[:-1]
+
+
 def test_plain_parquet_is_the_table_until_its_first_load_and_is_never_deleted(spark, tmp_path, rows):
     original = str(tmp_path / "plain.parquet")
     rows(("old", 1)).write.parquet(original)
