@@ -44,7 +44,8 @@ def cluster_readers(events: DataFrame, clusters: int = 5, seed: int = 0) -> Data
     readers = materialize(reader_rates(events))
     if readers.isEmpty():
         return readers.withColumn("cluster_id", F.lit(0))
-    points = readers.groupBy(*RATES).count().select(feature_vector(RATES), "count")
+    # K-means reads its input more than once and needs the same row order each time, which a shuffle lacks.
+    points = materialize(readers.groupBy(*RATES).count()).select(feature_vector(RATES), "count")
     model = k_means(clusters, "cluster_id", seed).setWeightCol("count").setMaxIter(100).fit(points)
     return model.transform(readers.select("*", feature_vector(RATES))).drop("features")
 

@@ -1,5 +1,6 @@
 """What can be learned from subject lines. Words are hashed, so no vocabulary is gathered or capped."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
@@ -69,12 +70,13 @@ def predict_subject_rate(events: DataFrame, campaigns: DataFrame, cutoff: date =
     return predicted.select("campaign_id", "sends", "open_rate", rate.alias("predicted_rate"))
 
 
-def assign_topics(campaigns: DataFrame, topics: int = 10, seed: int = 0) -> DataFrame:
+def assign_topics(campaigns: DataFrame, topics: int = 10, seeds: Sequence[int] = (0, 1, 2)) -> DataFrame:
     """Each campaign's subject `words` and `topic_id`, from k-means on unit-length TF-IDF vectors.
 
     Each wording is clustered once, so a subject that an automation repeats a million times neither
     slows the fit nor claims the topics. A word found in only one wording carries no weight. A
-    subject without words gets `NO_TOPIC`.
+    subject without words gets `NO_TOPIC`. One start may merge two themes, so the tightest fit of
+    all `seeds` is kept.
     """
     words = F.sort_array(subject_words(F.col("subject")))
     worded = materialize(_subjects(campaigns).select("campaign_id", words.alias("words")))
@@ -84,14 +86,16 @@ def assign_topics(campaigns: DataFrame, topics: int = 10, seed: int = 0) -> Data
     counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_WORDS).transform(wordings)
     weighted = IDF(inputCol="counts", outputCol="weights", minDocFreq=2).fit(counted).transform(counted)
     vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    clustered = k_means(topics, "topic_id", seed).fit(vectors).transform(vectors).select("words", "topic_id")
+    fits = (k_means(topics, "topic_id", seed).fit(vectors) for seed in seeds)
+    clustered = min(fits, key=lambda fit: fit.summary.trainingCost).transform(vectors).select("words", "topic_id")
     return skew_join(worded, clustered, "words", "left").fillna({"topic_id": NO_TOPIC})
 
 
 def _topic_labels(assigned: DataFrame, label_words: int) -> DataFrame:
     """Per topic, as `top_words`, the words that are both frequent in it and rare outside it."""
     counts = assigned.select("topic_id", F.explode("words").alias("word")).groupBy("topic_id", "word").count()
-    telling = F.col("count") * (F.col("count") / F.sum("count").over(Window.partitionBy("word")))
+    share_in_topic = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    telling = F.col("count") * share_in_topic**2
     place = F.row_number().over(Window.partitionBy("topic_id").orderBy(F.desc("telling"), "word"))
     return (
         counts.withColumn("telling", telling)

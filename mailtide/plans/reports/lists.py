@@ -53,8 +53,8 @@ def open_rate_decomposition(events: DataFrame, tenure_bands: Sequence[int] = (1,
         .agg(
             F.sum("sent").alias("sends"),
             ratio(F.sum("opened"), F.sum("sent")).alias("open_rate"),
-            *[F.sum(F.col(name) * flag(F.col("band") == band)).alias(f"{name}_{band}")
-              for band in bands for name in ("sent", "opened")],
+            *[F.sum(F.col("sent") * flag(F.col("band") == band)).alias(f"sent_{band}") for band in bands],
+            *[F.sum(F.col("opened") * flag(F.col("band") == band)).alias(f"opened_{band}") for band in bands],
         )
     )
     in_order, mix_effect = Window.orderBy("month"), F.lit(0.0)

@@ -140,9 +140,9 @@ def listed_contacts(listing: Listing) -> DataFrame:
     return contacts.where(F.col("contact_id").isNotNull())
 
 
-def scan_contacts(contact_pages: DataFrame) -> DataFrame:
+def scan_contacts(contact_pages: DataFrame, page_size: int = CONTACTS.page_size) -> DataFrame:
     """The id and place of every contact that a log of contact pages lists."""
-    return listed_contacts(Listing.from_log(contact_pages, CONTACTS))
+    return listed_contacts(Listing.from_log(contact_pages, dataclasses.replace(CONTACTS, page_size=page_size)))
 
 
 def _campaign_rows(items: DataFrame) -> DataFrame:
@@ -179,6 +179,7 @@ def rejected_campaigns(listed: DataFrame) -> DataFrame:
     return incomplete.select("response_id", "item_index", "account_id", "campaign_id", "missing_fields")
 
 
-def scan_campaigns(campaign_pages: DataFrame, status: str = SENT) -> DataFrame:
+def scan_campaigns(campaign_pages: DataFrame, status: str = SENT, page_size: int = CAMPAIGNS.page_size) -> DataFrame:
     """The complete listed campaigns that have `status`. Repeated ids all stay."""
-    return loadable_campaigns(listed_campaigns(Listing.from_log(campaign_pages, CAMPAIGNS)), status)
+    listing = Listing.from_log(campaign_pages, dataclasses.replace(CAMPAIGNS, page_size=page_size))
+    return loadable_campaigns(listed_campaigns(listing), status)

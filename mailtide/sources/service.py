@@ -80,6 +80,7 @@ class RecordedService:
 
     This shows what a retry policy would have achieved, and rehearses an extract without spending
     the account's request quota. A recording needs no rest, so by default there are no pauses.
+    A request that was never recorded gets no response at all, and so leaves no row in a log.
     """
 
     recording: Dataset

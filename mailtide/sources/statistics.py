@@ -145,5 +145,5 @@ def rejected_events(flattened: DataFrame) -> DataFrame:
 
 
 def normalize_events(stats_responses: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
-    """The valid events of every answer in a statistics log. Repeated events stay."""
+    """The valid events of `event_types` in every answer of a statistics log. Repeated events stay."""
     return loadable_events(flatten_events(stats_answers(stats_responses), event_types))

@@ -123,7 +123,10 @@ def mail_events(chance: random.Random) -> list[Event]:
     rows += [event(kind, 50, 3, "2022-02-01") for kind in ("Opened", " opened", "", "a/b=c")]
     rows += [event("opened", 51, key, "1969-12-31T23:59:59.5", "https://a.example/x") for key in (0, 30, 999)]
     rows += [event("opened", 52, key, _send_time(key)) for key in (2, 6, 20, 24, 50)]
-    return rows + chance.sample(rows, 100)
+    repeats, latest = chance.sample(rows, 100), datetime(2023, 7, 1)
+    ages = [*_DELAYS[1::3], *[timedelta(days=28) + nudge for nudge in _DELAYS[:4]]]
+    recent = [event("delivered", 60 + n, 500 + n % 3, latest - age) for n, age in enumerate(ages)]
+    return rows + repeats + recent + [event("opened", 60, 500, latest)]
 
 
 def _responses(chance: random.Random, body: Callable[[], dict]) -> list[tuple[int | None, str | None]]:

@@ -9,16 +9,18 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 from pyspark.sql import functions as F
 
+from mailtide.definitions import definition
 from mailtide.operators.shapes import literal_table
 from mailtide.plans.extraction.archiving import ingest_stats_files, land_as_json_lines
-from mailtide.plans.extraction.fetching import ServiceExtract
+from mailtide.plans.extraction.fetching import ServiceExtract, run_live_service_extract
 from mailtide.plans.extraction.planning import plan_page_requests
-from mailtide.sources.client import FetchPolicy, HttpsTransport, Response, settle
+from mailtide.sources.client import FetchPolicy, HttpsTransport, Response, json_object, settle
 from mailtide.sources.dataset import Dataset
 from mailtide.sources.listings import CONTACTS, Listing, scan_campaigns, scan_contacts
 from mailtide.sources.periods import DEFAULT_PERIODS, Period, cut_into_periods, periods_of
 from mailtide.sources.service import LiveService, RecordedService
 from mailtide.sources.statistics import normalize_events
+from tests import awkward_data
 from tests.awkward_data import IP_ADDRESS, MAIL_ADDRESS
 from tests.support import (
     FETCHED_AT,
@@ -27,6 +29,7 @@ from tests.support import (
     frame,
     listed_campaign,
     page,
+    query_rows,
     rows_of,
     stats,
     text_written_below,
@@ -131,6 +134,53 @@ def test_a_rehearsal_replays_the_recording_within_the_limit_on_requests_in_fligh
     )
 
 
+def test_the_rehearsed_extract_lands_what_a_plain_loop_would(spark, awkward_dir):
+    tables, tally = awkward_data.tables(), {}
+
+    def ask(log_table, *request):
+        counts = tally.setdefault(log_table, {"requests": 0, "answered": 0, "responses": 0})
+        recorded = sorted({row for row in tables[log_table] if row[1:4] == request})
+        counts["requests"] += bool(recorded)
+        for *_, status, body in recorded[:3]:
+            counts["responses"] += 1
+            if status == 200 and json_object(body) is not None:
+                counts["answered"] += 1
+                return json.loads(body)
+            if status in (403, 404):
+                break
+        return {}
+
+    def items(log_table, name, size):
+        for account in {row[1] for row in tables["contact_pages"] + tables["campaign_pages"]}:
+            for offset in range(0, ask(log_table, account, 0, 1).get("count") or 0, size):
+                yield from ask(log_table, account, offset, size).get(name) or []
+
+    assert list(items("campaign_pages", "campaigns", 100))
+    for contact in {item.get("id") for item in items("contact_pages", "contacts", 1000)} - {None}:
+        for period in DEFAULT_PERIODS:
+            ask("stats_responses", contact, *period)
+    expected = [(log_table, *counts.values()) for log_table, counts in tally.items()]
+    assert_rows(run_live_service_extract(spark, awkward_dir), expected)
+
+
+def test_a_listing_gives_the_same_contacts_at_any_page_size(spark):
+    def pages(size):
+        for offset in range(0, 20, size):
+            contacts = [{"id": key} for key in range(20)[offset : offset + size]]
+            yield page(size * 100 + offset, 1, offset, size, {"count": 20, "contacts": contacts})
+
+    log = frame(spark, "contact_pages", [*pages(1), *pages(7), *pages(1000)])
+    for size in (7, 1000):
+        assert_rows(scan_contacts(log, size).select("contact_id"), [(key,) for key in range(20)])
+
+
+@pytest.mark.parametrize("event_type", ["delivered", "opened", "clicked"])
+def test_each_kind_of_event_can_be_flattened_alone(spark, awkward_dir, event_type):
+    expected = query_rows(awkward_dir, f"{definition('normalize_events')} WHERE event_type = '{event_type}'")
+    assert expected
+    assert_rows(normalize_events(Dataset(spark, awkward_dir).stats_responses, [event_type]), expected)
+
+
 def test_totals_call_for_just_enough_pages(spark):
     probes = [page(n, total or 0, 0, 1, {"count": total}) for n, total in enumerate([None, -4, 1, 1000, 1001, 2500])]
     planned = plan_page_requests(Listing.from_log(frame(spark, "contact_pages", probes), CONTACTS))

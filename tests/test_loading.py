@@ -1,5 +1,6 @@
 """What loads leave in storage, also when they are empty, fail, stop or are repeated."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -138,9 +139,13 @@ CHANGES = {
 }
 
 
+def changed_table(job):
+    return "campaigns" if job == "upsert_campaigns" else "mail_events"
+
+
 @pytest.mark.parametrize("job", CHANGES)
 def test_repeating_a_change_has_no_effect(source, target, job):
-    name, change = "campaigns" if job == "upsert_campaigns" else "mail_events", CHANGES[job]
+    name, change = changed_table(job), CHANGES[job]
     change(target.stored(name), source)
     once = rows_of(target.read(name))
     assert set(once) != set(rows_of(source.read(name)))
@@ -148,6 +153,21 @@ def test_repeating_a_change_has_no_effect(source, target, job):
     assert_rows(target.read(name), once)
 
 
+def test_loads_from_a_damaged_log_leave_the_tables(spark, source, target, tmp_path):
+    damaged = Dataset(spark, shutil.copytree(source.folder, tmp_path / "damaged"))
+    for log in ("stats_responses", "campaign_pages"):
+        # A file corrupted on purpose.
+        (Path(damaged.plain_path(log)) / "part-9999.parquet").write_text("not a Parquet file")
+
+    with pytest.raises(Exception, match="part-9999"):
+        export_events(damaged, [FIRST], target)
+    for job, change in CHANGES.items():
+        with pytest.raises(Exception, match="part-9999"):
+            change(target.stored(changed_table(job)), damaged)
+    assert_rows(target.events, STORED_EVENTS)
+    assert_rows(target.campaigns, rows_of(source.campaigns))
+
+
 def test_purging_leaves_no_erased_row_in_any_file_and_keeps_its_log(spark, source, target):
     table, log_path = target.stored("mail_events"), f"{target.folder}/erasure_log"
     for _ in range(2):
