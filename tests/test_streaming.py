@@ -74,6 +74,21 @@ def test_shuffled_batches_with_a_crash_give_the_defined_result(spark, tmp_path,
     assert awkward_data.IP_ADDRESS not in text_written_below(feed.out)
 
 
+@pytest.mark.sweep
+@pytest.mark.parametrize("job", LIVE_TABLES)
+def test_merging_many_small_batches_keeps_the_defined_result(spark, tmp_path, job):
+    feed, tables = Feed(spark, tmp_path, job), awkward_data.tables()
+    write_tables(feed.data_dir, campaigns=tables["campaigns"])
+    rows, batches = tables[feed.table], 18
+    for number in range(batches):
+        feed.deliver(rows[number * len(rows) // batches : (number + 1) * len(rows) // batches])
+    with configured(spark, {settings.BATCH_BYTES.key: "1"}):
+        result = feed.live_table().catch_up()
+
+    assert list(tmp_path.glob("out/*/*0-*15-*"))
+    assert_matches_definition(result, f"stream_{job}", feed.data_dir)
+
+
 def test_a_newer_answer_replaces_the_older_even_without_events(spark, tmp_path):
     feed = Feed(spark, tmp_path, "load_events")
     opened = {"opened": [{"campaignId": 5, "eventTime": "2022-06-01"}, {"campaignId": 5}]}
