@@ -6,20 +6,25 @@ side is an aggregate, as nearly every lookup table here is. These joins do not d
 """
 
 import functools
+import math
+import re
 from collections.abc import Sequence
 from typing import Self
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailtide.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from mailtide.operators.shapes import literal_table
+from mailtide.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SMALL_INPUT_BYTES, shuffle_tasks
 from mailtide.storage.files import input_bytes
+from mailtide.storage.scratch import materialize
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
-# A key beyond the hottest thousand holds under a thousandth of the rows, and is joined unsalted.
-_MOST_HOT_KEYS = 1_000
+# Salting cuts a key into pieces of no less than this fraction of an average task's rows. A smaller key is such a
+# piece already, so no more than this many keys per task can need it, however large the table.
+_PIECES_PER_TASK = 8
 
 # How many of its rows a barely hot key is expected to have in the sample that finds hot keys.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -36,7 +41,8 @@ class SkewJoiner:
 
     Each join takes the cheapest safe way: a plain join if the facts are small, a broadcast if the
     lookup table measures small, and otherwise a shuffle in which the rows of each hot key are dealt
-    out over all tasks and its lookup rows are copied to each of them.
+    out over many tasks and its lookup rows are copied to each of them. A lookup table that is
+    reduced from large input is stored first, so that it is judged by its own size.
 
     Looking for hot keys reads the key columns of large facts once more. Where the facts are costly
     to compute, name as `keys_like` a table they are reduced from; it is measured in their place.
@@ -68,34 +74,43 @@ class SkewJoiner:
             raise ValueError(f"Join type must be one of {_JOIN_TYPES}, not {how!r}")
         if self._facts_are_small:
             return self._facts.join(lookup, self._keys, how)
-        if _fits_broadcast(lookup):
-            return self._facts.join(F.broadcast(lookup), self._keys, how)
-        if not self._hot_key_hashes:
+        if BROADCAST_BYTES.get(self._spark) > 0:
+            lookup = lookup if is_small(lookup) or _is_stored(lookup) else materialize(lookup)
+            if _fits_broadcast(lookup):
+                return self._facts.join(F.broadcast(lookup), self._keys, how)
+        if not self._hot_keys:
             return self._shuffled_join(self._facts, lookup, self._keys, how)
         return self._salted_join(lookup, how)
 
     @functools.cached_property
-    def _hot_key_hashes(self) -> list[int]:
-        """Found from a sample, which steers only where rows go and never which rows come out."""
-        hot_rows = HOT_KEY_ROWS.get(self._spark)
+    def _hot_keys(self) -> list[tuple[int, int]]:
+        """The hash and number of salts of each hot key. The sample steers only where rows go, not which come out."""
+        hot_rows, tasks = HOT_KEY_ROWS.get(self._spark), shuffle_tasks(self._spark)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
         sample = self._measured.select(F.xxhash64(*self._keys).alias("key_hash")).sample(fraction, seed=0)
-        hot = sample.groupBy("key_hash").count().where(F.col("count") > hot_rows * fraction)
-        return [row.key_hash for row in hot.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+        pieces = sample.groupBy("key_hash").agg(F.ceil(F.count("*") / (hot_rows * fraction)).alias("pieces"))
+        largest = pieces.where(F.col("pieces") > 1).orderBy(F.desc("pieces")).take(_PIECES_PER_TASK * tasks)
+        hot_pieces = sum(row.pieces for row in largest)
+        coarsening = max(1, hot_pieces // (_PIECES_PER_TASK * tasks))
+        return [(row.key_hash, math.ceil(row.pieces / coarsening)) for row in largest]
 
     def _salted_join(self, lookup: DataFrame, how: str) -> DataFrame:
-        is_hot = F.xxhash64(*self._keys).isin(self._hot_key_hashes)
-        salts = F.when(is_hot, _shuffle_tasks(self._spark)).otherwise(1)
         key_types = {key: F.col(key).cast(self._facts.schema[key].dataType) for key in self._keys}
-        copies = lookup.withColumns(key_types).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        salted = self._facts.withColumn("_salt", F.pmod(_spreading_hash(self._facts), salts))
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        copies = self._with_salt(lookup.withColumns(key_types), every_salt)
+        salted = self._with_salt(self._facts, F.pmod(_spreading_hash(self._facts), F.col("_salts")))
         return self._shuffled_join(salted, copies, [*self._keys, "_salt"], how).drop("_salt")
 
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        hot = F.broadcast(literal_table(self._spark, self._hot_keys, "_key_hash long, _salts int"))
+        marked = rows.withColumn("_key_hash", F.xxhash64(*self._keys)).join(hot, "_key_hash", "left")
+        return marked.fillna({"_salts": 1}).withColumn("_salt", salt).drop("_key_hash", "_salts")
+
     def _shuffled_join(self, facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
         if not self._keeps_facts_in_place:
             return facts.join(lookup, keys, how)
         if self._placed_facts is None:
-            placed = facts.repartition(_shuffle_tasks(self._spark), *keys).sortWithinPartitions(*keys)
+            placed = facts.repartition(shuffle_tasks(self._spark), *keys).sortWithinPartitions(*keys)
             self._placed_facts = placed.persist(StorageLevel.DISK_ONLY)
         return self._placed_facts.join(lookup, keys, how)
 
@@ -117,7 +132,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], group_s
     `group_size`, an expression over `keys`, says about how many rows a key has on each side. The
     left rows of a large group are dealt into lanes, and its right rows are copied to each lane.
     """
-    tasks = _shuffle_tasks(left.sparkSession)
+    tasks = shuffle_tasks(left.sparkSession)
     lanes = F.least(F.ceil(group_size / _ROWS_PER_LANE), F.lit(tasks))
     dealt = left.withColumn("_lane", F.pmod(_spreading_hash(left), lanes))
     copied = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
@@ -144,11 +159,8 @@ def multiplying_left_join(facts: DataFrame, lookup: DataFrame, key: str) -> Data
 
 def _spreading_hash(rows: DataFrame) -> Column:
     """The partition id parts exact copies; unlike a random number it is the same when a task is rerun."""
-    return F.hash(F.spark_partition_id(), *rows.columns)
-
-
-def _shuffle_tasks(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"map<|variant(?!:)", kind)]
+    return F.hash(F.spark_partition_id(), *hashable)
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -156,10 +168,17 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
+def _is_stored(rows: DataFrame) -> bool:
+    """Whether `rows` are all the rows of one table, so that storing them again would tell nothing new."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def _fits_broadcast(lookup: DataFrame) -> bool:
     """File sizes say little about decoded rows, so they only decide whether measuring is cheap."""
-    limit = BROADCAST_BYTES.get(lookup.sparkSession)
-    if limit <= 0 or not is_small(lookup):
+    if not is_small(lookup):
         return False
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _FIELD_BYTES * len(lookup.columns)
-    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.get(lookup.sparkSession)

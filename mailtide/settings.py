@@ -1,7 +1,8 @@
 """Size limits. By default they follow Spark's own settings, so a tuned cluster needs nothing more."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,27 @@ class Setting:
         return self.default(spark) if configured is None else parse_size(configured)
 
 
+@contextmanager
+def configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle deals its rows to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _partition_bytes(spark: SparkSession) -> int:
     return parse_size(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
 

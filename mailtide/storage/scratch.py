@@ -6,11 +6,15 @@ a true size, and lets each later reader prune columns.
 
 import tempfile
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from mailtide.settings import configured
 from mailtide.storage.files import FreshFolder
 
+# Once a step is written its shuffle files are of no use, so they go at once instead of at some garbage collection.
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[str, FreshFolder] = {}
 
 
@@ -50,7 +54,8 @@ def workspace(spark: SparkSession, purpose: str) -> str:
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as Parquet to a path that must not exist yet, and read them back."""
-    rows.write.parquet(path)
+    with configured(rows.sparkSession, _STEP_SETTINGS):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -60,19 +65,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class LoopState:
-    """The table that an iterative job rewrites on every pass. Only the latest one is kept on disk."""
+    """The table that an iterative job rewrites on every pass. Only the latest one is kept on disk.
+
+    Its `count` of rows and the `figures` of any further `aggregates` are taken while it is written.
+    """
 
-    def __init__(self, rows: DataFrame):
-        self._folder, self.rows, self.count = self._write(rows)
+    def __init__(self, rows: DataFrame, **aggregates: Column):
+        self._aggregates = [column.alias(name) for name, column in {"rows": F.count("*"), **aggregates}.items()]
+        self._write(rows)
+
+    @property
+    def count(self) -> int:
+        return self.figures["rows"]
 
     def advance(self, rows: DataFrame) -> None:
         """Replace the state by `rows`, which may be derived from it."""
         previous = self._folder
-        self._folder, self.rows, self.count = self._write(rows)
+        self._write(rows)
         previous.discard()
 
-    @staticmethod
-    def _write(rows: DataFrame) -> tuple[FreshFolder, DataFrame, int]:
+    def discard(self) -> None:
+        """Free the table. Nothing that is derived from it may be computed afterwards."""
+        self._folder.discard()
+
+    def _write(self, rows: DataFrame) -> None:
         folder, written = scratch_folder(rows.sparkSession, "loop"), Observation()
-        stored = write_and_read(rows.observe(written, F.count("*").alias("rows")), folder.path)
-        return folder, stored, written.get["rows"]
+        self.rows = write_and_read(rows.observe(written, *self._aggregates), folder.path)
+        self._folder, self.figures = folder, written.get

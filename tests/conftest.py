@@ -7,8 +7,9 @@ from pyspark.sql import SparkSession
 
 from mailtide import settings
 from mailtide.session import build_session
+from mailtide.settings import configured
 from tests import awkward_data
-from tests.support import configured, write_tables
+from tests.support import write_tables
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:

@@ -3,8 +3,8 @@
 import io
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from typing import NamedTuple
@@ -144,22 +144,6 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str | Path
     return actual.num_rows
 
 
-@contextmanager
-def configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def plan_of(result: DataFrame) -> str:
     """The formatted physical plan of `result`."""
     with redirect_stdout(io.StringIO()) as printed:

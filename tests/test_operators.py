@@ -17,8 +17,9 @@ from mailtide.operators.running import exact_percentiles, greatest, total, value
 from mailtide.operators.sessions import number_sessions
 from mailtide.operators.shapes import explode_range, fill_grid, literal_table
 from mailtide.operators.similarity import Likeness, SimilarSets
+from mailtide.settings import configured
 from mailtide.storage.scratch import materialize
-from tests.support import assert_rows, configured, plan_of, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -49,6 +50,14 @@ def test_exact_copies_of_a_hot_key_are_spread_over_tasks(spark):
     assert largest_partition_share(skew_join(facts, lookup, "key")) < 0.4
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_more_than_a_thousand_hot_keys_are_all_split_on_a_cluster_that_can_use_it(spark):
+    facts = spark.range(15_000).select((F.col("id") % 1_500).alias("key"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        salts = [count for _, count in SkewJoiner(facts, "key")._hot_keys]
+    assert len(salts) == 1_500 and min(salts) > 1
+
+
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark):
     facts = spark.range(100).toDF("key")
     lookup = materialize(spark.range(100).select(F.col("id").alias("key"), F.lit("x" * 1_000).alias("padding")))

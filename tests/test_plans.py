@@ -1,11 +1,13 @@
 """Properties of the physical plans that matter only at scale, where no result test would notice them."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from mailtide.catalog import jobs
 from mailtide.plans.reports.loyalty import loyalty_by_segment
+from mailtide.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SMALL_INPUT_BYTES, configured
 from mailtide.sources.dataset import Dataset
 from tests.support import plan_of
 
@@ -18,6 +20,21 @@ def test_the_loyalty_report_reads_only_what_it_needs(spark, awkward_dir):
     assert "ReadSchema: struct<campaign_id:bigint,sent_raw:string,subject:string>" in plan
 
 
+@pytest.mark.parametrize("name", ["loyalty_by_segment", "reach_by_segment"])
+def test_a_small_lookup_from_a_large_table_is_broadcast_without_sampling_the_events(spark, data_root, name):
+    limits = {
+        SMALL_INPUT_BYTES.key: "20k",
+        HOT_KEY_ROWS.key: "3",
+        BROADCAST_BYTES.key: "1m",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with configured(spark, limits), patch.object(type(spark.range(0)), "sample") as sample:
+        plan = plan_of(jobs()[name](spark, str(data_root / "sf0.01")))
+    assert not sample.called
+    assert plan.count("mail_events.parquet") == 1
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
 def test_a_stored_event_table_is_pruned_by_type(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     plan = plan_of(loyalty_by_segment(data.scratch_copy("mail_events").events, data.campaigns))

@@ -2,7 +2,7 @@ import pytest
 
 from mailtide import settings
 from mailtide.session import build_session
-from tests.support import configured
+from mailtide.settings import configured
 
 
 def test_sizes_are_read_as_spark_writes_them():

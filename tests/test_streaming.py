@@ -9,12 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from mailtide import settings
 from mailtide.cli import LIVE_TABLES
+from mailtide.settings import configured
 from mailtide.sources.dataset import Dataset
 from tests import awkward_data
 from tests.support import (
     assert_matches_definition,
     assert_rows,
-    configured,
     event,
     stats,
     text_written_below,
