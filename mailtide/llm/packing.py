@@ -1,9 +1,12 @@
 """Packing tokenised documents into as few training sequences as possible, cutting only those that are too long."""
 
 import os
+import re
+import struct
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +26,12 @@ SEQUENCE_TOKENS = 4096
 
 _ID = np.dtype("<u4")
 
+# ASCII letters and then any ASCII punctuation.
+_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([!-/:-@\[-`{-~]+)?")
+
+# A text on which a tokenizer that `by_word` does not suit gives itself away.
+_PROBE = "Two Words,  it's\n1st... Déjà (vu)!".encode()
+
 
 def word_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
     """The word-end BPE tokenizer in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names."""
@@ -36,9 +45,11 @@ def cut_pieces(
 
     The columns are `doc_id`, `piece` from 0, `start` (the ids before it), `length`, and `ids` as
     little-endian unsigned 32-bit integers. A null or empty text is one piece with only the end id.
-    For a tokenizer that drops white space, `by_word` gives the same ids several times faster, by
-    remembering those of words already seen.
+    For a tokenizer that lower-cases, drops white space and parts letters from punctuation, `by_word`
+    gives the same ids several times faster, by remembering those of words already seen.
     """
+    if by_word and b"".join(_ids_of_words(tokenizer, _PROBE.split())) != _ids_of_text(tokenizer, _PROBE):
+        raise ValueError("This tokenizer cannot be applied word by word")
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
     encode = per_row(partial(_token_ids, shared, by_word, np.array([end_id], _ID).tobytes(), capacity), "array<binary>")
     pieces = docs.select("doc_id", F.posexplode(encode(whole_text().cast("binary"))).alias("piece", "ids"))
@@ -51,16 +62,31 @@ def _token_ids(shared: Broadcast, by_word: bool, end: bytes, capacity: int, text
     if by_word:
         ids = remembered(text.split(), memory, partial(_ids_of_words, tokenizer)) + end
     else:
-        ids = np.array(tokenizer.encode(text.decode(), add_special_tokens=False).ids, _ID).tobytes() + end
+        ids = _ids_of_text(tokenizer, text) + end
     piece_bytes = capacity * _ID.itemsize
     return [ids[start : start + piece_bytes] for start in range(0, len(ids), piece_bytes)]
 
 
+def _ids_of_text(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _as_bytes(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+
 def _ids_of_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    encoding = tokenizer.encode([word.decode() for word in words], is_pretokenized=True, add_special_tokens=False)
-    ids = np.array(encoding.ids, _ID).tobytes()
-    bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * _ID.itemsize
-    return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+    """Plain words go straight to the tokenizer's model, as normalising and splitting take most of its time."""
+    plain, merge = list(map(_PLAIN_WORD.fullmatch, words)), tokenizer.model.tokenize
+    others = [word.decode() for word, match in zip(words, plain, strict=True) if not match]
+    encoding = tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
+    ids, owners = encoding.ids, encoding.word_ids
+    of_others = (ids[bisect_left(owners, word) : bisect_right(owners, word)] for word in range(len(others)))
+
+    def of_plain(match: re.Match) -> list[int]:
+        return [token.id for part in match.groups() if part for token in merge(part.lower().decode())]
+
+    return [_as_bytes(of_plain(match) if match else next(of_others)) for match in plain]
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
