@@ -15,28 +15,37 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 OK, NOT_FOUND, THROTTLED = 200, 404, 429
 
-# Spark's JSON parser otherwise takes a string of over 20 million characters for a malformed record.
-ANY_STRING_LENGTH = {"maxStringLen": str(2**31 - 1)}
+# Spark's JSON parser otherwise takes a very long string or number, or deep nesting, for a malformed record.
+NO_PARSER_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+
+# Its limit on field names has no option. No schema has so long a name, so such a name is blanked for a second try.
+_LONGEST_NAME = 50_000
+_STRING_CHARACTER = r'[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4}'
+_STRING = rf'(?s)"(?:(?:{_STRING_CHARACTER}){{{_LONGEST_NAME // 4},}}+(?="\s*:)|((?:[^"\\]++|\\.)*+))("?)'
 
 _MARKER = "_end_of_body"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_STRING_LENGTH}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **NO_PARSER_LIMITS}
 
 
 def _read_if_good(status: Column, body: Column, schema: StructType, read: Callable[[Column], Column]) -> Column:
     checksum = F.xxhash64(body)
-    framed = F.concat(F.lit("["), body, F.lit(f',{{"{_MARKER}":'), checksum.cast("string"), F.lit("}]"))
     element = StructType([*schema.fields, StructField(_MARKER, LongType())])
-    parsed = F.from_json(framed, ArrayType(element), _STRICT_JSON)
 
     def read_if_whole(values: Column) -> Column:
         first, marker = F.get(values, 0), F.get(values, 1)[_MARKER]
         return F.when((F.size(values) == 2) & first.isNotNull() & (marker == checksum), read(first))
 
-    # The one-element array binds the parsed value to a name, so that it is not parsed once per use.
-    checked = F.transform(F.array(parsed), read_if_whole)[0]
+    def try_reading(earlier: Column, blanks_names: Column) -> Column:
+        blanked = F.when(F.octet_length(body) > _LONGEST_NAME, F.regexp_replace(body, _STRING, '"$1$2'))
+        text = F.when(blanks_names, blanked).otherwise(body)
+        framed = F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":'), checksum.cast("string"), F.lit("}]"))
+        parsed = F.from_json(framed, ArrayType(element), _STRICT_JSON)
+        # The one-element array binds the parsed value to a name, so that it is not parsed once per use.
+        return F.coalesce(earlier, F.transform(F.array(parsed), read_if_whole)[0])
+
     # Most statistics bodies are exactly `{}`, and need no parser at all.
     no_fields = F.struct(*[F.lit(None).cast(field.dataType).alias(field.name) for field in element])
-    return F.when(status == OK, F.when(body == "{}", read(no_fields)).otherwise(checked))
+    return F.when(status == OK, F.aggregate(F.lit([False, True]), F.when(body == "{}", read(no_fields)), try_reading))
 
 
 def decode(status: Column, body: Column, schema: StructType) -> Column:

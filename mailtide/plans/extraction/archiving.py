@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtide.functions.bodies import ANY_STRING_LENGTH, OK
+from mailtide.functions.bodies import NO_PARSER_LIMITS, OK
 from mailtide.schemas import STATS_BODY, STATS_LOG, STATS_REQUEST
 from mailtide.sources.dataset import Dataset
 from mailtide.sources.responses import decoded
@@ -27,7 +27,7 @@ def ingest_stats_files(spark: SparkSession, landed_path: str, target: str) -> Da
     The archive keeps the permitted fields of good responses as typed, nested columns. Of the other
     responses only the ids and the state are kept. A line that is not a response fails the job.
     """
-    landed = spark.read.schema(STATS_LOG).options(**ANY_STRING_LENGTH).json(landed_path, mode="FAILFAST")
+    landed = spark.read.schema(STATS_LOG).options(**NO_PARSER_LIMITS).json(landed_path, mode="FAILFAST")
     state = F.when(F.col("payload").isNotNull(), GOOD).when(F.col("http_status") == OK, MALFORMED).otherwise(HTTP_ERROR)
     ids = ["response_id", *STATS_REQUEST]
     responses = materialize(

@@ -4,6 +4,7 @@ import http.client
 import itertools
 import json
 import os
+import re
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager
@@ -17,6 +18,9 @@ OK, REFUSED, GAVE_UP = "ok", "refused", "gave_up"
 # Live response ids are microseconds times this number, plus the lane.
 MOST_LANES = 1_024
 
+_JSON_SPACE = " \t\n\r"
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]', re.DOTALL)
+
 
 class Response(NamedTuple):
     """What one attempt received. Status and body are None after a timeout."""
@@ -57,11 +61,39 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def _loads(text: str) -> object:
+    return json.loads(text, parse_int=str, parse_constant=_refuse_constant)
+
+
+def _loads_without_recursion(text: str) -> object:
+    """Parse each array and object on its own, innermost first, with `[]` standing in for those inside it."""
+    unfinished, position = [([], [])], 0
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token[0] in ("[", "{"):
+            unfinished[-1][0].append(text[position : token.start()] + "[]")
+            unfinished.append(([], []))
+            position = token.start()
+        elif token[0] in ("]", "}") and len(unfinished) > 1:
+            parts, inner = unfinished.pop()
+            container, position = _loads("".join(parts) + text[position : token.end()]), token.end()
+            items = container.items() if isinstance(container, dict) else enumerate(container)
+            for key, value in zip([key for key, value in items if value == []], inner, strict=False):
+                container[key] = value
+            unfinished[-1][1].append(container)
+    (parts, values), *unclosed = unfinished
+    if unclosed or "".join([*parts, text[position:]]).strip(_JSON_SPACE) != "[]":
+        raise ValueError("Not exactly one JSON value")
+    return values[0]
+
+
 def json_object(body: str | None) -> dict | None:
-    """The object that `body` holds, with integers left as text; None if it is anything else."""
+    """The object that `body` holds, however deeply nested, with integers left as text; None for anything else."""
     try:
-        value = json.loads(body or "", parse_int=str, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        try:
+            value = _loads(body or "")
+        except RecursionError:
+            value = _loads_without_recursion(body)
+    except ValueError:
         return None
     return value if isinstance(value, dict) else None
 
@@ -89,8 +121,15 @@ def settle(
 
 @contextmanager
 def replay_transport(lane: int) -> Iterator[Sender]:
-    """Answers each request with the responses in its own `recorded` column."""
-    yield lambda request: (Response(**response) for response in request["recorded"] or ())
+    """Answers each request with the responses in its own `recorded` column.
+
+    Where only whether a response was `good` is recorded, a good one has an empty object as its body.
+    """
+
+    def replayed(response_id: int, fetched_at: datetime, http_status: int | None, **content: object) -> Response:
+        return Response(response_id, fetched_at, http_status, "{}" if content.get("good") else content.get("body"))
+
+    yield lambda request: (replayed(**response) for response in request["recorded"] or ())
 
 
 @dataclass(frozen=True)

@@ -95,6 +95,17 @@ def test_only_one_whole_json_object_is_a_good_body(spark):
     assert {body: json_object(body) is not None for body in expected} == expected
 
 
+def test_no_parser_limit_makes_a_body_good_or_bad(spark):
+    long_name, deep = "n" * 60_000, '{"a": [' * 20_000 + '"]"' + "]}" * 20_000
+    good = [f'{{"a": {"7" * 1_200}, "b": 0.{"7" * 9_000}}}']
+    good += [f'{{"s": "\\"", "{long_name}" : {{"{long_name}": 1}}}}', deep]
+    bad = [deep[:-1], deep + "}", deep + "{}", deep.replace('"]"', "1[]"), deep.replace('"]"]', "1}")]
+    bad += [f'{{"{long_name}\\q": 1}}', f'{{"{long_name}": }}', '{"a": "' + '\\"' * 60_000]
+    expected = [True] * len(good) + [False] * len(bad)
+    assert list(applied(spark, lambda body: bodies.is_good(F.lit(200), body), good + bad).values()) == expected
+    assert [json_object(body) is not None for body in good + bad] == expected
+
+
 @pytest.mark.parametrize("status", [None, 201, 503])
 def test_a_good_body_needs_status_200(spark, status):
     assert applied(spark, lambda body: bodies.is_good(F.lit(status), body), ["{}"]) == {"{}": False}
