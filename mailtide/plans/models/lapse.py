@@ -12,6 +12,7 @@ from mailtide.plans.models.fitting import DEFAULT_CUTOFF, fit_logistic, smoothed
 from mailtide.plans.sends import SEND
 from mailtide.schemas import DELIVERED, OPENED
 from mailtide.sources.dataset import Dataset
+from mailtide.sources.periods import Period
 from mailtide.storage.scratch import materialize
 
 # A reader is current with an open in the last 90 days, and lapses with none in the next 60.
@@ -19,9 +20,6 @@ CURRENT_DAYS, HORIZON_DAYS = 90, 60
 
 FEATURES = ("days_since_open", "log_days_since_open", "log_days_since_send", "opens", "recent_sends", "odds", "ignored")
 
-# The model learns from how things stood on several earlier days, this many days apart.
-_LESSONS, _DAYS_BETWEEN_LESSONS = 4, 20
-
 
 def _daily_activity(events: DataFrame) -> DataFrame:
     """Per contact and day, the distinct campaigns delivered (`sends`) and opened (`opens`)."""
@@ -63,13 +61,17 @@ def _current_readers(daily: DataFrame, as_of: Sequence[date]) -> DataFrame:
     )
 
 
-def predict_lapse(events: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def predict_lapse(
+    events: DataFrame, cutoff: date = DEFAULT_CUTOFF, training_days: int = 4, days_between: int = 20
+) -> DataFrame:
     """For each reader current at `cutoff`, the `probability` of lapsing and whether they `lapsed`.
 
-    The model learns only from earlier days whose whole horizon had passed by the cutoff.
+    The model learns from how all readers stood on `training_days` earlier days, `days_between` days
+    apart. The latest is the last day whose whole horizon had passed by the cutoff.
     """
-    daily = materialize(_daily_activity(events))
-    lessons = [cutoff - timedelta(HORIZON_DAYS + lesson * _DAYS_BETWEEN_LESSONS) for lesson in range(_LESSONS)]
+    lessons = [cutoff - timedelta(HORIZON_DAYS + lesson * days_between) for lesson in range(training_days)]
+    in_sight = Period(lessons[-1] - timedelta(CURRENT_DAYS), cutoff + timedelta(HORIZON_DAYS))
+    daily = materialize(_daily_activity(events.where(in_sight.holds(F.col("event_time")))))
     examples = materialize(_current_readers(daily.where(F.col("day") < cutoff), lessons))
     model = fit_logistic(examples, FEATURES, "lapsed")
     return _current_readers(daily, [cutoff]).select("contact_id", "lapsed", model.probability().alias("probability"))

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from mailtide.functions.values import flag
 from mailtide.operators.joins import skew_join
 from mailtide.plans.campaign_facts import of_type
-from mailtide.plans.models.fitting import (
-    DEFAULT_CUTOFF,
-    LogisticModel,
-    fit_logistic,
-    known_before,
-    smoothed_log_odds,
-)
+from mailtide.plans.models.fitting import DEFAULT_CUTOFF, fit_logistic, midnight, smoothed_log_odds
 from mailtide.plans.sends import SEND, sends
 from mailtide.schemas import DELIVERED, OPENED
 from mailtide.sources.dataset import Dataset
@@ -62,23 +56,19 @@ def _daily_features(sent: DataFrame) -> DataFrame:
     return described.where(F.col("sends") > 0).select("contact_id", "day", *FEATURES)
 
 
-def _described_sends(events: DataFrame, wanted_day: Column) -> DataFrame:
-    sent = materialize(sends(of_type(events, DELIVERED, OPENED)).select(*SEND, "sent_at", "first_open", "opened"))
-    dated = sent.select(*SEND, F.col("sent_at").cast("date").alias("day"), flag(F.col("opened")).alias("opened"))
-    return skew_join(dated.where(wanted_day), _daily_features(sent), ["contact_id", "day"])
-
-
-def fit_open_model(events: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> LogisticModel:
-    """Learn from the sends and opens before `cutoff`."""
-    examples = _described_sends(known_before(events, cutoff), F.col("day") < cutoff - _SETTLING_TIME)
-    return fit_logistic(materialize(examples.select(*FEATURES, "opened")), FEATURES, "opened")
-
-
 def predict_opens(events: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """For each send from `cutoff` on, the `probability` of an open and whether it was `opened`."""
-    model = fit_open_model(events, cutoff)
-    upcoming = _described_sends(events, F.col("day") >= cutoff)
-    return upcoming.select(*SEND, "opened", model.probability().alias("probability"))
+    """For each send from `cutoff` on, the `probability` of an open and whether it was `opened`.
+
+    Features look only at earlier days, so the sends are described once for both learning and
+    predicting. For the sends that are learned from, opens from the cutoff on are hidden.
+    """
+    sent = materialize(sends(of_type(events, DELIVERED, OPENED)).select(*SEND, "sent_at", "first_open", "opened"))
+    day = F.col("sent_at").cast("date")
+    is_known = (day >= cutoff) | (F.col("first_open") < midnight(cutoff))
+    dated = sent.select(*SEND, day.alias("day"), flag(F.col("opened") & is_known).alias("opened"))
+    described = materialize(skew_join(dated, _daily_features(sent), ["contact_id", "day"]))
+    model = fit_logistic(described.where(F.col("day") < cutoff - _SETTLING_TIME), FEATURES, "opened")
+    return described.where(F.col("day") >= cutoff).select(*SEND, "opened", model.probability().alias("probability"))
 
 
 def run_predict_opens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What can be learned from subject lines. Words are hashed, so no vocabulary is gathered or capped."""
+"""What can be learned from subject lines. Words are hashed into a space that grows with the vocabulary."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -20,7 +20,7 @@ from mailtide.storage.scratch import materialize
 
 NO_TOPIC = -1
 
-_HASHED_WORDS = 2**14
+_FEWEST_SLOTS, _SLOTS_PER_WORD = 2**14, 4
 
 # Traits of a subject beyond its words, each with the pattern that finds it.
 _STYLES = {"#tag": r"\{\{", "#symbol": r"\p{So}", "#question": r"\?", "#number": r"\d", "#capitals": r"\p{Lu}{4} "}
@@ -41,6 +41,12 @@ def _terms(subject: Column) -> Column:
     return F.concat(subject_words(subject), F.array_compact(styles))
 
 
+def _slots_for(rows: DataFrame, terms: str) -> int:
+    """A power of two with several slots for each distinct term, so that most terms have one of their own."""
+    vocabulary = rows.select(F.explode(terms).alias("term")).agg(F.approx_count_distinct("term")).first()[0]
+    return max(_FEWEST_SLOTS, 2 ** (_SLOTS_PER_WORD * vocabulary).bit_length())
+
+
 def predict_subject_rate(events: DataFrame, campaigns: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """For each campaign first delivered from `cutoff` on, the open rate that its subject alone suggests.
 
@@ -51,7 +57,8 @@ def predict_subject_rate(events: DataFrame, campaigns: DataFrame, cutoff: date =
         .join(_subjects(campaigns), "campaign_id")
         .withColumns({"open_rate": ratio("opened_sends", "sends"), "terms": _terms(F.col("subject"))})
     )
-    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_WORDS, binary=True).transform(rated)
+    slots = _slots_for(rated, "terms")
+    hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=slots, binary=True).transform(rated)
     is_earlier = F.col("first_delivery") < midnight(cutoff)
     training = hashed.where(is_earlier).withColumn("weight", F.col("sends") / (F.col("sends") + _HALF_WEIGHT_SENDS))
     upcoming = hashed.where(~is_earlier)
@@ -83,7 +90,8 @@ def assign_topics(campaigns: DataFrame, topics: int = 10, seeds: Sequence[int] =
     wordings = materialize(worded.where(F.size("words") > 0).select("words").distinct())
     if wordings.isEmpty():
         return worded.withColumn("topic_id", F.lit(NO_TOPIC))
-    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_WORDS).transform(wordings)
+    slots = _slots_for(wordings, "words")
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=slots).transform(wordings)
     weighted = IDF(inputCol="counts", outputCol="weights", minDocFreq=2).fit(counted).transform(counted)
     vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
     fits = (k_means(topics, "topic_id", seed).fit(vectors) for seed in seeds)

@@ -111,7 +111,8 @@ def test_forecast_opens_come_closer_to_the_final_figure_than_the_opens_so_far(sa
             FROM {SENDS} WHERE sent_at < '2023-01-01' GROUP BY ALL""",
     ).to_pandas()
     came = forecast.merge(final).final.sum() - forecast.opened_sends.sum()
-    assert abs(forecast.opens_to_come.sum() - came) < came
+    # Late opens are rare and independent, so their count has the spread of a Poisson variable.
+    assert abs(forecast.opens_to_come.sum() - came) < 3 * np.sqrt(came)
 
 
 def test_models_without_any_history_still_predict(spark):
