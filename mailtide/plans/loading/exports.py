@@ -1,32 +1,38 @@
 """Rebuilding the event and campaign tables from the response logs.
 
-An export decodes its log once into a staged table. The quarantine, the record of unanswered
-requests and, last of all, the table itself are then published from that.
+An export decodes its log once and writes it once, into the table's next snapshot. The quarantine
+and the record of unanswered requests are published from the rows set aside there, and last of all
+the snapshot itself.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtide.functions.endpoints import stats_endpoint
+from mailtide.schemas import MAIL_EVENTS
 from mailtide.sources import listings, statistics
 from mailtide.sources.dataset import Dataset
 from mailtide.sources.listings import Listing
 from mailtide.sources.periods import Period
-from mailtide.storage.scratch import materialize, workspace
+from mailtide.storage.scratch import workspace
 from mailtide.storage.tables import StoredTable, Written, publish
 
 
 @dataclass(frozen=True)
 class Extract:
-    """What the logs hold for the table `table_name`: valid rows, invalid rows, and missing answers."""
+    """What the logs hold for the table `table_name`: the `rows` to write, of which some may fail `is_loadable`.
+
+    Given the rows that did, `rejected` lists the invalid ones and `unanswered` the missing answers.
+    """
 
     table_name: str
-    loadable: DataFrame
-    rejected: DataFrame
-    unanswered: DataFrame
+    rows: DataFrame
+    rejected: Callable[[DataFrame], DataFrame]
+    unanswered: Callable[[DataFrame], DataFrame]
+    is_loadable: Column | None = None
 
 
 @dataclass(frozen=True)
@@ -51,15 +57,22 @@ def stage_events(contacts: DataFrame, periods: Sequence[Period], stats_responses
 
 def split_staged_events(staged: DataFrame, contacts: Listing) -> Extract:
     """Sort staged rows into an extract, adding the contact pages that were never answered."""
-    missing_stats = staged.where(F.col("response_id").isNull()).select("contact_id", stats_endpoint().alias("endpoint"))
-    unanswered = contacts.unanswered().unionByName(missing_stats.distinct(), allowMissingColumns=True)
-    return Extract("mail_events", statistics.loadable_events(staged), statistics.rejected_events(staged), unanswered)
+
+    def unanswered(set_aside: DataFrame) -> DataFrame:
+        missing = set_aside.where(F.col("response_id").isNull())
+        requests = missing.select("contact_id", stats_endpoint().alias("endpoint")).distinct()
+        return contacts.unanswered().unionByName(requests, allowMissingColumns=True)
+
+    # Where a row came from is worth its space only if the row is set aside.
+    is_loadable = statistics.is_loadable()
+    origin = {name: F.when(~is_loadable, F.col(name)) for name in staged.columns if name not in MAIL_EVENTS.names}
+    return Extract("mail_events", staged.withColumns(origin), statistics.rejected_events, unanswered, is_loadable)
 
 
 def extract_events(source: Dataset, periods: Sequence[Period]) -> Extract:
     """The events of every listed contact in `periods`. A contact listed twice yields them twice."""
     contacts = Listing.from_log(source.contact_pages, listings.CONTACTS).materialized()
-    staged = materialize(stage_events(listings.listed_contacts(contacts), periods, source.stats_responses))
+    staged = stage_events(listings.listed_contacts(contacts), periods, source.stats_responses)
     return split_staged_events(staged, contacts)
 
 
@@ -68,7 +81,7 @@ def extract_campaigns(source: Dataset, status: str = listings.SENT) -> Extract:
     listing = Listing.from_log(source.campaign_pages, listings.CAMPAIGNS).materialized()
     listed = listings.listed_campaigns(listing)
     loadable = listings.loadable_campaigns(listed, status)
-    return Extract("campaigns", loadable, listings.rejected_campaigns(listed), listing.unanswered())
+    return Extract("campaigns", loadable, lambda _: listings.rejected_campaigns(listed), lambda _: listing.unanswered())
 
 
 def load(extract: Extract, target: Dataset, *, require_complete: bool = False) -> Load:
@@ -82,10 +95,13 @@ def load(extract: Extract, target: Dataset, *, require_complete: bool = False) -
         path = f"{target.folder}/{extract.table_name}_{suffix}"
         return StoredTable(target.spark, path, rows.schema).replace(rows)
 
-    rejected, unanswered = record(extract.rejected, "rejected"), record(extract.unanswered, "unanswered")
-    if require_complete and unanswered.count:
-        return Load(Written(extract.loadable.limit(0), 0), rejected, unanswered)
-    loaded = target.stored(extract.table_name).replace(extract.loadable, keep_if_empty=True)
+    table = target.stored(extract.table_name)
+    with table.staging(extract.rows, extract.is_loadable) as staged:
+        rejected = record(extract.rejected(staged.set_aside), "rejected")
+        unanswered = record(extract.unanswered(staged.set_aside), "unanswered")
+        staged.accepted = staged.loadable.count > 0 and not (require_complete and unanswered.count)
+    rows = staged.loadable.rows.select(*table.schema.names)
+    loaded = Written(rows, staged.loadable.count) if staged.accepted else Written(rows.limit(0), 0)
     return Load(loaded, rejected, unanswered)
 
 

@@ -1,6 +1,5 @@
 """A folder of tables, read with their declared schemas."""
 
-import re
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,13 +75,10 @@ class Dataset:
         return bool(self.stored(name).snapshots())
 
     def stream(self, name: str) -> DataFrame:
-        """The plain Parquet table `name` as a stream of its present and future files."""
-        if not files.exists(self.spark, self.plain_path(name)):
-            raise FileNotFoundError(f"There is no {name}.parquet to stream in {self.folder}")
-        # A file source takes a single file only as a pattern; this one matches a folder as well.
-        pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.folder) + f"/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(TABLES[name])
-        return reader.option("maxBytesPerTrigger", BATCH_BYTES.get(self.spark)).parquet(pattern)
+        """The rows that `read` gives, as a stream. Plain Parquet is followed as further files arrive."""
+        if not self.has(name):
+            raise FileNotFoundError(f"There is no table {name} to stream in {self.folder}")
+        return self.stored(name).stream(maxBytesPerTrigger=BATCH_BYTES.get(self.spark))
 
     def stored(self, name: str) -> StoredTable:
         """The replaceable table `name`, whether or not it has been published yet."""

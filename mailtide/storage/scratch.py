@@ -5,6 +5,9 @@ a true size, and lets each later reader prune columns.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from mailtide.storage.files import FreshFolder
 _STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _application_folders: dict[str, FreshFolder] = {}
+_step_folder: ContextVar[FreshFolder | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,7 +65,20 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that several later steps read."""
-    return write_and_read(rows, workspace(rows.sparkSession, "step"))
+    spark, passing = rows.sparkSession, _step_folder.get()
+    return write_and_read(rows, FreshFolder(spark, passing.path, "step").path if passing else workspace(spark, "step"))
+
+
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end of the block what this thread materialized in it, such as the steps of one micro-batch."""
+    folder = scratch_folder(spark, "steps")
+    token = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(token)
+        folder.discard()
 
 
 class LoopState:

@@ -5,10 +5,12 @@ the table. Here every load writes a new numbered snapshot folder, checks it, and
 with a marker file; readers take the highest published number. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,9 @@ from mailtide.storage import files
 # In a snapshot that replaces only part of the table, this file holds the SQL condition for that part.
 _REPLACES = "_REPLACES"
 
+# A load that sets some rows aside partitions its snapshot by this column first.
+_IN_TABLE = "in_table"
+
 
 class MissingValuesError(ValueError):
     """A load held nulls in required columns and was not published."""
@@ -32,6 +37,16 @@ class Written:
     count: int
 
 
+@dataclass
+class Staged:
+    """A load that is written but not yet part of the table. Unless `accepted` is set, it never will be."""
+
+    loadable: Written
+    set_aside: DataFrame
+    folder: str
+    accepted: bool = False
+
+
 class StoredTable:
     """A table under `path`, optionally partitioned by required text columns.
 
@@ -60,14 +75,20 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows; none if the table does not exist yet."""
-        parts = []
-        for path, replaced in self._snapshots_in_use().items():
-            rows = self._read_snapshot(path, self.schema)
-            for condition in replaced:
-                rows = rows.where(f"({condition}) IS NOT TRUE")
-            parts.append(rows)
+        parts = self._current_parts(self.spark.read.schema(self.schema).parquet)
         return union_all(parts) if parts else empty_table(self.spark, self.schema)
 
+    def stream(self, **options: str | int) -> DataFrame:
+        """The current rows of an existing table as a stream, and the files that are added to plain Parquet later."""
+
+        def follow(path: str) -> DataFrame:
+            # A file source takes a single file only as a pattern; this one matches a folder as well.
+            folder, _, name = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path).rpartition("/")
+            source = f"{folder}/{{{name}}}" if path == self._original else path
+            return self.spark.readStream.schema(self.schema).options(**options).parquet(source)
+
+        return union_all(self._current_parts(follow))
+
     def replace(self, rows: DataFrame, *, where: str | None = None, keep_if_empty: bool = False) -> Written:
         """Publish `rows` as the new content; with `keep_if_empty`, only if there are any.
 
@@ -77,22 +98,37 @@ class StoredTable:
         Columns beyond the table's schema, such as what a merge did to each row, come back in the
         result but are not part of the table. Earlier snapshots stay for readers still using them.
         """
+        with self.staging(rows.where(where) if where else rows) as staged:
+            if keep_if_empty and not staged.loadable.count:
+                return Written(rows.limit(0), 0)
+            if where:
+                files.write_text(self.spark, f"{staged.folder}/{_REPLACES}", where)
+            staged.accepted = True
+        return staged.loadable
+
+    @contextmanager
+    def staging(self, rows: DataFrame, is_loadable: Column | None = None) -> Iterator[Staged]:
+        """Write `rows` once, into the next snapshot, which is published if the block accepts it and else deleted.
+
+        Rows that fail `is_loadable` are written beside the others and never become part of the table.
+        """
         published = files.published_in(self.spark, self.path)
         number = int(published[-1].partition("-")[0]) + 1 if published else 1
-        staged = files.FreshFolder(self.spark, self.path, f"{number:08d}")
+        folder = files.FreshFolder(self.spark, self.path, f"{number:08d}")
         try:
-            count = self._write_checked(rows.where(where) if where else rows, staged.path)
+            count = self._write_checked(rows, folder.path, is_loadable)
+            reader, aside = self.spark.read.schema(rows.schema), f"{folder.path}/{_IN_TABLE}=false"
+            loadable = self._restored(reader.parquet(self._rows_folder(folder.path)), rows.columns)
+            set_aside = reader.parquet(aside) if files.exists(self.spark, aside) else loadable.limit(0)
+            yield (staged := Staged(Written(loadable, count), set_aside, folder.path))
         except Exception:
-            staged.discard()
+            folder.discard()
             raise
-        if keep_if_empty and count == 0:
-            staged.discard()
-            return Written(rows.limit(0), 0)
-        if where:
-            files.write_text(self.spark, f"{staged.path}/{_REPLACES}", where)
-        staged.publish()
-        self._own_snapshots.append(staged)
-        return Written(self._read_snapshot(staged.path, rows.schema), count)
+        if staged.accepted:
+            folder.publish()
+            self._own_snapshots.append(folder)
+        else:
+            folder.discard()
 
     def superseded(self) -> list[str]:
         """The paths of the snapshots that no longer hold any current row, and so may be deleted."""
@@ -120,27 +156,45 @@ class StoredTable:
                 break
         return in_use
 
-    def _write_checked(self, rows: DataFrame, path: str) -> int:
+    def _write_checked(self, rows: DataFrame, path: str, is_loadable: Column | None) -> int:
         mistyped = [f.name for f in self.schema if (f.name, f.dataType.simpleString()) not in rows.dtypes]
         if mistyped:
             raise TypeError(f"Columns of {self.path} are absent or of another type: {mistyped}")
+        in_table, partition_by = F.lit(True), self._partition_by
+        if is_loadable is not None:
+            rows = rows.withColumn(_IN_TABLE, is_loadable.eqNullSafe(True))
+            in_table, partition_by = F.col(_IN_TABLE), [_IN_TABLE, *partition_by]
         required, seen = required_columns(self.schema), Observation()
-        nulls = [F.count_if(F.col(name).isNull()).alias(name) for name in required]
-        observed = rows.observe(seen, F.count("*").alias("_rows"), *nulls)
-        observed.write.partitionBy(*self._partition_by).parquet(path)
+        nulls = [F.count_if(in_table & F.col(name).isNull()).alias(name) for name in required]
+        rows.observe(seen, F.count_if(in_table).alias("_rows"), *nulls).write.partitionBy(*partition_by).parquet(path)
+        if is_loadable is not None:
+            # The partition must exist even without rows, or the rows set aside would be read in its place.
+            files.touch(self.spark, f"{path}/{_IN_TABLE}=true/_SUCCESS")
         counts = seen.get
         missing = {name: counts[name] for name in required if counts[name]}
         if missing:
             raise MissingValuesError(f"Nulls in required columns of {self.path}: {missing}")
         return counts["_rows"]
 
-    def _read_snapshot(self, path: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(path)
-        if path == self._original or not self._partition_by:
-            return rows
+    def _current_parts(self, read: Callable[[str], DataFrame]) -> list[DataFrame]:
+        parts = []
+        for path, replaced in self._snapshots_in_use().items():
+            is_plain = path == self._original
+            rows = read(path) if is_plain else self._restored(read(self._rows_folder(path)), self.schema.names)
+            for condition in replaced:
+                rows = rows.where(f"({condition}) IS NOT TRUE")
+            parts.append(rows)
+        return parts
+
+    def _rows_folder(self, snapshot: str) -> str:
+        """Where a snapshot's share of the table lies: all of it, or the partition beside the rows set aside."""
+        partition = f"{snapshot}/{_IN_TABLE}=true"
+        return partition if files.exists(self.spark, partition) else snapshot
+
+    def _restored(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         # Spark reads an empty partition value back as null.
         restored = {column: F.coalesce(column, F.lit("")) for column in self._partition_by}
-        return rows.withColumns(restored).select(*schema.names)
+        return rows.withColumns(restored).select(*columns)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -153,4 +153,4 @@ def plan_of(result: DataFrame) -> str:
 
 def text_written_below(folder: str | Path) -> str:
     """Every value of every Parquet file below `folder`, as one text."""
-    return "".join(str(pq.read_table(path).to_pylist()) for path in Path(folder).rglob("part-*.parquet"))
+    return "".join(str(pq.ParquetFile(path).read().to_pylist()) for path in Path(folder).rglob("part-*.parquet"))

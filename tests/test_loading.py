@@ -13,6 +13,7 @@ from mailtide.sources.dataset import Dataset
 from mailtide.sources.listings import scan_campaigns
 from mailtide.sources.periods import DEFAULT_PERIODS
 from mailtide.sources.statistics import normalize_events
+from mailtide.storage.scratch import release_scratch, shared_folder
 from mailtide.storage.tables import StoredTable
 from tests.awkward_data import IP_ADDRESS, MAIL_ADDRESS
 from tests.support import (
@@ -94,6 +95,13 @@ def test_exports_replace_the_tables_and_account_for_everything_else(source, targ
     assert "soon" in written and IP_ADDRESS not in written and MAIL_ADDRESS not in written
 
 
+def test_events_are_written_once(spark, source, target):
+    release_scratch(spark)
+    export_events(source, [FIRST, SECOND], target)
+    everything = text_written_below(target.folder) + text_written_below(shared_folder(spark).removeprefix("file:"))
+    assert everything.count("https://a.example") == 1
+
+
 def test_an_export_without_rows_leaves_the_table(source, target):
     assert not export_events(source, [THIRD], target).replaced
     assert_rows(target.events, STORED_EVENTS)

@@ -8,7 +8,7 @@ from mailtide.operators.shapes import literal_table
 from mailtide.schemas import LONG, TEXT, table
 from mailtide.storage.changelog import ChangeLog, aggregated_by
 from mailtide.storage.files import exists
-from mailtide.storage.scratch import LoopState, materialize, release_scratch, shared_folder
+from mailtide.storage.scratch import LoopState, materialize, passing_steps, release_scratch, shared_folder
 from mailtide.storage.tables import MissingValuesError, StoredTable
 from tests.support import assert_rows
 
@@ -127,6 +127,20 @@ def test_scratch_space_can_be_released_between_jobs(spark):
     assert materialize(spark.range(3)).count() == 3
 
 
+def test_passing_steps_are_deleted_with_their_block(spark):
+    lasting = materialize(spark.range(3))
+    with passing_steps(spark):
+        (uri,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
+    assert not exists(spark, uri) and lasting.count() == 3
+
+
+def test_rows_set_aside_never_join_the_table(stored, rows):
+    with stored.staging(rows(("new", None), (None, -1)), F.col("amount") > 0) as staged:
+        assert_rows(staged.set_aside.select("kind", "amount"), [("new", None), (None, -1)])
+        staged.accepted = True
+    assert_rows(stored.read(), [])
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
