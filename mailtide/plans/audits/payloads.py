@@ -1,62 +1,116 @@
-"""A census of every JSON field that the service sends, to notice schema drift and personal data."""
+"""A census of every JSON field that the service sends, to notice schema drift and personal data.
+
+Bodies are walked as variants where they are read, so only counts per response and path are
+shuffled. Python takes the rare rest: whatever lies very deep, and bodies that exceed a variant's limits.
+"""
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from mailtide.functions.bodies import OK
+from mailtide.operators.joins import skew_join
 from mailtide.operators.shapes import union_all
 from mailtide.schemas import LONG, TEXT, table
 from mailtide.sources.client import json_object
 from mailtide.sources.dataset import RESPONSE_LOGS, Dataset
+from mailtide.sources.responses import good_response
+from mailtide.storage.scratch import LoopState
+
+_RESPONSE = ["source", "response_id"]
+_COUNTS = table(source=TEXT, response_id=LONG, path=TEXT, occurrences=LONG, nulls=LONG)
+
+# Levels of objects and arrays that are walked in the JVM. A clicked link's fields lie five deep.
+_VARIANT_LEVELS = 6
+
 
-_CENSUS = table(source=TEXT, path=TEXT, occurrences=LONG, nulls=LONG, responses=LONG)
+def _node(path: Column, value: Column, *, is_null: Column | None = None, rest: Column | None = None) -> Column:
+    """A place in a body: a field if `is_null` is known, with the `value` or JSON text `rest` still to be walked."""
+    is_null, rest = F.lit(is_null).cast("boolean"), F.lit(rest).cast("string")
+    return F.struct(path.alias("path"), value.alias("value"), is_null.alias("is_null"), rest.alias("rest"))
 
 
-def _fields(document: dict) -> Iterator[tuple[str, object]]:
-    """The dotted path and value of every field at any depth; arrays add nothing to a path."""
-    unvisited = [("", document)]
+def _roots(logs: DataFrame) -> DataFrame:
+    # A body without a colon has no field. Most are `{}`, and need not be parsed.
+    bodies = logs.where(F.col("body").contains(":") & good_response())
+    parsed = bodies.select(*_RESPONSE, "body", F.explode(F.array(F.try_parse_json("body"))).alias("value"))
+    unparsed = F.when(F.col("value").isNull(), F.col("body"))
+    return parsed.select(*_RESPONSE, F.inline(F.array(_node(F.lit(""), F.col("value"), rest=unparsed))))
+
+
+def _descend(nodes: DataFrame) -> DataFrame:
+    """Replace each value by the fields or elements in it. Every path begins with a dot; arrays add nothing."""
+    path = F.col("path")
+    fields = F.transform(
+        F.map_entries(F.try_variant_get("value", "$", "map<string, variant>")),
+        lambda field: _node(F.concat_ws(".", path, field.key), field.value, is_null=F.is_variant_null(field.value)),
+    )
+    elements = F.transform(F.try_variant_get("value", "$", "array<variant>"), lambda element: _node(path, element))
+    itself = _node(path, F.lit(None).cast("variant"), is_null=F.col("is_null"), rest=F.col("rest"))
+    return nodes.select(*_RESPONSE, F.inline(F.concat(F.array(itself), F.coalesce(fields, elements, F.array()))))
+
+
+def _fields(path: str, value: object) -> Iterator[tuple[str, object]]:
+    unvisited = [(path, value)]
     while unvisited:
-        prefix, container = unvisited.pop()
-        if isinstance(container, list):
-            unvisited.extend((prefix, value) for value in container if isinstance(value, (dict, list)))
-            continue
-        for name, value in container.items():
-            yield prefix + name, value
-            if isinstance(value, (dict, list)):
-                unvisited.append((f"{prefix}{name}.", value))
-
-
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The census of each batch of responses. No schema can name unknown fields, hence Python."""
+        path, value = unvisited.pop()
+        if isinstance(value, list):
+            unvisited.extend((path, element) for element in value)
+        elif isinstance(value, dict):
+            fields = [(f"{path}.{name}", inner) for name, inner in value.items()]
+            unvisited.extend(fields)
+            yield from fields
+
+
+def _count_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        occurrences, nulls, responses = Counter(), Counter(), Counter()
-        for source, body in zip(batch["source"].to_pylist(), batch["body"].to_pylist(), strict=True):
-            fields = [((source, path), value) for path, value in _fields(json_object(body) or {})]
-            occurrences.update(key for key, _ in fields)
-            nulls.update(key for key, value in fields if value is None)
-            responses.update({key for key, _ in fields})
-        # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
-        rows = [
-            (source, path.encode(errors="replace"), count, nulls[source, path], responses[source, path])
-            for (source, path), count in occurrences.items()
-        ]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(to_arrow_schema(_CENSUS))))
+        for row in batch.to_pylist():
+            occurrences, nulls = Counter(), Counter()
+            for path, value in _fields(row["path"], json_object(f'{{"rest": {row["rest"]}}}')["rest"]):
+                occurrences[path] += row["times"]
+                nulls[path] += row["times"] * (value is None)
+            # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
+            counts = [
+                (row["source"], row["response_id"], path.encode(errors="replace"), count, nulls[path])
+                for path, count in occurrences.items()
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(counts, pa.struct(to_arrow_schema(_COUNTS))))
+
+
+def _counts_per_response(logs: DataFrame) -> DataFrame:
+    """The `_COUNTS` of each response and path, summed over all logged copies of the response."""
+    nodes = _roots(logs)
+    for _ in range(_VARIANT_LEVELS):
+        nodes = _descend(nodes)
+    walked = LoopState(
+        nodes.groupBy(*_RESPONSE, "path", F.coalesce("rest", F.to_json("value")).alias("rest")).agg(
+            F.count("is_null").alias("occurrences"), F.count_if("is_null").alias("nulls"), F.count("*").alias("times")
+        ),
+        unfinished=F.count("rest"),
+    )
+    counts = walked.rows.where(F.col("occurrences") > 0).select(*_COUNTS.names)
+    if not walked.figures["unfinished"]:
+        return counts
+    deeper = walked.rows.where(F.col("rest").isNotNull()).mapInArrow(_count_rest, _COUNTS)
+    sums = [F.sum(name).alias(name) for name in ("occurrences", "nulls")]
+    return counts.union(deeper).groupBy(*_RESPONSE, "path").agg(*sums)
 
 
 def payload_field_census(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Per log and field path in good responses: its occurrences, its nulls and its responses."""
-    bodies = union_all(
-        log.where(F.col("http_status") == OK).select(F.lit(name).alias("source"), "response_id", "body")
-        for name, log in logs.items()
+    logged = union_all(
+        log.select(F.lit(name).alias("source"), "response_id", "http_status", "body") for name, log in logs.items()
+    )
+    # Copies of a response are equal, so dividing by their number counts it once without comparing bodies.
+    repeated = logged.groupBy(*_RESPONSE).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    counts = skew_join(_counts_per_response(logged), repeated, _RESPONSE, "left").fillna({"copies": 1})
+    once = [F.sum(F.call_function("div", F.col(name), F.col("copies"))).alias(name) for name in _COUNTS.names[3:]]
+    return counts.groupBy("source", F.substr("path", F.lit(2)).alias("path")).agg(
+        *once, F.count("*").alias("responses")
     )
-    # A body without a colon has no field. Most are `{}`, and need not be shuffled or parsed.
-    partial = bodies.where(F.col("body").contains(":")).distinct().mapInArrow(_count_fields, _CENSUS)
-    return partial.groupBy("source", "path").agg(*[F.sum(name).alias(name) for name in _CENSUS.names[2:]])
 
 
 def run_payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Fetching from the mailing service and landing its responses in the three logs."""
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,7 +25,7 @@ logger = logging.getLogger(__name__)
 
 def fetch_with_retries(requests: DataFrame, service: Service) -> DataFrame:
     """Settle distinct statistics `requests`, giving the attempts, outcome and last response of each."""
-    settled = service.fetch(requests.withColumn("endpoint", stats_endpoint()), "stats_responses")
+    settled = service.fetch(requests.withColumn("endpoint", stats_endpoint()), "stats_responses", with_bodies=False)
     last = F.try_element_at("responses", F.lit(-1))
     return materialize(
         settled.select(
@@ -80,18 +79,14 @@ class ServiceExtract:
         land_unanswered(landed_so_far().page_requests())
 
     def _land(self, pending: DataFrame, log_table: str, body_schema: StructType) -> None:
-        # Written first, because it is derived from the very log that the waves append to.
-        pending = materialize(pending)
-        waves = math.ceil(pending.count() / self.requests_per_wave)
-        for wave in range(waves):
-            requests = pending.where(F.pmod(F.xxhash64(*request_columns(log_table)), F.lit(waves)) == wave)
-            responses = self.service.fetch(requests, log_table).select("*", F.inline("responses"))
+        for wave, settled in enumerate(self.service.fetch_in_waves(pending, log_table, self.requests_per_wave), 1):
+            responses = settled.select("*", F.inline("responses"))
             if not self.keep_raw_bodies:
                 permitted = bodies.decode(F.col("http_status"), F.col("body"), body_schema)
                 responses = responses.withColumn("body", F.to_json(permitted))
             rows = responses.select(*TABLES[log_table].names)
             rows.write.mode("append").parquet(self.landing.plain_path(log_table))
-            logger.info("Landed wave %d of %d in %s", wave + 1, waves, log_table)
+            logger.info("Landed wave %d in %s", wave, log_table)
 
     def _log_summary(self, log_table: str) -> DataFrame:
         return (

@@ -1,5 +1,6 @@
 """The date ranges for which each contact's statistics are requested."""
 
+import json
 from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -9,9 +10,6 @@ from pyspark.sql import functions as F
 
 PERIOD_DAYS = 90
 
-# Periods become literals in query plans, so their number is checked.
-MOST_PERIODS = 1_000
-
 
 class Period(NamedTuple):
     """A range of days with both ends included."""
@@ -49,11 +47,8 @@ def cut_into_periods(span: Period, days: int = PERIOD_DAYS) -> list[Period]:
 
 
 def periods_of(table: DataFrame) -> list[Period]:
-    """The rows of a table of periods, earliest first."""
-    rows = table.select("start_date", "end_date").take(MOST_PERIODS + 1)
-    if len(rows) > MOST_PERIODS:
-        raise ValueError(f"An extract may have at most {MOST_PERIODS} periods")
-    return sorted(Period(*row) for row in rows)
+    """The rows of a table of periods, earliest first. Start dates are unique, so the calendar bounds them."""
+    return sorted(Period(*row) for row in table.select("start_date", "end_date").collect())
 
 
 def period_table(spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
@@ -62,8 +57,9 @@ def period_table(spark: SparkSession, periods: Sequence[Period]) -> DataFrame:
 
 
 def _literal(periods: Sequence[Period]) -> Column:
-    structs = [F.struct(F.lit(start), F.lit(end)) for start, end in periods]
-    return F.array(*structs).cast("array<struct<start_date: date, end_date: date>>")
+    """One constant, however many periods there are."""
+    listed = json.dumps([Period(*period)._asdict() for period in periods], default=date.isoformat)
+    return F.from_json(F.lit(listed), "array<struct<start_date: date, end_date: date>>")
 
 
 def for_each_period(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:

@@ -1,8 +1,9 @@
 """Running a table of requests against the mailing service, or against a recording of it."""
 
+import math
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -15,6 +16,8 @@ from mailtide import schemas
 from mailtide.settings import MEGABYTE
 from mailtide.sources.client import FetchPolicy, Response, Transport, replay_transport, settle
 from mailtide.sources.dataset import Dataset
+from mailtide.sources.responses import good_response
+from mailtide.storage.scratch import LoopState, scratch_folder
 
 _RESPONSE = StructType([schemas.STATS_LOG[name] for name in Response._fields])
 
@@ -54,28 +57,58 @@ def fetch(requests: DataFrame, keep: Sequence[str], transport: Transport, policy
     return requests.repartition(policy.max_in_flight, *keep).mapInArrow(run_lane, schema)
 
 
-class Service(Protocol):
+class Service(ABC):
     """A source of responses."""
 
-    def fetch(self, requests: DataFrame, log_table: str) -> DataFrame:
-        """Settle distinct `requests`, which have an `endpoint` and belong in the log `log_table`."""
+    def fetch(self, requests: DataFrame, log_table: str, *, with_bodies: bool = True) -> DataFrame:
+        """Settle distinct `requests`, which have an `endpoint` and belong in the log `log_table`.
+
+        A caller that only wants to know how each request ended can do without the bodies.
+        """
+        return self._send(self._prepare(requests, log_table, with_bodies), log_table)
+
+    def fetch_in_waves(self, requests: DataFrame, log_table: str, requests_per_wave: int) -> Iterator[DataFrame]:
+        """`fetch` in waves, each to be written before the next is asked for.
+
+        The requests are stored first, a folder per wave, so they may derive from the very log that
+        the waves are appended to, and a wave reads only its own.
+        """
+        pending, folder = LoopState(requests), scratch_folder(requests.sparkSession, "waves")
+        waves = math.ceil(pending.count / requests_per_wave)
+        wave = F.pmod(F.xxhash64(*request_columns(log_table)), F.lit(max(waves, 1)))
+        prepared = self._prepare(pending.rows, log_table, with_bodies=True).withColumn("wave", wave)
+        if waves > 1:
+            prepared.hint("rebalance", "wave").write.partitionBy("wave").parquet(folder.path)
+            prepared = requests.sparkSession.read.schema(prepared.schema).parquet(folder.path)
+        for number in range(waves):
+            yield self._send(prepared.where(F.col("wave") == number), log_table)
+        pending.discard()
+        folder.discard()
+
+    def _prepare(self, requests: DataFrame, log_table: str, with_bodies: bool) -> DataFrame:
+        """Add to the requests whatever `_send` needs besides."""
+        return requests
+
+    @abstractmethod
+    def _send(self, prepared: DataFrame, log_table: str) -> DataFrame:
+        """Settle prepared requests."""
 
 
 @dataclass(frozen=True)
-class LiveService:
+class LiveService(Service):
     """The mailing service itself, reached through `transport`."""
 
     transport: Transport
     policy: FetchPolicy = FetchPolicy()
 
-    def fetch(self, requests: DataFrame, log_table: str) -> DataFrame:
-        if requests.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
+    def _send(self, prepared: DataFrame, log_table: str) -> DataFrame:
+        if prepared.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
             raise RuntimeError("Turn off spark.speculation: copies of tasks would exceed max_in_flight")
-        return fetch(requests, [*request_columns(log_table), "endpoint"], self.transport, self.policy)
+        return fetch(prepared, [*request_columns(log_table), "endpoint"], self.transport, self.policy)
 
 
 @dataclass(frozen=True)
-class RecordedService:
+class RecordedService(Service):
     """Replays the logs in `recording`: a request's nth attempt gets its nth distinct response.
 
     This shows what a retry policy would have achieved, and rehearses an extract without spending
@@ -86,17 +119,21 @@ class RecordedService:
     recording: Dataset
     policy: FetchPolicy = FetchPolicy(first_pause_seconds=0.0)
 
-    def fetch(self, requests: DataFrame, log_table: str) -> DataFrame:
+    def _prepare(self, requests: DataFrame, log_table: str, with_bodies: bool) -> DataFrame:
         request = list(request_columns(log_table))
+        content = F.col("body") if with_bodies else good_response().alias("good")
+        logged = self.recording.read(log_table).select(*request, "response_id", "fetched_at", "http_status", content)
         attempt = F.row_number().over(Window.partitionBy(*request).orderBy("response_id"))
         # Spark applies the limit on attempts before the shuffle too, so no request gathers more.
         recorded = (
-            self.recording.read(log_table)
-            .distinct()
+            logged.dropDuplicates([name for name in logged.columns if name != "body"])
             .withColumn("attempt", attempt)
             .where(F.col("attempt") <= self.policy.max_attempts)
             .groupBy(*request)
-            .agg(F.sort_array(F.collect_list(F.struct(*Response._fields))).alias("recorded"))
+            .agg(F.sort_array(F.collect_list(F.struct(*logged.columns[len(request) :]))).alias("recorded"))
         )
-        prepared = requests.join(recorded, request, "left")
-        return fetch(prepared, [*request, "endpoint"], replay_transport, self.policy)
+        # The recording is already partitioned by request, and its compressed files would tempt Spark to broadcast it.
+        return requests.join(recorded.hint("merge"), request, "left")
+
+    def _send(self, prepared: DataFrame, log_table: str) -> DataFrame:
+        return fetch(prepared, [*request_columns(log_table), "endpoint"], replay_transport, self.policy)

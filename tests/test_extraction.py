@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from datetime import date
 from types import SimpleNamespace
 from urllib.parse import parse_qs, urlsplit
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 
 from mailtide.definitions import definition
 from mailtide.operators.shapes import literal_table
+from mailtide.plans.audits.payloads import payload_field_census
 from mailtide.plans.extraction.archiving import ingest_stats_files, land_as_json_lines
 from mailtide.plans.extraction.fetching import ServiceExtract, run_live_service_extract
 from mailtide.plans.extraction.planning import plan_page_requests
+from mailtide.plans.loading.exports import export_events
 from mailtide.sources.client import FetchPolicy, HttpsTransport, Response, json_object, settle
 from mailtide.sources.dataset import Dataset
 from mailtide.sources.listings import CONTACTS, Listing, scan_campaigns, scan_contacts
@@ -29,6 +32,7 @@ from tests.support import (
     frame,
     listed_campaign,
     page,
+    plan_of,
     query_rows,
     rows_of,
     stats,
@@ -39,6 +43,14 @@ from tests.support import (
 # A key and an address made up for these tests.
 API_KEY, SERVICE_URL = "made-up-key-123", "https://mail-service.example/v3/"
 
+DELIVERY = {"campaignId": 5, "eventTime": "2022-06-01"}
+
+
+def logs_of_one_contact(spark, folder, *responses):
+    listed = {"count": 1, "contacts": [{"id": 7}]}
+    pages = [page(1, 1, 0, 1, listed), page(2, 1, 0, 1000, listed)]
+    return Dataset(spark, write_tables(folder, contact_pages=pages, stats_responses=responses))
+
 
 @pytest.mark.parametrize(
     ("replies", "outcome", "attempts", "pauses"),
@@ -134,6 +146,17 @@ def test_a_rehearsal_replays_the_recording_within_the_limit_on_requests_in_fligh
     )
 
 
+def test_a_replay_moves_no_body_unless_asked_and_a_wave_reads_only_its_own_requests(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    requests = data.stats_responses.select("contact_id", *Period._fields, F.lit("path").alias("endpoint")).distinct()
+    plan = plan_of(RecordedService(data).fetch(requests, "stats_responses", with_bodies=False))
+    moved = re.findall(r"Exchange\nInput.*", plan)
+    assert moved and not any("body" in columns for columns in moved) and "struct(body" not in plan
+
+    wave = plan_of(next(RecordedService(data).fetch_in_waves(requests, "stats_responses", requests_per_wave=3)))
+    assert re.search(r"PartitionFilters: .*wave#\d+L? = 0", wave) and "stats_responses" not in wave
+
+
 def test_the_rehearsed_extract_lands_what_a_plain_loop_would(spark, awkward_dir):
     tables, tally = awkward_data.tables(), {}
 
@@ -195,10 +218,29 @@ def test_a_span_is_cut_into_adjacent_periods():
     ]
 
 
-def test_an_unbounded_table_of_periods_is_refused(spark):
-    day = F.date_from_unix_date(F.col("id").cast("int"))
-    with pytest.raises(ValueError, match="at most"):
-        periods_of(spark.range(5_000).select(day.alias("start_date"), day.alias("end_date")))
+def test_years_of_daily_periods_load(spark, tmp_path):
+    days = cut_into_periods(Period(date(2020, 1, 1), date(2022, 12, 31)), days=1)
+    logs = logs_of_one_contact(spark, tmp_path, stats(1, 7, {"delivered": [DELIVERY]}, period=days[-1]))
+    write_tables(tmp_path, extract_periods=days)
+    assert periods_of(logs.read("extract_periods")) == days
+    done = export_events(logs, days, Dataset.scratch(spark))
+    assert (done.loaded.count, done.unanswered.count) == (1, 1_095)
+
+
+def test_extreme_unknown_fields_cost_no_event_and_are_counted(spark, tmp_path):
+    long_name, depth = "n" * 60_000, 20_000
+    extras = [f'"number": {"7" * 1_200}', f'"{long_name}": null', '"deep": ' + "[" * depth + '{"a": 1}' + "]" * depth]
+    extras.append('"deep": [[[[[[{"a": {"b": null}}], [{"a": {"b": null}}]]]]]]')
+    log = [
+        stats(n, 7, f'{{{extra}, "delivered": [{json.dumps(DELIVERY)}]}}', period=DEFAULT_PERIODS[n])
+        for n, extra in enumerate(extras)
+    ]
+    logs = logs_of_one_contact(spark, tmp_path, *log, *log[1:])
+    exported = export_events(logs, DEFAULT_PERIODS, Dataset.scratch(spark))
+    assert_rows(exported.loaded.rows, [event("delivered", 7, 5)] * 4)
+    known = [(path, 4, 0, 4) for path in ("delivered", "delivered.campaignId", "delivered.eventTime")]
+    unknown = [("number", 1, 0, 1), (long_name, 1, 1, 1), ("deep", 2, 0, 2), ("deep.a", 3, 0, 2), ("deep.a.b", 2, 2, 1)]
+    assert_rows(payload_field_census({"log": logs.stats_responses}).drop("source"), known + unknown)
 
 
 def test_the_archive_and_quarantine_hold_no_addresses_or_bad_bodies(spark, awkward_dir, tmp_path):
