@@ -4,17 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # A second line of defence for keys that are too mildly hot to be salted.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state never expires here, so it is kept on disk rather than on the heap.
+# Streaming state never expires here, so it is kept on disk rather than on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A second line of defence for keys that are too mildly hot to be salted.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **STATE_ON_DISK,
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with `settings`, and with the recommended ones that the cluster leaves unset."""

@@ -36,14 +36,26 @@ def aggregated_by(keys: Sequence[str], **aggregates: Callable[[str], Column]) ->
 
 
 class ChangeLog:
-    """The table under `path` whose rows are the `fold` of all changes appended so far."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, fold: Fold, merge_every: int = 16):
+    """The table under `path` whose rows are the `fold` of all changes appended so far.
+
+    Files are sorted by the columns `cluster_by`, so that a condition on them skips most of each file.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        fold: Fold,
+        merge_every: int = 16,
+        cluster_by: Sequence[str] = (),
+    ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._fold = fold
         self._merge_every = merge_every
+        self._cluster_by = cluster_by
         self._own_folders: list[FreshFolder] = []
 
     def append(self, changes: DataFrame, batch_id: int) -> DataFrame:
@@ -52,10 +64,13 @@ class ChangeLog:
         self._merge_before(batch_id)
         return written
 
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given batch, which must be the newest."""
+    def read(self, before_batch: int | None = None, where: Column | None = None) -> DataFrame:
+        """The table as it is now, or as it was before the given batch, which must be the newest.
+
+        `where`, a condition on the fold's keys, picks rows in the scan, before anything is shuffled.
+        """
         folders = [name for first, name in self._live_folders() if before_batch is None or first < before_batch]
-        return self._folded(folders)
+        return self._folded(folders, where)
 
     def _live_folders(self) -> list[tuple[int, str]]:
         """The widest folders that together cover every batch once, each with its first batch."""
@@ -67,14 +82,16 @@ class ChangeLog:
                 covered = last
         return live
 
-    def _folded(self, folders: Sequence[str]) -> DataFrame:
+    def _folded(self, folders: Sequence[str], where: Column | None = None) -> DataFrame:
         if not folders:
             return empty_table(self._spark, self._schema)
-        return self._fold(self._spark.read.schema(self._schema).parquet(*[f"{self._path}/{name}" for name in folders]))
+        changes = self._spark.read.schema(self._schema).parquet(*[f"{self._path}/{name}" for name in folders])
+        return self._fold(changes if where is None else changes.where(where))
 
     def _publish(self, rows: DataFrame, first: int, last: int) -> DataFrame:
         folder = FreshFolder(self._spark, self._path, f"{first:012d}-{last:012d}")
-        written = write_and_read(rows, folder.path)
+        clustered = rows.sortWithinPartitions(*self._cluster_by) if self._cluster_by else rows
+        written = write_and_read(clustered, folder.path)
         folder.publish()
         self._own_folders.append(folder)
         return written

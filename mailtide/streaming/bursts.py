@@ -13,15 +13,25 @@ from mailtide.functions.values import flag
 from mailtide.operators.joins import skew_join
 from mailtide.operators.sessions import number_sessions
 from mailtide.plans.campaign_facts import of_type
-from mailtide.schemas import CLICKED, LONG, TEXT, UTC_TIME, table
+from mailtide.schemas import CLICKED, DATE, LONG, TEXT, UTC_TIME, table
 from mailtide.sources.dataset import Dataset
 from mailtide.storage.changelog import ChangeLog, aggregated_by
-from mailtide.storage.scratch import scratch_folder, workspace, write_and_read
+from mailtide.storage.scratch import materialize, workspace
+from mailtide.streaming.history import in_cells_of
 from mailtide.streaming.live_table import LiveTable
 
 _BURST = ["contact_id", "burst_start", "burst_end"]
+
+# `day` is the date on which a burst lies, and null for the few that run past midnight.
 _BURST_LINKS = table(
-    contact_id=LONG, burst_start=UTC_TIME, burst_end=UTC_TIME, link=TEXT, click_rows=LONG, links=LONG, optional=["link"]
+    contact_id=LONG,
+    burst_start=UTC_TIME,
+    burst_end=UTC_TIME,
+    day=DATE,
+    link=TEXT,
+    click_rows=LONG,
+    links=LONG,
+    optional=["day", "link"],
 )
 
 
@@ -36,15 +46,20 @@ def _per_link(clicks: DataFrame) -> DataFrame:
     )
 
 
-def _within_reach(stored: DataFrame, clicks: DataFrame, gap_seconds: int) -> DataFrame:
-    """The stored bursts that overlap the stretch of time in which their contact's new clicks lie."""
-    since, until = F.min("burst_start") - seconds(gap_seconds), F.max("burst_end") + seconds(gap_seconds)
-    # A literal bound reaches the Parquet scan, which then skips the files of older bursts.
-    first_day = clicks.agg(since.cast("date")).first()[0]
-    recent = stored.where(F.col("burst_end") >= F.lit(first_day).cast("timestamp_ntz"))
-    stretches = clicks.groupBy("contact_id").agg(since.alias("since"), until.alias("until"))
+def _within_reach(bursts: ChangeLog, batch_id: int, clicks: DataFrame, gap_seconds: int) -> DataFrame:
+    """The stored bursts that lie on a day of their contact's new clicks and overlap the stretch of those clicks."""
+    since, until = F.col("burst_start") - seconds(gap_seconds), F.col("burst_end") + seconds(gap_seconds)
+    days = clicks.withColumn("day", F.explode(F.sequence(since.cast("date"), until.cast("date"))))
+    is_near = in_cells_of(days) if batch_id else None
+    nearby = bursts.read(before_batch=batch_id, where=is_near).drop("day")
+    stretches = clicks.groupBy("contact_id").agg(F.min(since).alias("since"), F.max(until).alias("until"))
     overlaps = (F.col("burst_end") >= F.col("since")) & (F.col("burst_start") <= F.col("until"))
-    return skew_join(recent, stretches, "contact_id").where(overlaps).select(*stored.columns)
+    return skew_join(nearby, stretches, "contact_id").where(overlaps).select(*nearby.columns)
+
+
+def _with_day(bursts: DataFrame) -> DataFrame:
+    first, last = F.col("burst_start").cast("date"), F.col("burst_end").cast("date")
+    return bursts.withColumn("day", F.when(first == last, last))
 
 
 def _merged(pieces: DataFrame) -> DataFrame:
@@ -57,18 +72,17 @@ def _merged(pieces: DataFrame) -> DataFrame:
 def stream_click_bursts(events: DataFrame, folder: str, gap_seconds: int = 2, min_links: int = 3) -> LiveTable:
     """Each contact's runs of clicks at most `gap_seconds` apart that cover `min_links` distinct links."""
     spark = events.sparkSession
-    bursts = ChangeLog(spark, f"{folder}/bursts", _BURST_LINKS, lambda changes: _net(changes, "link"))
+    bursts = ChangeLog(
+        spark, f"{folder}/bursts", _BURST_LINKS, lambda changes: _net(changes, "day", "link"), cluster_by=["day"]
+    )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        scratch = scratch_folder(spark, "clicks")
-        clicks = write_and_read(_per_link(batch), f"{scratch.path}/new")
-        stored = _within_reach(bursts.read(before_batch=batch_id), clicks, gap_seconds)
-        touched = write_and_read(stored, f"{scratch.path}/touched")
+        clicks = materialize(_per_link(batch))
+        touched = materialize(_within_reach(bursts, batch_id, clicks, gap_seconds))
         pieces = number_sessions(clicks.unionByName(touched), ["contact_id"], "burst_start", "burst_end", gap_seconds)
-        put_in = _merged(write_and_read(pieces, f"{scratch.path}/pieces"))
+        put_in = _merged(materialize(pieces))
         taken_out = touched.withColumns({"click_rows": -F.col("click_rows"), "links": -F.col("links")})
-        bursts.append(put_in.unionByName(taken_out), batch_id)
-        scratch.discard()
+        bursts.append(_with_day(put_in.unionByName(taken_out)), batch_id)
 
     as_burst = {"burst_start": F.col("event_time"), "burst_end": F.col("event_time"), "click_rows": F.lit(1)}
     clicked = of_type(events, CLICKED).withColumns(as_burst).select(*_BURST, "link", "click_rows")

@@ -1,5 +1,6 @@
 """Running a stream into stored tables."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,7 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailtide.operators.shapes import empty_table
+from mailtide.session import STATE_ON_DISK
+from mailtide.settings import configured
+from mailtide.storage import files
 from mailtide.storage.changelog import ChangeLog, Fold
+from mailtide.storage.scratch import passing_steps
+
+
+class ReplacedSourceError(RuntimeError):
+    """A live table was built from a table that a load has since replaced."""
 
 
 @dataclass(frozen=True)
@@ -16,7 +25,8 @@ class LiveTable:
     """A result in `folder` that `apply_batch` keeps current from the rows of `stream`.
 
     The stream's checkpoint lies in the same folder, so a job that is set up again on that folder
-    goes on where the last one stopped. `read` gives the result as it stands.
+    goes on where the last one stopped. `read` gives the result as it stands. Once a load has
+    replaced the streamed table, the result cannot be carried on and needs a new folder.
     """
 
     stream: DataFrame
@@ -26,16 +36,35 @@ class LiveTable:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start updating, as fast as rows arrive or by a trigger such as `processingTime="1 minute"`."""
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.apply_batch)
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._apply_and_tidy)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        spark = self.stream.sparkSession
+        unset = {key: value for key, value in STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+        self._check_sources()
+        with configured(spark, unset):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
         return self.read()
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with passing_steps(self.stream.sparkSession):
+            self.apply_batch(batch, batch_id)
+
+    def _check_sources(self) -> None:
+        """Spark would take the files of a new snapshot for further rows, and count everything twice."""
+        spark, marker = self.stream.sparkSession, f"{self.folder}/_SOURCES"
+        plan = self.stream._jdf.queryExecution().analyzed().toString()
+        snapshots = "\n".join(re.findall(r"/(\d{8}-[0-9a-f]{32})\b", plan))
+        recorded = files.read_text(spark, marker)
+        if recorded is None:
+            files.write_text(spark, marker, snapshots)
+        elif recorded != snapshots:
+            raise ReplacedSourceError(f"The table behind {self.folder} was replaced: stream it into a new folder")
+
 
 def folded_table(
     stream: DataFrame,

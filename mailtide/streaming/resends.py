@@ -10,7 +10,6 @@ and among those "read" beats "unread", which is how a late reaction withdraws a
 """
 
 import math
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from mailtide.schemas import CLICKED, DELIVERED, OPENED
 from mailtide.sources.dataset import Dataset
 from mailtide.storage.changelog import ChangeLog, aggregated_by
 from mailtide.storage.scratch import workspace
+from mailtide.streaming.history import in_cells_of
 from mailtide.streaming.live_table import LiveTable
 
 _merge_cells = aggregated_by(
@@ -60,9 +60,9 @@ def stream_resend_candidates(events: DataFrame, folder: str, wait_hours: int = 7
     """The mails with no open or click within `wait_hours` of delivery, once the stream is past that time."""
     if wait_hours < 24:
         raise ValueError("wait_hours must be at least 24, the span of a stored cell")
-    spark, reach = events.sparkSession, timedelta(days=math.ceil(wait_hours / 24))
+    spark, reach = events.sparkSession, math.ceil(wait_hours / 24)
     shape = _cells(empty_table(spark, events.schema))
-    cells = ChangeLog(spark, f"{folder}/cells", shape.schema, _merge_cells)
+    cells = ChangeLog(spark, f"{folder}/cells", shape.schema, _merge_cells, cluster_by=["day"])
     clock = ChangeLog(spark, f"{folder}/clock", _latest_time(shape).schema, _latest_time)
     verdicts = ChangeLog(
         spark, f"{folder}/verdicts", _verdicts(shape, wait_hours).schema, aggregated_by(SEND, verdict=F.min)
@@ -70,9 +70,9 @@ def stream_resend_candidates(events: DataFrame, folder: str, wait_hours: int = 7
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = cells.append(_cells(batch), batch_id)
-        first_day, last_day = arrived.agg(F.min("day"), F.max("day")).first()
-        is_near = F.col("day").between(first_day - reach, last_day + reach) if first_day else F.lit(False)
-        nearby = cells.read(before_batch=batch_id).where(is_near).join(arrived, SEND, "left_semi")
+        offsets = arrived.withColumn("offset", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        is_near = in_cells_of(offsets.withColumn("day", F.date_add("day", "offset"))) if batch_id else None
+        nearby = cells.read(before_batch=batch_id, where=is_near).join(arrived, SEND, "left_semi")
         verdicts.append(_verdicts(arrived.unionByName(nearby), wait_hours), batch_id)
         clock.append(_latest_time(arrived), batch_id)
 

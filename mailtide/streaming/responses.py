@@ -10,15 +10,17 @@ from mailtide.operators.shapes import empty_table
 from mailtide.sources import statistics
 from mailtide.sources.dataset import Dataset
 from mailtide.sources.listings import campaign_sightings
-from mailtide.sources.responses import good_response
+from mailtide.sources.responses import answers, good_response
 from mailtide.storage.changelog import ChangeLog, aggregated_by, latest_by
 from mailtide.storage.scratch import workspace
 from mailtide.streaming.live_table import LiveTable, first_arrivals, folded_table
 
 
 def _answer_rows(responses: DataFrame, batch_id: int) -> DataFrame:
-    """The events of each answer in a batch. An answer without any gives one blank row, so it still counts."""
-    flattened = statistics.flatten_events(statistics.stats_answers(responses), keep_empty=True)
+    """The events of each good response in a batch. One without any gives a blank row, so it still counts."""
+    each = responses.withColumn("attempt", F.col("response_id"))
+    good = answers(each, [*schemas.STATS_REQUEST, "attempt"], schemas.STATS_BODY)
+    flattened = statistics.flatten_events(good, keep_empty=True)
     return statistics.staged_events(flattened).withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
@@ -33,7 +35,11 @@ def _of_newest_answers(rows: DataFrame) -> DataFrame:
 
 
 def stream_load_events(responses: DataFrame, folder: str) -> LiveTable:
-    """The events of every request's newest good response. Invalid events go to `folder/rejected`."""
+    """The events of every request's newest good response.
+
+    The invalid events of every good response go to `folder/rejected`, whether or not a newer one
+    supersedes it, so the quarantine does not depend on arrival order or batch cuts.
+    """
     spark = responses.sparkSession
     shape = _answer_rows(empty_table(spark, responses.schema), 0)
     events = ChangeLog(spark, f"{folder}/events", shape.schema, _of_newest_answers)

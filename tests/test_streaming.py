@@ -9,13 +9,21 @@ from pyspark.errors import StreamingQueryException
 
 from mailtide import settings
 from mailtide.cli import LIVE_TABLES
+from mailtide.plans.loading.exports import export_events
+from mailtide.plans.loading.merges import purge_contacts, reload_period
+from mailtide.plans.reports.loyalty import monthly_opens
+from mailtide.session import STATE_ON_DISK
 from mailtide.settings import configured
 from mailtide.sources.dataset import Dataset
+from mailtide.storage.changelog import ChangeLog
+from mailtide.streaming.live_table import ReplacedSourceError
 from tests import awkward_data
 from tests.support import (
     assert_matches_definition,
     assert_rows,
     event,
+    plan_of,
+    rows_of,
     stats,
     text_written_below,
     write_tables,
@@ -118,3 +126,55 @@ def test_a_late_click_merges_two_bursts_across_midnight(spark, tmp_path):
     assert_rows(feed.after(*clicks(-1, "abc"), *clicks(3, "ad")), [(1, at(-1), at(-1), 3, 3)])
     assert_rows(feed.after(event("opened", 1, 5)), [(1, at(-1), at(-1), 3, 3)])
     assert_rows(feed.after(*clicks(1, [None])), [(1, at(-1), at(3), 6, 4)])
+
+
+def test_a_new_stream_reads_the_table_as_each_load_leaves_it(spark, tmp_path):
+    data = Dataset(spark, write_tables(tmp_path / "data", **awkward_data.tables()))
+    table, seen = data.stored("mail_events"), []
+    changes = [
+        lambda: purge_contacts(table, spark.range(1, 3).toDF("contact_id"), str(tmp_path / "erased")),
+        lambda: reload_period(table, data.periods()[0], data.stats_responses),
+        lambda: export_events(data, data.periods(), data),
+    ]
+    for number, change in enumerate(changes):
+        change()
+        seen.append(rows_of(monthly_opens(data.events, data.campaigns)))
+        assert_rows(LIVE_TABLES["monthly_opens"](data, str(tmp_path / str(number))).catch_up(), seen[-1])
+    assert seen[0] and not any(contact in (1, 2) for contact, *_ in seen[0])
+    with pytest.raises(ReplacedSourceError):
+        LIVE_TABLES["monthly_opens"](data, str(tmp_path / "0")).catch_up()
+
+
+def test_the_quarantine_does_not_depend_on_batch_cuts(spark, tmp_path):
+    superseded, newer = stats(1, 1, {"opened": [{"campaignId": 5}]}), stats(2, 1, {})
+    feed = Feed(spark, tmp_path, "load_events")
+    assert_rows(feed.after(superseded, newer), [])
+    assert text_written_below(f"{feed.out}/rejected").count("missing_time") == 1
+
+
+def test_state_is_kept_on_disk_in_a_plain_session(spark, tmp_path):
+    plain = spark.newSession()
+    assert not any(plain.conf.get(key, None) for key in STATE_ON_DISK)
+    Feed(plain, tmp_path, "daily_activity").after(event("opened", 1, 5))
+    assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/0").read_text()
+
+
+@pytest.mark.parametrize("batches", [4, pytest.param(20, marks=pytest.mark.sweep)])
+@pytest.mark.parametrize("job", ["click_bursts", "resend_candidates"])
+def test_a_very_late_row_does_not_bring_in_all_history(spark, tmp_path, monkeypatch, job, batches):
+    feed, folded_rows, read = Feed(spark, tmp_path, job), [], ChangeLog.read
+
+    def counting_read(log, before_batch=None, where=None):
+        rows = read(log, before_batch, where)
+        if before_batch:
+            assert "(day," in plan_of(rows).partition("PushedFilters")[2]
+            folded_rows.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(ChangeLog, "read", counting_read)
+    for batch in range(batches):
+        current = [event("clicked", n, 5, datetime(2022, 2, 1) + timedelta(10 * batch), "a") for n in range(200)]
+        feed.deliver([*current, event("clicked", 1_000 + batch, 5, datetime(2022, 2, 1), "a")])
+    with configured(spark, {settings.BATCH_BYTES.key: "1"}):
+        feed.live_table().catch_up()
+    assert len(folded_rows) == batches - 1 and max(folded_rows) < 20
