@@ -49,13 +49,29 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 def bipartite_core(edges: DataFrame, min_degree: int) -> DataFrame:
     """The largest part of distinct two-column `edges` in which every node has `min_degree` edges.
 
-    Nodes with fewer are peeled off one side after the other until a pass removes nothing.
+    Each pass removes the nodes with fewer and takes their edges off their neighbours' degrees, until
+    none is left to remove. A pass rewrites only the degrees; the edges are rewritten when half are gone.
     """
-    core, size_before = LoopState(edges), None
-    while core.count not in (0, size_before):
-        size_before, kept = core.count, core.rows
-        for side in edges.columns:
-            weak = kept.groupBy(side).count().where(F.col("count") < min_degree).select(side)
-            kept = skew_join(kept, weak, side, "left_anti", keys_like=core.rows)
-        core.advance(kept.select(*edges.columns))
-    return core.rows
+    is_weak, stored = F.col("degree") < min_degree, LoopState(edges)
+    ends = stored.rows.select(F.posexplode(F.array(*edges.columns)).alias("side", "node"))
+    degrees = LoopState(
+        ends.groupBy("side", "node").agg(F.count("*").alias("degree")), weak=F.count_if(is_weak), ends=F.sum("degree")
+    )
+
+    def touching(rows: DataFrame, nodes: DataFrame, side: int) -> DataFrame:
+        named = nodes.where(F.col("side") == side).select(F.col("node").alias(edges.columns[side]))
+        return skew_join(rows, named, edges.columns[side], "left_semi", keys_like=stored.rows)
+
+    def remaining_edges() -> DataFrame:
+        return touching(touching(stored.rows, degrees.rows, 0), degrees.rows, 1).select(*edges.columns)
+
+    while degrees.figures["weak"]:
+        changes = degrees.rows.where(~is_weak)
+        for side, other in ((0, 1), (1, 0)):
+            cut = touching(stored.rows, degrees.rows.where(is_weak), side)
+            changes = changes.union(cut.select(F.lit(other), edges.columns[other], F.lit(-1)))
+        summed = changes.groupBy("side", "node").agg(F.sum("degree").alias("degree"), F.max("degree").alias("before"))
+        degrees.advance(summed.where(F.col("before") > 0).drop("before"))
+        if (degrees.figures["ends"] or 0) <= stored.count:
+            stored.advance(remaining_edges())
+    return remaining_edges()

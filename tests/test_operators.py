@@ -18,7 +18,7 @@ from mailtide.operators.sessions import number_sessions
 from mailtide.operators.shapes import explode_range, fill_grid, literal_table
 from mailtide.operators.similarity import Likeness, SimilarSets
 from mailtide.settings import configured
-from mailtide.storage.scratch import materialize
+from mailtide.storage.scratch import LoopState, materialize
 from tests.support import assert_rows, plan_of, rows_of
 
 
@@ -175,6 +175,19 @@ def test_peeling_follows_a_cascade_to_the_core(spark):
     assert_rows(bipartite_core(literal_table(spark, square + tail, "a long, b long"), 3), [])
 
 
+def test_peeling_a_few_nodes_does_not_rewrite_the_edges(spark, monkeypatch):
+    dense, rewritten, advance = list(itertools.product(range(-9, 1), repeat=2)), [], LoopState.advance
+    tail = [(0, 1), (1, 1), (1, 2), (2, 2)]
+
+    def recording_advance(state, rows):
+        rewritten.append(rows.columns)
+        advance(state, rows)
+
+    monkeypatch.setattr(LoopState, "advance", recording_advance)
+    assert_rows(bipartite_core(literal_table(spark, dense + tail, "a long, b long"), 2), dense)
+    assert len(rewritten) == len(tail) and ["a", "b"] not in rewritten
+
+
 LIKENESS = Likeness(Fraction(3, 4), min_shared=5)
 
 
