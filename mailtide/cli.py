@@ -9,7 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtide.catalog import jobs
+from mailtide.functions.text import CITY_TAG
 from mailtide.operators.shapes import literal_table, union_all
+from mailtide.plans.campaign_facts import REPORT_YEAR, WHOLE_EXTRACT, SendRange
 from mailtide.plans.extraction.fetching import ServiceExtract
 from mailtide.plans.loading import merges
 from mailtide.plans.loading.exports import extract_campaigns, extract_events
@@ -82,7 +84,9 @@ def _purge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return write_reports(Dataset(spark, options.tables), options.out)["loyalty_by_segment"]
+    spans = [options.span or (usual.first, usual.last) for usual in (REPORT_YEAR, WHOLE_EXTRACT)]
+    ranges = [SendRange(*span, options.bounds) for span in spans]
+    return write_reports(Dataset(spark, options.tables), options.out, *ranges, options.tag)["loyalty_by_segment"]
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -93,7 +97,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    result = jobs()[options.job](spark, options.data)
+    job = jobs()[options.job]
+    if "csv_dir" in inspect.signature(job).parameters:
+        return job(spark, options.data, csv_dir=options.out)
+    result = job(spark, options.data)
     if not options.out:
         return result
     result.write.parquet(options.out)
@@ -135,8 +142,13 @@ def _parser() -> argparse.ArgumentParser:
     command("merge", _merge, "merge the logs into both tables, keeping history", "logs", "tables")
     command("reload", _reload, "reload only the newest period of the events", "logs", "tables")
     command("superseded", _superseded, "list the old snapshots that are safe to delete", "tables")
-    command("purge", _purge, "erase the events of contacts the service no longer knows", "logs", "tables")
-    command("report", _report, "write the four standard reports", "tables", "out")
+    purge = command("purge", _purge, "erase the events of contacts the service no longer knows", "logs", "tables")
+    purge.set_defaults(failed_if="snapshot_to_delete IS NOT NULL")
+
+    report = command("report", _report, "write the four standard reports", "tables", "out")
+    report.add_argument("--span", type=date.fromisoformat, nargs=2, metavar=("FIRST_DAY", "LAST_DAY"))
+    report.add_argument("--bounds", choices=["text", "calendar"], default="text", help="how send times meet the span")
+    report.add_argument("--tag", default=CITY_TAG, help="marks the subjects of the city segment")
 
     stream = command("stream", _stream, "keep a table current from arriving files", "data", "out")
     stream.add_argument("table", choices=sorted(LIVE_TABLES))
@@ -144,16 +156,20 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "run one job with its defaults", "data")
     run.add_argument("job", choices=sorted(jobs()), metavar="job")
-    run.add_argument("--out", help="new folder for the whole result as Parquet")
+    run.add_argument("--out", help="new folder for the whole result: Parquet, or CSV for a job that exports CSV")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and print the first rows of its result.
 
-    The exit status is 1 if an extract got no answers for one of its logs or a refresh left a table as it was.
+    The exit status is 1 if an extract got no answers for one of its logs, a refresh left a table as
+    it was, or a purge left older snapshots that may hold erased rows.
     """
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "extract" and len(set(options.accounts)) > 1 and "{account_id}" not in options.key_variable:
+        parser.error("one key lists one account: for several, put {account_id} in --key-variable")
     if options.command == "jobs":
         for name, job in sorted(jobs().items()):
             print(f"{name:28} {inspect.getdoc(job)}")

@@ -26,6 +26,11 @@ class SendRange:
     last: date
     bounds: Literal["text", "calendar"] = "text"
 
+    @property
+    def months(self) -> int:
+        """The number of calendar months that the range touches."""
+        return 12 * (self.last.year - self.first.year) + self.last.month - self.first.month + 1
+
     def holds(self, sent_raw: Column) -> Column:
         """Whether a campaign sent at `sent_raw` is in the range."""
         if self.bounds == "text":

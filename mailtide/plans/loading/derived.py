@@ -83,8 +83,8 @@ def run_enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(enrich_events(data.events, data.campaigns), workspace(spark, "enriched-events"))
 
 
-def run_export_legacy_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_export_legacy_events(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Hand the event table to users of the old single-file database as CSV."""
-    path = workspace(spark, "legacy-events")
+    path = csv_dir or workspace(spark, "legacy-events")
     write_legacy_events(Dataset(spark, data_dir).events, path)
     return read_legacy_events(spark, path)

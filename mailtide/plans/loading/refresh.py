@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailtide.functions.text import CITY_TAG
 from mailtide.operators.shapes import union_all
+from mailtide.plans.campaign_facts import REPORT_YEAR, WHOLE_EXTRACT, SendRange
 from mailtide.plans.loading.exports import Extract, extract_campaigns, extract_events, load
 from mailtide.plans.reports.loyalty import active_months, loyalty_by_segment, monthly_opens
 from mailtide.plans.reports.segments import reach_by_segment
@@ -13,8 +15,6 @@ from mailtide.sources.dataset import Dataset
 from mailtide.sources.periods import Period
 from mailtide.storage.tables import publish
 
-STANDARD_REPORTS = (monthly_opens, active_months, loyalty_by_segment, reach_by_segment)
-
 
 def _refresh_table(extract: Extract, target: Dataset) -> DataFrame:
     rows_before = target.read_or_empty(extract.table_name).count()
@@ -54,13 +54,26 @@ def guarded_load(load_name: str, extract: Extract, target: Dataset) -> DataFrame
     )
 
 
-def write_reports(tables: Dataset, folder: str) -> dict[str, DataFrame]:
-    """Publish the four standard reports below `folder` and return them read back, by name."""
+def write_reports(
+    tables: Dataset,
+    folder: str,
+    sent: SendRange = REPORT_YEAR,
+    sent_monthly: SendRange = WHOLE_EXTRACT,
+    tag: str = CITY_TAG,
+) -> dict[str, DataFrame]:
+    """Publish the four standard reports below `folder` and return them read back, by name.
+
+    The monthly opens cover `sent_monthly` and the others `sent`, in every month of which a loyal
+    reader must open. Subjects that hold `tag` make the city segment.
+    """
     events, campaigns = tables.read_or_empty("mail_events"), tables.read_or_empty("campaigns")
-    return {
-        report.__name__: publish(report(events, campaigns), f"{folder}/{report.__name__}")
-        for report in STANDARD_REPORTS
+    reports = {
+        "monthly_opens": monthly_opens(events, campaigns, sent_monthly),
+        "active_months": active_months(events, campaigns, sent),
+        "loyalty_by_segment": loyalty_by_segment(events, campaigns, sent, required_months=sent.months, tag=tag),
+        "reach_by_segment": reach_by_segment(events, campaigns, sent, tag),
     }
+    return {name: publish(report, f"{folder}/{name}") for name, report in reports.items()}
 
 
 def refresh_and_report(source: Dataset, periods: Sequence[Period], target: Dataset) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtide.functions.text import SEGMENTS
+from mailtide.functions.text import CITY_TAG, SEGMENTS
 from mailtide.functions.values import flag
 from mailtide.operators.shapes import fill_grid
 from mailtide.plans.campaign_facts import (
@@ -30,10 +30,12 @@ THRESHOLDS = (1, 5)
 MONTHS_IN_YEAR = 12
 
 
-def monthly_counts(events: DataFrame, campaigns: DataFrame, sent: SendRange, *by: str) -> DataFrame:
+def monthly_counts(
+    events: DataFrame, campaigns: DataFrame, sent: SendRange, *by: str, tag: str = CITY_TAG
+) -> DataFrame:
     """The `total` of opens per contact, send `month` and the campaign attributes `by`."""
     opens = of_type(events, OPENED).select(*SEND)
-    paired = with_campaign(opens, describe_campaigns(campaigns, sent), "month", *by)
+    paired = with_campaign(opens, describe_campaigns(campaigns, sent, tag), "month", *by)
     return paired.groupBy("contact_id", "month", *by).agg(F.sum("pairs").alias("total"))
 
 
@@ -84,9 +86,9 @@ def active_months(
 
 
 def _months_by_segment(
-    events: DataFrame, campaigns: DataFrame, sent: SendRange, thresholds: Sequence[int]
+    events: DataFrame, campaigns: DataFrame, sent: SendRange, thresholds: Sequence[int], tag: str = CITY_TAG
 ) -> DataFrame:
-    monthly = monthly_counts(events, campaigns, sent, "segment")
+    monthly = monthly_counts(events, campaigns, sent, "segment", tag=tag)
     return qualifying_months(monthly, ["segment", "contact_id"], thresholds)
 
 
@@ -96,6 +98,7 @@ def loyalty_by_segment(
     sent: SendRange = REPORT_YEAR,
     thresholds: Sequence[int] = THRESHOLDS,
     required_months: int = MONTHS_IN_YEAR,
+    tag: str = CITY_TAG,
 ) -> DataFrame:
     """Per segment, the contacts who opened at all and those who reached each threshold every month.
 
@@ -103,7 +106,7 @@ def loyalty_by_segment(
     `required_months`: a send just after midnight on 1 January in Paris belongs to December in UTC,
     and a reader who thereby reaches thirteen months is not counted.
     """
-    per_contact = _months_by_segment(events, campaigns, sent, thresholds)
+    per_contact = _months_by_segment(events, campaigns, sent, thresholds, tag)
     return loyal_totals(per_contact, ["segment"], thresholds, required_months)
 
 
@@ -189,7 +192,7 @@ def run_loyalty_threshold_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty_threshold_grid(data.events, data.campaigns)
 
 
-def run_loyal_audience_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_loyal_audience_export(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Export each segment's every-month readers as a mailing list."""
     data = Dataset(spark, data_dir)
-    return loyal_audience_export(data.events, data.campaigns, workspace(spark, "loyal-audience"))
+    return loyal_audience_export(data.events, data.campaigns, csv_dir or workspace(spark, "loyal-audience"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailtide.functions.text import CITY, NEWS, SEGMENTS
+from mailtide.functions.text import CITY, CITY_TAG, NEWS, SEGMENTS
 from mailtide.functions.values import ratio
 from mailtide.operators.shapes import fill_grid
 from mailtide.plans.campaign_facts import (
@@ -23,11 +23,13 @@ ALL = "ALL"
 _CONTACTS_WITH = {DELIVERED: "contacts_reached", OPENED: "contacts_opened", CLICKED: "contacts_clicked"}
 
 
-def reach_by_segment(events: DataFrame, campaigns: DataFrame, sent: SendRange = REPORT_YEAR) -> DataFrame:
+def reach_by_segment(
+    events: DataFrame, campaigns: DataFrame, sent: SendRange = REPORT_YEAR, tag: str = CITY_TAG
+) -> DataFrame:
     """Per segment, the exact number of contacts with a delivery. A contact may count in both."""
     deliveries = of_type(events, DELIVERED).select(*SEND)
     return (
-        with_campaign(deliveries, describe_campaigns(campaigns, sent), "segment")
+        with_campaign(deliveries, describe_campaigns(campaigns, sent, tag), "segment")
         .groupBy("segment")
         .agg(F.count_distinct("contact_id").alias("contacts_reached"))
         .select("contacts_reached", "segment")

@@ -1,8 +1,10 @@
+import pytest
+
 from mailtide.catalog import jobs
 from mailtide.cli import main
 from mailtide.sources.dataset import Dataset
 from tests import awkward_data
-from tests.support import assert_matches_definition, write_tables
+from tests.support import assert_matches_definition, assert_rows, campaign, event, write_tables
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -34,6 +36,29 @@ def test_a_strict_refresh_of_an_incomplete_extract_fails_and_publishes_nothing(s
 
 def test_purging_plain_parquet_names_it_for_deletion(spark, awkward_dir, tmp_path, capsys):
     tables = write_tables(tmp_path, mail_events=awkward_data.tables()["mail_events"])
-    main(["purge", "--logs", awkward_dir, "--tables", tables])
+    assert main(["purge", "--logs", awkward_dir, "--tables", tables]) == 1
     assert_matches_definition(Dataset(spark, tables).events, "purge_deleted_contacts", awkward_dir)
     assert f"{tables}/mail_events.parquet" in capsys.readouterr().out
+
+
+def test_reports_take_their_span_bounds_and_tag(spark, tmp_path):
+    listed = [campaign(1, "2024-01-10", "{{ town }}"), campaign(2, "2024-02-29T09:00Z", "{{ TOWN }}")]
+    events = [event(kind, 7, n) for kind in ("delivered", "opened") for n in (1, 2)] + [event("opened", 8, 1)]
+    tables, out = write_tables(tmp_path, mail_events=events, campaigns=listed), str(tmp_path / "out")
+    span = ["--span", "2024-01-01", "2024-02-29", "--bounds", "calendar"]
+    main(["report", "--tables", tables, "--out", out, *span, "--tag", "town"])
+    assert_rows(spark.read.parquet(f"{out}/loyalty_by_segment/*"), [("VILLE", 2, 1, 0)])
+    assert_rows(spark.read.parquet(f"{out}/reach_by_segment/*"), [(1, "VILLE")])
+    assert spark.read.parquet(f"{out}/monthly_opens/*").count() == 3
+
+
+@pytest.mark.parametrize(("job", "column"), [("loyal_audience_export", "opens"), ("export_legacy_events", "contactId")])
+def test_csv_exports_land_in_the_target_folder(spark, awkward_dir, tmp_path, job, column):
+    main(["run", job, "--data", awkward_dir, "--out", str(tmp_path / "out")])
+    assert spark.read.csv(str(tmp_path / "out"), header=True).select(column).count() > 0
+
+
+def test_several_accounts_with_one_key_are_refused(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["extract", "--url", "https://mail-service.example", "--logs", str(tmp_path), "--accounts", "1", "2"])
+    assert "{account_id}" in capsys.readouterr().err
