@@ -11,6 +11,12 @@ from mailtide.sources.periods import DEFAULT_PERIODS
 from tests.support import assert_matches_definition, plan_of, rows_of, write_tables
 
 DEFINED = sorted(name for name in jobs() if has_definition(name))
+CORE = ["export_events", "export_campaigns", "monthly_opens", "active_months", "loyalty_by_segment", "reach_by_segment"]
+
+
+def core_always(names):
+    """The core jobs are tested in every run, the others in a sweep."""
+    return [name if name in CORE else pytest.param(name, marks=pytest.mark.sweep) for name in names]
 
 
 def check(spark, name, data_dir):
@@ -24,29 +30,18 @@ def test_awkward_rows(spark, awkward_dir, name):
     assert check(spark, name, awkward_dir) > 0
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["export_events", "export_campaigns", "monthly_opens", "active_months", "loyalty_by_segment", "reach_by_segment"],
-)
-def test_core_jobs_on_sample_data(spark, data_root, name):
+@pytest.mark.parametrize("name", core_always(DEFINED))
+def test_sample_data(spark, data_root, name):
     check(spark, name, data_root / "sf0.01")
 
 
-@pytest.mark.sweep
-@pytest.mark.parametrize("name", DEFINED)
-def test_all_jobs_on_sample_data(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
-
-
-@pytest.mark.sweep
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("name", core_always(DEFINED))
 def test_awkward_rows_on_the_paths_of_large_input(spark, awkward_dir, name):
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.sweep
-@pytest.mark.parametrize("name", sorted(jobs()))
+@pytest.mark.parametrize("name", core_always(sorted(jobs())))
 def test_empty_tables(spark, tmp_path, name):
     data_dir = write_tables(tmp_path, **dict.fromkeys(TABLES, ()) | {"extract_periods": DEFAULT_PERIODS})
     if has_definition(name):
