@@ -130,12 +130,13 @@ class _Stock:
         return runs
 
     def _choose(self, slots: Sequence[range]) -> Counter:
-        """Each slot leaves room for the shortest pieces of the later ones; the last takes whatever fits best."""
+        """Each slot leaves room, if it can, for the later ones' shortest pieces; the last takes what fits best."""
         chosen, room = Counter(), self._capacity
         reserved = sum(map(self._shortest, slots))
         for slot in slots[:-1]:
-            reserved -= self._shortest(slot)
-            if length := self._longest(min(slot[-1], room - reserved), chosen):
+            shortest = self._shortest(slot)
+            reserved -= shortest
+            if length := self._longest(min(slot[-1], room, max(room - reserved, shortest)), chosen):
                 chosen[length] += 1
                 room -= length
         while length := self._longest(room, chosen):
