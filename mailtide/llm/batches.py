@@ -14,26 +14,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# How many rows at a time are turned into Python objects.
-_ROWS_IN_HAND = 256
+from mailtide.settings import MEGABYTE
+
+# About how much of a batch is worked on at a time.
+_BYTES_IN_HAND = 4 * MEGABYTE
 
 # How many distinct words or pieces a Python worker remembers the token ids of: about 100 MB.
 _REMEMBERED_KEYS = 600_000
 
 
+def per_slice(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """`function` of Arrow arrays as a column function. It gets a few megabytes at a time, and results leave at once."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            rows, size = len(columns[0]), sum(column.nbytes for column in columns)
+            step = 1 + rows * _BYTES_IN_HAND // (size + 1)
+            for start in range(0, rows, step):
+                yield function(*[column.slice(start, step) for column in columns])
+
+    # The optimizer would otherwise repeat the call for each filter or further function that uses its result.
+    return F.arrow_udf(apply, result_type).asNondeterministic()
+
+
 def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
     """`function` of one row's values as a column function that exchanges Arrow batches."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        results = [pa.array([], arrow_type)]
-        for start in range(0, len(columns[0]), _ROWS_IN_HAND):
-            values = [column.slice(start, _ROWS_IN_HAND).to_pylist() for column in columns]
-            results.append(pa.array(list(map(function, *values)), arrow_type))
-        return pa.concat_arrays(results)
+    def of_rows(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, *[column.to_pylist() for column in columns])), arrow_type)
 
-    # The optimizer would otherwise repeat the call for each filter or further function that uses its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()
+    return per_slice(of_rows, result_type)
 
 
 def slabs(sizes: np.ndarray, budget: int) -> Iterator[slice]:
@@ -115,10 +127,10 @@ class Words:
         return starts, names[starts]
 
 
-def remembered(keys: Sequence[Hashable], memory: dict, compute: Callable[[list], Iterable[bytes]]) -> bytes:
-    """The joined results for `keys`. `compute` gets only those not in `memory`, which is emptied when full."""
+def remembered(keys: Sequence[Hashable], memory: dict, compute: Callable[[list], Iterable[bytes]]) -> list[bytes]:
+    """The result for each of the `keys`. `compute` gets only those not in `memory`, which is emptied when full."""
     if len(memory) > _REMEMBERED_KEYS:
         memory.clear()
     unknown = list(set(keys).difference(memory))
     memory.update(zip(unknown, compute(unknown), strict=True))
-    return b"".join(map(memory.__getitem__, keys))
+    return list(map(memory.__getitem__, keys))

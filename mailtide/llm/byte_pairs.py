@@ -99,7 +99,7 @@ class BytePairCodec:
             return [array("i", merge_pairs(piece.encode(), vocabulary)).tobytes() for piece in pieces]
 
         def token_ids(whole: str | None) -> np.ndarray:
-            return np.frombuffer(remembered(pattern.findall(whole or ""), memory.value, merge_all), np.int32)
+            return np.frombuffer(b"".join(remembered(pattern.findall(whole or ""), memory.value, merge_all)), np.int32)
 
         return per_row(token_ids, "array<int>")(text)
 

@@ -3,20 +3,19 @@
 import os
 import re
 import struct
-from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mailtide.llm.batches import per_row, remembered
+from mailtide.llm.batches import Words, per_slice, remembered
 from mailtide.llm.corpus import Carrier, read_table, whole_text
 from mailtide.llm.numbering import with_row_numbers
 from mailtide.llm.packing_plan import Run, plan_sequences
@@ -24,13 +23,14 @@ from mailtide.storage.scratch import LoopState
 
 SEQUENCE_TOKENS = 4096
 
-_ID = np.dtype("<u4")
+_ID_BYTES = 4
+_WORDS_PER_CALL = 128
 
 # ASCII letters and then any ASCII punctuation.
-_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([!-/:-@\[-`{-~]+)?")
+_PLAIN_WORD = re.compile(r"([A-Za-z]+)([!-/:-@\[-`{-~]+)?")
 
 # A text on which a tokenizer that `by_word` does not suit gives itself away.
-_PROBE = "Two Words,  it's\n1st... Déjà (vu)!".encode()
+_PROBE = "Two Words,  it's\n1st... Déjà (vu)!"
 
 
 def word_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
@@ -51,38 +51,50 @@ def cut_pieces(
     if by_word and b"".join(_ids_of_words(tokenizer, _PROBE.split())) != _ids_of_text(tokenizer, _PROBE):
         raise ValueError("This tokenizer cannot be applied word by word")
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
-    encode = per_row(partial(_token_ids, shared, by_word, np.array([end_id], _ID).tobytes(), capacity), "array<binary>")
-    pieces = docs.select("doc_id", F.posexplode(encode(whole_text().cast("binary"))).alias("piece", "ids"))
-    start, length = F.col("piece").cast("long") * capacity, (F.length("ids") / _ID.itemsize).cast("long")
-    return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), "ids")
+    end, piece_bytes = _as_bytes([end_id]), capacity * _ID_BYTES
 
+    def cut(ids: bytes) -> list[bytes]:
+        return [ids[start : start + piece_bytes] for start in range(0, len(ids), piece_bytes)]
 
-def _token_ids(shared: Broadcast, by_word: bool, end: bytes, capacity: int, text: bytes) -> list[bytes]:
-    tokenizer, memory = shared.value
-    if by_word:
-        ids = remembered(text.split(), memory, partial(_ids_of_words, tokenizer)) + end
-    else:
-        ids = _ids_of_text(tokenizer, text) + end
-    piece_bytes = capacity * _ID.itemsize
-    return [ids[start : start + piece_bytes] for start in range(0, len(ids), piece_bytes)]
+    def pieces_of(texts: pa.Array) -> pa.Array:
+        own, memory = shared.value
+        encoded = _ids_by_word(own, memory, texts) if by_word else map(partial(_ids_of_text, own), texts.to_pylist())
+        return pa.array([cut(ids + end) for ids in encoded], pa.list_(pa.binary()))
 
+    listed = docs.select("doc_id", per_slice(pieces_of, "array<binary>")(whole_text()).alias("pieces"))
+    pieces = listed.select("doc_id", F.posexplode("pieces").alias("piece", "ids"))
+    start, length = F.col("piece").cast("long") * capacity, (F.length("ids") / _ID_BYTES).cast("long")
+    return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), "ids")
 
-def _ids_of_text(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _as_bytes(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
+def _ids_of_text(tokenizer: Tokenizer, text: str) -> bytes:
+    return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
 
-def _ids_of_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    """Plain words go straight to the tokenizer's model, as normalising and splitting take most of its time."""
-    plain, merge = list(map(_PLAIN_WORD.fullmatch, words)), tokenizer.model.tokenize
-    others = [word.decode() for word, match in zip(words, plain, strict=True) if not match]
-    encoding = tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
-    ids, owners = encoding.ids, encoding.word_ids
-    of_others = (ids[bisect_left(owners, word) : bisect_right(owners, word)] for word in range(len(others)))
 
-    def of_plain(match: re.Match) -> list[int]:
-        return [token.id for part in match.groups() if part for token in merge(part.lower().decode())]
+def _ids_by_word(tokenizer: Tokenizer, memory: dict, texts: pa.Array) -> list[bytes]:
+    words = Words.of(texts)
+    distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
+    of_distinct = pa.array(remembered(distinct, memory, partial(_ids_of_words, tokenizer)), pa.binary())
+    return pc.binary_join(pa.ListArray.from_arrays(words.bounds, of_distinct.take(words.codes)), b"").to_pylist()
 
-    return [_as_bytes(of_plain(match) if match else next(of_others)) for match in plain]
+
+def _ids_of_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    """Plain words go straight to the tokenizer's model, as normalising and splitting take most of its time."""
+    others, merge = [word for word in words if not _PLAIN_WORD.fullmatch(word)], tokenizer.model.tokenize
+    of_others = _ids_by_whole_tokenizer(tokenizer, others)
+    for match in map(_PLAIN_WORD.fullmatch, words):
+        if match:
+            yield _as_bytes([token.id for part in match.groups() if part for token in merge(part.lower())])
+        else:
+            yield next(of_others)
+
+
+def _ids_by_whole_tokenizer(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words[first : first + _WORDS_PER_CALL]
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids, bounds = _as_bytes(encoding.ids), np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+        yield from (ids[start:end] for start, end in pairwise((bounds * _ID_BYTES).tolist()))
 
 
 def _as_bytes(ids: list[int]) -> bytes:
