@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -20,11 +20,20 @@ from mailtide.settings import MEGABYTE
 _BYTES_IN_HAND = 4 * MEGABYTE
 
 # How many distinct words or pieces a Python worker remembers the token ids of: about 100 MB.
-_REMEMBERED_KEYS = 600_000
+REMEMBERED_KEYS = 600_000
+
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size unless it sets one. Several copies of a batch lie outside the heap."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(_BYTES_IN_HAND * 3 // 4))
 
 
 def per_slice(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """`function` of Arrow arrays as a column function. It gets a few megabytes at a time, and results leave at once."""
+    bound_arrow_batches(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -33,6 +42,7 @@ def per_slice(function: Callable[..., pa.Array], result_type: str) -> Callable[.
             step = 1 + rows * _BYTES_IN_HAND // (size + 1)
             for start in range(0, rows, step):
                 yield function(*[column.slice(start, step) for column in columns])
+        pa.default_memory_pool().release_unused()
 
     # The optimizer would otherwise repeat the call for each filter or further function that uses its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()
@@ -127,9 +137,11 @@ class Words:
         return starts, names[starts]
 
 
-def remembered(keys: Sequence[Hashable], memory: dict, compute: Callable[[list], Iterable[bytes]]) -> list[bytes]:
+def remembered(
+    keys: Sequence[Hashable], memory: dict, compute: Callable[[list], Iterable[bytes]], room: int = REMEMBERED_KEYS
+) -> list[bytes]:
     """The result for each of the `keys`. `compute` gets only those not in `memory`, which is emptied when full."""
-    if len(memory) > _REMEMBERED_KEYS:
+    if len(memory) > room:
         memory.clear()
     unknown = list(set(keys).difference(memory))
     memory.update(zip(unknown, compute(unknown), strict=True))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailtide.llm.batches import bound_arrow_batches
 from mailtide.operators.joins import skew_join
 
 # Findings are kept in narrow tables under this key. `variant` tells apart different texts that share an id.
@@ -30,7 +31,8 @@ def _keyed_columns() -> dict[str, Column]:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """The `KEY` and `text` of each document, none of them null."""
+    """The `KEY` and `text` of each document, none of them null, ready to be sent to Python in small batches."""
+    bound_arrow_batches(docs.sparkSession)
     return docs.select(*[column.alias(name) for name, column in _keyed_columns().items()])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mailtide.llm.batches import Words, per_slice, remembered
+from mailtide.llm.batches import REMEMBERED_KEYS, Words, per_slice, remembered
 from mailtide.llm.corpus import Carrier, read_table, whole_text
 from mailtide.llm.numbering import with_row_numbers
 from mailtide.llm.packing_plan import Run, plan_sequences
@@ -39,14 +39,19 @@ def word_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer: Tokenizer, capacity: int = SEQUENCE_TOKENS, end_id: int = 1, by_word: bool = False
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = 1,
+    by_word: bool = False,
+    remembered_words: int = REMEMBERED_KEYS,
 ) -> DataFrame:
     """One row per piece of a document's token ids and the `end_id` after them; all but the last have `capacity` ids.
 
     The columns are `doc_id`, `piece` from 0, `start` (the ids before it), `length`, and `ids` as
     little-endian unsigned 32-bit integers. A null or empty text is one piece with only the end id.
     For a tokenizer that lower-cases, drops white space and parts letters from punctuation, `by_word`
-    gives the same ids several times faster, by remembering those of words already seen.
+    gives the same ids several times faster, as each Python worker keeps those of about `remembered_words`.
     """
     if by_word and b"".join(_ids_of_words(tokenizer, _PROBE.split())) != _ids_of_text(tokenizer, _PROBE):
         raise ValueError("This tokenizer cannot be applied word by word")
@@ -58,7 +63,10 @@ def cut_pieces(
 
     def pieces_of(texts: pa.Array) -> pa.Array:
         own, memory = shared.value
-        encoded = _ids_by_word(own, memory, texts) if by_word else map(partial(_ids_of_text, own), texts.to_pylist())
+        if by_word:
+            encoded = _ids_by_word(own, memory, remembered_words, texts)
+        else:
+            encoded = [_ids_of_text(own, text) for text in texts.to_pylist()]
         return pa.array([cut(ids + end) for ids in encoded], pa.list_(pa.binary()))
 
     listed = docs.select("doc_id", per_slice(pieces_of, "array<binary>")(whole_text()).alias("pieces"))
@@ -71,10 +79,10 @@ def _ids_of_text(tokenizer: Tokenizer, text: str) -> bytes:
     return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-def _ids_by_word(tokenizer: Tokenizer, memory: dict, texts: pa.Array) -> list[bytes]:
+def _ids_by_word(tokenizer: Tokenizer, memory: dict, room: int, texts: pa.Array) -> list[bytes]:
     words = Words.of(texts)
     distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-    of_distinct = pa.array(remembered(distinct, memory, partial(_ids_of_words, tokenizer)), pa.binary())
+    of_distinct = pa.array(remembered(distinct, memory, partial(_ids_of_words, tokenizer), room), pa.binary())
     return pc.binary_join(pa.ListArray.from_arrays(words.bounds, of_distinct.take(words.codes)), b"").to_pylist()
 
 

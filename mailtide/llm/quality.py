@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtide.llm.batches import Words, joint_name, runs, slabs
+from mailtide.llm.batches import Words, joint_name, per_slice, runs, slabs
 from mailtide.llm.boosting import Booster, Forest
 from mailtide.llm.corpus import Carrier, read_table, whole_text
 from mailtide.settings import MEGABYTE
@@ -53,7 +53,7 @@ def fit_quality_model(
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     measured = texts.select(
         F.xxhash64("doc_id", "text").alias("draw"),
-        F.arrow_udf(_feature_lists, "array<double>")("text").alias("features"),
+        per_slice(_feature_lists, "array<double>")("text").alias("features"),
         "label",
     )
     sample = measured.distinct().orderBy("draw").limit(training_rows).toArrow()
@@ -81,7 +81,7 @@ def judge_quality(
         return pa.concat_arrays(parts)
 
     fields = ", ".join([*(f"{name} long" for name in COUNTS), "quality_score double"])
-    table = Carrier(docs, measures=F.arrow_udf(scored, fields)(whole_text()))
+    table = Carrier(docs, measures=per_slice(scored, fields)(whole_text()))
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < min_words) | (100 * repeated > max_repeat_percent * words)
     kept = ~base_failed & (F.col("quality_score") >= min_score)
