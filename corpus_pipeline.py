@@ -42,7 +42,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 4,096 tokens."""
-    pieces = cut_pieces(docs, word_tokenizer(), by_word=True)
+    # Fewer words are remembered than usual, because the earlier stages have already grown each executor.
+    pieces = cut_pieces(docs, word_tokenizer(), by_word=True, remembered_words=340_000)
     packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
