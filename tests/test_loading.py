@@ -13,7 +13,7 @@ from mailtide.sources.dataset import Dataset
 from mailtide.sources.listings import scan_campaigns
 from mailtide.sources.periods import DEFAULT_PERIODS
 from mailtide.sources.statistics import normalize_events
-from mailtide.storage.scratch import release_scratch, shared_folder
+from mailtide.storage.scratch import release_scratch, workspace
 from mailtide.storage.tables import StoredTable
 from tests.awkward_data import IP_ADDRESS, MAIL_ADDRESS
 from tests.support import (
@@ -98,7 +98,8 @@ def test_exports_replace_the_tables_and_account_for_everything_else(source, targ
 def test_events_are_written_once(spark, source, target):
     release_scratch(spark)
     export_events(source, [FIRST, SECOND], target)
-    everything = text_written_below(target.folder) + text_written_below(shared_folder(spark).removeprefix("file:"))
+    own_scratch = Path(workspace(spark, "probe").removeprefix("file:")).parent
+    everything = text_written_below(target.folder) + text_written_below(own_scratch)
     assert everything.count("https://a.example") == 1
 
 
