@@ -13,14 +13,13 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtide.llm.batches import per_row, remembered, slabs
+from mailtide.llm.batches import per_slice, remembered
 from mailtide.llm.corpus import read_table
 
 # How text is split before merging: English contractions, letters, numbers, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NO_PAIR = 2**62
-_IDS_DECODED_AT_ONCE = 1_000_000
 
 
 def read_ranks(path: str | os.PathLike) -> dict[bytes, int]:
@@ -87,47 +86,51 @@ class BytePairCodec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for every single byte")
         self._ranks = spark.sparkContext.broadcast(dict(ranks))
+        self._spellings = spark.sparkContext.broadcast((pa.array(ranks.values(), pa.int32()), pa.array(ranks.keys())))
         self._memory = spark.sparkContext.broadcast({})
         self._pattern = regex.compile(pattern)
 
     def encode(self, text: Column) -> Column:
         """The token ids of `text` as an array; an empty one for a null or empty text."""
-        ranks, memory, pattern = self._ranks, self._memory, self._pattern
+        return per_slice(self._encoded, "array<int>")(text)
 
-        def merge_all(pieces: list[str]) -> list[bytes]:
-            vocabulary = ranks.value
-            return [array("i", merge_pairs(piece.encode(), vocabulary)).tobytes() for piece in pieces]
+    def decode(self, ids: Column) -> Column:
+        """The bytes that `ids` stand for; null if the array is null or holds a null or unknown id."""
+        return per_slice(self._decoded, "binary")(ids)
 
-        def token_ids(whole: str | None) -> np.ndarray:
-            return np.frombuffer(b"".join(remembered(pattern.findall(whole or ""), memory.value, merge_all)), np.int32)
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the `ids` of `text` and the bytes `decoded` from them, from one Python worker instead of two."""
 
-        return per_row(token_ids, "array<int>")(text)
+        def both(texts: pa.Array) -> pa.Array:
+            ids = self._encoded(texts)
+            return pa.StructArray.from_arrays([ids, self._decoded(ids)], ["ids", "decoded"])
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes that `ids` stand for; null if the array is null or holds a null or unknown id."""
-        ranks = self._ranks
+        return per_slice(both, "struct<ids: array<int>, decoded: binary>")(text)
+
+    def _encoded(self, texts: pa.Array) -> pa.Array:
+        pieces = (self._pattern.findall(text or "") for text in texts.to_pylist())
+        packed = (b"".join(remembered(own, self._memory.value, self._merged)) for own in pieces)
+        return pa.array([np.frombuffer(ids, np.int32) for ids in packed], pa.list_(pa.int32()))
 
-        def spelled(id_lists: pa.Array) -> pa.Array:
-            known, spellings = pa.array(ranks.value.values(), pa.int32()), pa.array(ranks.value.keys(), pa.binary())
-            texts = [pa.array([], pa.binary())]
-            for rows in slabs(pc.list_value_length(id_lists).fill_null(0).to_numpy(), _IDS_DECODED_AT_ONCE):
-                some = id_lists[rows]
-                tokens = spellings.take(pc.index_in(some.flatten(), known))
-                offsets = pc.subtract(some.offsets, some.offsets[0])
-                texts.append(pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=some.is_null()), b""))
-            return pa.concat_arrays(texts)
+    def _merged(self, pieces: list[str]) -> list[bytes]:
+        ranks = self._ranks.value
+        return [array("i", merge_pairs(piece.encode(), ranks)).tobytes() for piece in pieces]
 
-        return F.arrow_udf(spelled, "binary")(ids)
+    def _decoded(self, id_lists: pa.Array) -> pa.Array:
+        known, spellings = self._spellings.value
+        tokens = spellings.take(pc.index_in(id_lists.flatten(), known))
+        offsets = np.append(0, pc.list_value_length(id_lists).fill_null(0).to_numpy().cumsum())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=id_lists.is_null()), b"")
 
 
 def run_token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document with the multilingual vocabulary, and give digests of both results."""
     folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     codec = BytePairCodec(spark, read_ranks(folder / "byte_bpe_multi_50k.tiktoken"))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    coded = read_table(spark, data_dir, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("trip"))
+    return coded.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
