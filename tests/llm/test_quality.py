@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import numpy as np
@@ -55,7 +56,8 @@ def test_without_labels_the_base_rules_decide_on_odd_rows(spark):
     expected = [brute_force(*row) for row in rows]
     assert_rows(result.select("doc_id", *COUNTS, "base_failed", "kept"), [(*row, not row[-1]) for row in expected])
     assert [row[-1] for row in expected[:4]] == [True, False, False, True]
-    assert "Exchange" not in plan_of(result) and plan_of(result).count("apply(") == 1
+    assert "Exchange" not in plan_of(result)
+    assert len(set(re.findall(r"pythonUDF\d+#\d+", plan_of(result)))) == 1
     corpora.assert_clashes_survive(result)
 
 
