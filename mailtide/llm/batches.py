@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, repeat
 from typing import Self
 
 import numpy as np
@@ -125,10 +125,11 @@ class Words:
         """The number of the text that each word is in."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
-    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, length: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the fingerprint of every `length` consecutive words of one text."""
         spellings = self.vocabulary.cast(pa.binary()).to_pylist()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+        digests = map(xxhash.xxh3_64_intdigest, spellings, repeat(seed))
+        hashes = np.fromiter(digests, np.uint64, len(spellings))[self.codes]
         count, owners = max(0, len(hashes) - length + 1), self.owners()
         names = hashes[:count]
         for offset in range(1, length):

@@ -5,6 +5,10 @@ corpus, and at each further level only pairs of repeated windows are joined into
 length, named by their two 64-bit fingerprints (Karp, Miller and Rosenberg, 1972). The text is not
 read again, and the levels end when no candidate survives.
 
+Among trillions of windows some names coincide. Below the level that decides what is removed, that
+only adds candidates. At that level windows must also agree in a check of 32 further bits, so that
+even among 10**13 of them, any two with different halves are taken for equal with a chance below 0.001.
+
 A level is two shuffles. Each chunk of documents sends one entry per distinct window to the bucket
 of its fingerprint, so a passage in a third of the corpus costs a bucket one entry per chunk.
 Buckets send back the entries that they got more than once. All entries that share both chunk and
@@ -34,8 +38,8 @@ _CHUNK_BYTES = 8 * MEGABYTE
 _TEXT_BYTES_PER_WORD = 6
 _FEWEST_BUCKET_ENTRIES, _MOST_BUCKET_ENTRIES = 10_000, 1_000_000
 
-# A window: its fingerprint, its place in its chunk, and the earliest document known to hold it.
-_ENTRY = np.dtype([("name", "<u8"), ("place", "<u4"), ("first_id", "<i8")])
+# A window: its fingerprint and its place in its chunk; at the deciding level also its check and earliest known holder.
+_ENTRY = np.dtype([("name", "<u8"), ("place", "<u4"), ("check", "<u4"), ("first_id", "<i8")])
 
 # Entries on their way to or from a bucket. The one parcel of a chunk that has its `ledger` passes unchanged.
 _PARCELS = pa.schema({"chunk": pa.int64(), "bucket": pa.int64(), "entries": pa.binary(), "ledger": pa.binary()})
@@ -143,18 +147,32 @@ def _first_windows(level: _Level, batches: Iterable[pa.RecordBatch]) -> Iterator
             longest=np.zeros(len(batch), np.int64),
             removed=np.empty((0, 2), np.int64),
         )
-        yield from _dispatch(chunk, ledger, names, starts + words.owners()[starts], level).to_batches()
+        checks = words.windows(level.length, seed=1)[1] if level.decides else None
+        yield from _dispatch(chunk, ledger, names, checks, starts + words.owners()[starts], level).to_batches()
 
 
-def _dispatch(chunk: int, ledger: _Ledger, names: np.ndarray, places: np.ndarray, level: _Level) -> pa.Table:
-    """Send each distinct window to its bucket. Those repeated within the chunk survive anyway, with the ledger."""
+def group_windows(names: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by name in which windows of one name and check are neighbours, and each such run's start and length."""
     order = np.argsort(names)
+    starts, sizes = runs(names[order])
+    if checks.any() and (checks[order] != checks[order[starts]].repeat(sizes)).any():
+        order = np.lexsort((checks, names))
+        starts = np.union1d(starts, run_starts(checks[order]))
+        sizes = np.diff(starts, append=len(names))
+    return order, starts, sizes
+
+
+def _dispatch(
+    chunk: int, ledger: _Ledger, names: np.ndarray, checks: np.ndarray | None, places: np.ndarray, level: _Level
+) -> pa.Table:
+    """Send each distinct window to its bucket. Those repeated within the chunk survive anyway, with the ledger."""
+    checks = checks.astype(np.uint32) if level.decides else np.zeros(len(names), np.uint32)
+    order, starts, sizes = group_windows(names, checks)
     entries = np.zeros(len(names), _ENTRY)
     entries["name"], entries["place"] = names[order], places[order]
     if level.decides:
-        entries["first_id"] = ledger.doc_ids[ledger.owners(places)][order]
-    starts, sizes = runs(entries["name"])
-    entries["first_id"] = np.repeat(np.minimum.reduceat(entries["first_id"], starts), sizes)
+        holders = ledger.doc_ids[ledger.owners(places)][order]
+        entries["check"], entries["first_id"] = checks[order], np.minimum.reduceat(holders, starts).repeat(sizes)
 
     distinct = entries.take(starts)
     buckets = (((distinct["name"] >> np.uint64(32)) * np.uint64(level.buckets)) >> np.uint64(32)).astype(np.int64)
@@ -185,9 +203,8 @@ def _keep_repeated(parcels: pa.Table) -> pa.Table:
 
 
 def _share_first_ids(entries: np.ndarray) -> np.ndarray:
-    """Give all entries of one name their smallest `first_id`; returns which entries are not alone."""
-    order = np.argsort(entries["name"])
-    starts, sizes = runs(entries["name"][order])
+    """Give all entries of one window their smallest `first_id`; returns which entries are not alone."""
+    order, starts, sizes = group_windows(entries["name"], entries["check"])
     entries["first_id"][order] = np.repeat(np.minimum.reduceat(entries["first_id"][order], starts), sizes)
     is_shared = np.empty(len(entries), bool)
     is_shared[order] = np.repeat(sizes > 1, sizes)
@@ -212,8 +229,9 @@ def _extend(level: _Level, longer: _Level, parcels: pa.Table) -> pa.Table:
     wanted = places + (longer.length - level.length)
     right = np.searchsorted(places, wanted).clip(max=len(places) - 1)
     has_both = places[right] == wanted
-    joined = joint_name(names[has_both], names[right[has_both]])
-    return _dispatch(parcels["chunk"][0].as_py(), ledger, joined, places[has_both], longer)
+    heads, tails = names[has_both], names[right[has_both]]
+    checks = joint_name(~tails, heads) if longer.decides else None
+    return _dispatch(parcels["chunk"][0].as_py(), ledger, joint_name(heads, tails), checks, places[has_both], longer)
 
 
 def _covered(starts: np.ndarray, length: int) -> np.ndarray:

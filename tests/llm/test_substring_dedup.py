@@ -2,9 +2,12 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from mailtide.llm.substring_dedup import remove_repeated_passages, run_repeated_passages
+from mailtide.llm.substring_dedup import group_windows, remove_repeated_passages, run_repeated_passages
 from tests.llm import corpora
 from tests.llm.corpora import documents, order_of, prose, words_of
 from tests.support import assert_rows, rows_of
@@ -65,6 +68,21 @@ def test_doubling_from_single_words_runs_until_no_window_is_repeated(spark):
     assert_rows(result.select("doc_id", "longest_repeat"), [(doc_id, longest(text)) for doc_id, text in rows])
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 2)), max_size=30))
+def test_windows_of_one_name_are_parted_by_their_checks(named):
+    names, checks = np.array(named, np.uint64).reshape(-1, 2).T
+    order, starts, sizes = group_windows(names, checks)
+    groups = [[named[at] for at in order[start : start + size]] for start, size in zip(starts, sizes, strict=True)]
+    assert groups == [[window] * count for window, count in sorted(Counter(named).items())]
+
+
+def test_the_first_level_may_be_the_deciding_one(spark):
+    rows = [(n, f"{prose(n, 6)} {prose(n % 3, 9)}") for n in range(3, 20)]
+    result = remove_repeated_passages(documents(spark, rows), window=8, first_length=8)
+    assert_rows(outcome(result), brute_force(rows, 8))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
