@@ -55,18 +55,27 @@ def declared_links(pages: DataFrame) -> DataFrame:
 
 
 class _RuleBook:
-    """Any number of rules, matched by a join on the endings of a host."""
+    """Any number of rules, matched by equality with the endings of a host and the beginnings of a path.
+
+    A path is cut only at the lengths that its domain's rules have, so a page never meets all the
+    rules of a host, however many there are.
+    """
 
     def __init__(self, rules: DataFrame):
         valid = rules.select("action", *_PLACE).dropna().where(F.col("action").isin(ALLOW, BLOCK))
-        self._rules = materialize(valid.select("action", F.lower("host"), "path").toDF("action", "domain", "prefix"))
+        named = valid.select("action", urls.lower_ascii(F.col("host")), "path").toDF("action", "domain", "prefix")
+        self._rules = materialize(named.distinct())
+        self._lengths = self._rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
         self._most_labels = self._rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add to rows with a `host` and `path` the `rule` that decides and its `action`, both null if none fits."""
         endings = F.array(*[F.substring_index("host", ".", -labels) for labels in range(1, self._most_labels + 1)])
         places = rows.select(*_PLACE).withColumn("domain", F.explode(F.array_distinct(endings)))
-        fitting = skew_join(places, self._rules, "domain").where(F.col("path").startswith(F.col("prefix")))
+        within_path = F.filter("lengths", lambda length: length <= F.length("path"))
+        prefix = F.explode(F.transform(within_path, lambda length: F.left("path", length))).alias("prefix")
+        beginnings = skew_join(places, self._lengths, "domain").select(*_PLACE, "domain", prefix)
+        fitting = skew_join(beginnings, self._rules, ["domain", "prefix"])
         rule = F.concat("domain", "prefix").alias("rule")
         best = fitting.groupBy(*_PLACE).agg(F.min(F.struct(-F.length(rule), "action", rule)).alias("best"))
         return skew_join(rows, best.select(*_PLACE, "best.rule", "best.action"), _PLACE, "left")

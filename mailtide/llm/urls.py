@@ -14,7 +14,12 @@ _REFRESH_TARGET = r"""(?is)^\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]*)"""
 
 def host(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased; empty if there is none."""
-    return F.translate(_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
+    return lower_ascii(_part(url, 1))
+
+
+def lower_ascii(text: Column) -> Column:
+    """`text` with A to Z lower-cased and all other characters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def path(url: Column) -> Column:

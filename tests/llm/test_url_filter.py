@@ -16,12 +16,12 @@ from tests.support import assert_rows, plan_of, rows_of
 PAGES = "page_id long, url string, html string"
 
 
-def brute_force(page_id, url):
+def brute_force(page_id, url, rules=STANDARD_RULES):
     parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
     fitting = [
         (domain + prefix, action)
-        for action, domain, prefix in STANDARD_RULES
+        for action, domain, prefix in rules
         if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
     ]
     return page_id, host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow")), None
@@ -77,6 +77,15 @@ def test_the_longest_rule_decides_on_odd_urls(spark, as_if_large):
     assert_rows(standard_verdicts(pages), [brute_force(None, url) for url in odd])
 
 
+def test_the_many_rules_of_one_host_are_looked_up_and_not_tried_in_turn(spark, as_if_large):
+    rules = [("block" if n % 3 else "allow", "İ.test", f"/😀{n}") for n in range(1, 500)] + [("block", "test", "")]
+    addresses = [(n, f"https://www.İ.test/😀{n * 37}") for n in range(200)] + [(200, "https://İ.test")]
+    pages = materialize(literal_table(spark, [(*address, None) for address in addresses], PAGES))
+    judged = judge_urls(pages, literal_table(spark, rules * 2, RULE_SCHEMA))
+    assert "StartsWith" not in plan_of(judged)
+    assert_rows(judged.drop("url", "html"), [brute_force(*address, rules) for address in addresses])
+
+
 def test_empty_tables_give_no_rows(spark):
     assert judge_urls(materialize(literal_table(spark, [], PAGES)), literal_table(spark, [], RULE_SCHEMA)).isEmpty()
 
