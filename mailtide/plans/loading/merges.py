@@ -14,7 +14,7 @@ from mailtide.sources.listings import scan_campaigns
 from mailtide.sources.periods import Period, requested_for
 from mailtide.sources.statistics import flatten_events, loadable_events, normalize_events, stats_answers
 from mailtide.storage.scratch import materialize
-from mailtide.storage.tables import StoredTable
+from mailtide.storage.tables import MONTH, StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +23,9 @@ ERASURE_LOG = schemas.table(contact_id=schemas.LONG, rows_removed=schemas.LONG,
 # Of several rows for one campaign id, the greatest by these columns wins.
 _CAMPAIGN_PRECEDENCE = ("sent_raw", "name", "subject", "campaign_type", "status", "test_sent")
 
+# Marks a load after which the whole table had one row per event.
+_MERGED = "MERGED"
+
 
 def upsert_campaigns(table: StoredTable, fresh: DataFrame) -> DataFrame:
     """Merge `fresh` campaigns into `table`, leaving one row per id, and return it with each `action`."""
@@ -43,15 +46,33 @@ def upsert_campaigns(table: StoredTable, fresh: DataFrame) -> DataFrame:
     return table.replace(merged.select(*schemas.CAMPAIGNS.names, action.alias("action"))).rows
 
 
-def upsert_events(table: StoredTable, fresh: DataFrame) -> DataFrame:
+def upsert_events(table: StoredTable, fresh: DataFrame, most_parts: int = 16) -> DataFrame:
     """Merge `fresh` events into `table`, leaving one row per event with its greatest known count.
 
-    Both sides go through one aggregation rather than a join, so copies collapse before the shuffle.
-    Returns the table with each row's `action`.
+    Only the months with fresh events and the periods reloaded since the last merge are read and
+    written. The whole table is rewritten after a full load, which may have left repeats anywhere,
+    and once it lies in `most_parts` snapshots. Returns the whole table with each row's `action`.
     """
+    reloaded = table.replaced_since(_MERGED)
+    if reloaded is None or table.part_count() >= most_parts:
+        return table.replace(_merged_events(table.read(), fresh), mark=_MERGED).rows
+    fresh = materialize(fresh)
+    months = sorted(month for (month,) in table.with_month(fresh).select(MONTH).fillna(0).distinct().collect())
+    if not months and not reloaded:
+        return table.read().withColumn("action", F.lit("kept"))
+    # An event without a time counts as month 0, so that it fails the load's check instead of vanishing.
+    in_fresh_months = [f"coalesce({MONTH}, 0) IN ({', '.join(map(str, months))})"] if months else []
+    touched = " OR ".join(f"({part})" for part in in_fresh_months + reloaded)
+    untouched = table.read(f"NOT ({touched})").withColumn("action", F.lit("kept"))
+    merged = table.replace(_merged_events(table.read(touched), fresh), where=touched, mark=_MERGED)
+    return untouched.unionByName(merged.rows)
+
+
+def _merged_events(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Both sides go through one aggregation rather than a join, so copies collapse before the shuffle."""
     is_stored = ~F.col("is_fresh")
     merged = (
-        stack_sides(table.read(), fresh, "is_fresh")
+        stack_sides(stored, fresh, "is_fresh")
         .groupBy(*schemas.EVENT_IDENTITY)
         .agg(
             F.max("event_count").alias("event_count"),
@@ -61,22 +82,25 @@ def upsert_events(table: StoredTable, fresh: DataFrame) -> DataFrame:
     )
     unchanged = F.col("event_count").eqNullSafe(F.col("stored_count"))
     action = F.when(~F.col("was_stored"), "inserted").when(unchanged, "kept").otherwise("updated")
-    return table.replace(merged.select(*schemas.MAIL_EVENTS.names, action.alias("action"))).rows
+    return merged.select(*schemas.MAIL_EVENTS.names, action.alias("action"))
 
 
 def reload_period(table: StoredTable, period: Period, stats_responses: DataFrame) -> DataFrame:
     """Swap the events in `period` for fresh ones, for each contact whose request for it is answered.
 
-    A contact whose request failed keeps their stored rows. Only the period is written anew, however
-    long the table's history. Returns the whole table with each row's `origin`.
+    A contact whose request failed keeps their stored rows. Only the period's months are read and
+    only the period is written anew. Returns the whole table with each row's `origin`.
     """
     answers = materialize(stats_answers(stats_responses.where(requested_for([period]))))
-    inside = f"CAST(event_time AS DATE) BETWEEN DATE '{period.start_date}' AND DATE '{period.end_date}'"
-    stored = table.read().withColumn("origin", F.lit("stored"))
-    kept = skew_join(stored.where(inside), answers.select("contact_id"), "contact_id", "left_anti")
+    inside = (
+        f"{MONTH} BETWEEN {period.start_date:%Y%m} AND {period.end_date:%Y%m} "
+        f"AND CAST(event_time AS DATE) BETWEEN DATE '{period.start_date}' AND DATE '{period.end_date}'"
+    )
+    stored, outside = (table.read(part).withColumn("origin", F.lit("stored")) for part in (inside, f"NOT ({inside})"))
+    kept = skew_join(stored, answers.select("contact_id"), "contact_id", "left_anti")
     fresh = loadable_events(flatten_events(answers)).withColumn("origin", F.lit("fresh"))
     reloaded = table.replace(fresh.unionByName(kept), where=inside)
-    return stored.where(~F.expr(inside)).unionByName(reloaded.rows)
+    return outside.unionByName(reloaded.rows)
 
 
 def deleted_contacts(stats_responses: DataFrame) -> DataFrame:

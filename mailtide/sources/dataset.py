@@ -16,6 +16,9 @@ RESPONSE_LOGS = ("contact_pages", "campaign_pages", "stats_responses")
 # Nearly every report reads a single event type, and so skips the files of the others.
 _PARTITION_COLUMNS = {"mail_events": ("event_type",)}
 
+# Merges and reloads read and write only the months that they change.
+_DATED_BY = {"mail_events": "event_time"}
+
 
 class Dataset:
     """The tables under `folder`.
@@ -84,7 +87,9 @@ class Dataset:
         """The replaceable table `name`, whether or not it has been published yet."""
         if name not in self._stored:
             path, partition_by = f"{self.folder}/{name}", _PARTITION_COLUMNS.get(name, ())
-            self._stored[name] = StoredTable(self.spark, path, TABLES[name], partition_by, self.plain_path(name))
+            self._stored[name] = StoredTable(
+                self.spark, path, TABLES[name], partition_by, self.plain_path(name), _DATED_BY.get(name)
+            )
         return self._stored[name]
 
     def scratch_copy(self, *names: str) -> Self:

@@ -24,6 +24,9 @@ _REPLACES = "_REPLACES"
 # A load that sets some rows aside partitions its snapshot by this column first.
 _IN_TABLE = "in_table"
 
+# The last partition column of a dated table, such as 202203. Conditions may name it, but readers do not get it.
+MONTH = "stored_month"
+
 
 class MissingValuesError(ValueError):
     """A load held nulls in required columns and was not published."""
@@ -48,7 +51,7 @@ class Staged:
 
 
 class StoredTable:
-    """A table under `path`, optionally partitioned by required text columns.
+    """A table under `path`, optionally partitioned by required text columns and the `MONTH` of `dated_by`.
 
     Until its first load, the table holds the plain Parquet at `original`, if there is any.
     """
@@ -60,12 +63,14 @@ class StoredTable:
         schema: StructType,
         partition_by: Sequence[str] = (),
         original: str | None = None,
+        dated_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self._partition_by = list(partition_by)
         self._original = original
+        self._dated_by = dated_by
         self._own_snapshots: list[files.FreshFolder] = []
 
     def snapshots(self) -> list[str]:
@@ -73,9 +78,9 @@ class StoredTable:
         original = [self._original] if self._original and files.exists(self.spark, self._original) else []
         return original + [f"{self.path}/{name}" for name in files.published_in(self.spark, self.path)]
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table does not exist yet."""
-        parts = self._current_parts(self.spark.read.schema(self.schema).parquet)
+    def read(self, where: str | None = None) -> DataFrame:
+        """The current rows, or those that meet the SQL condition `where`; none if the table does not exist yet."""
+        parts = self._current_parts(self.spark.read.schema(self.schema).parquet, where)
         return union_all(parts) if parts else empty_table(self.spark, self.schema)
 
     def stream(self, **options: str | int) -> DataFrame:
@@ -89,20 +94,30 @@ class StoredTable:
 
         return union_all(self._current_parts(follow))
 
-    def replace(self, rows: DataFrame, *, where: str | None = None, keep_if_empty: bool = False) -> Written:
+    def with_month(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the `MONTH` under which a dated table stores them."""
+        if not self._dated_by or MONTH in rows.columns:
+            return rows
+        return rows.withColumn(MONTH, F.year(self._dated_by) * 100 + F.month(self._dated_by))
+
+    def replace(
+        self, rows: DataFrame, *, where: str | None = None, keep_if_empty: bool = False, mark: str | None = None
+    ) -> Written:
         """Publish `rows` as the new content; with `keep_if_empty`, only if there are any.
 
         With the SQL condition `where`, only the part of the table that meets it is replaced, by the
-        `rows` that meet it, and the rest is not rewritten.
+        `rows` that meet it, and the rest is not rewritten. `replaced_since` finds a load by its `mark`.
 
         Columns beyond the table's schema, such as what a merge did to each row, come back in the
         result but are not part of the table. Earlier snapshots stay for readers still using them.
         """
-        with self.staging(rows.where(where) if where else rows) as staged:
+        with self.staging(self.with_month(rows).where(where).drop(MONTH) if where else rows) as staged:
             if keep_if_empty and not staged.loadable.count:
                 return Written(rows.limit(0), 0)
             if where:
                 files.write_text(self.spark, f"{staged.folder}/{_REPLACES}", where)
+            if mark:
+                files.touch(self.spark, f"{staged.folder}/_{mark}")
             staged.accepted = True
         return staged.loadable
 
@@ -116,10 +131,11 @@ class StoredTable:
         number = int(published[-1].partition("-")[0]) + 1 if published else 1
         folder = files.FreshFolder(self.spark, self.path, f"{number:08d}")
         try:
-            count = self._write_checked(rows, folder.path, is_loadable)
-            reader, aside = self.spark.read.schema(rows.schema), f"{folder.path}/{_IN_TABLE}=false"
+            dated = self.with_month(rows)
+            count = self._write_checked(dated, folder.path, is_loadable)
+            reader, aside = self.spark.read.schema(dated.schema), f"{folder.path}/{_IN_TABLE}=false"
             loadable = self._restored(reader.parquet(self._rows_folder(folder.path)), rows.columns)
-            set_aside = reader.parquet(aside) if files.exists(self.spark, aside) else loadable.limit(0)
+            set_aside = reader.parquet(aside).drop(MONTH) if files.exists(self.spark, aside) else loadable.limit(0)
             yield (staged := Staged(Written(loadable, count), set_aside, folder.path))
         except Exception:
             folder.discard()
@@ -130,6 +146,15 @@ class StoredTable:
         else:
             folder.discard()
 
+    def replaced_since(self, mark: str) -> list[str] | None:
+        """The conditions of the parts replaced after the last load with `mark`; None if any row may be newer."""
+        in_use = self._snapshots_in_use()
+        return next((later for path, later in in_use.items() if files.exists(self.spark, f"{path}/_{mark}")), None)
+
+    def part_count(self) -> int:
+        """The number of snapshots that a reader has to put together."""
+        return len(self._snapshots_in_use())
+
     def superseded(self) -> list[str]:
         """The paths of the snapshots that no longer hold any current row, and so may be deleted."""
         in_use = self._snapshots_in_use()
@@ -164,6 +189,10 @@ class StoredTable:
         if is_loadable is not None:
             rows = rows.withColumn(_IN_TABLE, is_loadable.eqNullSafe(True))
             in_table, partition_by = F.col(_IN_TABLE), [_IN_TABLE, *partition_by]
+        if self._dated_by:
+            # Every task would otherwise write a small file for every month. Spark splits a busy month again.
+            partition_by = [*partition_by, MONTH]
+            rows = rows.hint("rebalance", *partition_by)
         required, seen = required_columns(self.schema), Observation()
         nulls = [F.count_if(in_table & F.col(name).isNull()).alias(name) for name in required]
         rows.observe(seen, F.count_if(in_table).alias("_rows"), *nulls).write.partitionBy(*partition_by).parquet(path)
@@ -176,14 +205,15 @@ class StoredTable:
             raise MissingValuesError(f"Nulls in required columns of {self.path}: {missing}")
         return counts["_rows"]
 
-    def _current_parts(self, read: Callable[[str], DataFrame]) -> list[DataFrame]:
+    def _current_parts(self, read: Callable[[str], DataFrame], where: str | None = None) -> list[DataFrame]:
         parts = []
         for path, replaced in self._snapshots_in_use().items():
             is_plain = path == self._original
-            rows = read(path) if is_plain else self._restored(read(self._rows_folder(path)), self.schema.names)
+            rows = self.with_month(read(path if is_plain else self._rows_folder(path)))
+            rows = rows.where(where) if where else rows
             for condition in replaced:
                 rows = rows.where(f"({condition}) IS NOT TRUE")
-            parts.append(rows)
+            parts.append(rows.drop(MONTH) if is_plain else self._restored(rows, self.schema.names))
         return parts
 
     def _rows_folder(self, snapshot: str) -> str:

@@ -1,10 +1,12 @@
 """What loads leave in storage, also when they are empty, fail, stop or are repeated."""
 
+import re
 import shutil
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from mailtide.plans.loading import merges, resumable
 from mailtide.plans.loading.exports import export_campaigns, export_events, extract_campaigns, extract_events
@@ -14,14 +16,16 @@ from mailtide.sources.listings import scan_campaigns
 from mailtide.sources.periods import DEFAULT_PERIODS
 from mailtide.sources.statistics import normalize_events
 from mailtide.storage.scratch import release_scratch, workspace
-from mailtide.storage.tables import StoredTable
+from mailtide.storage.tables import MONTH, MissingValuesError, StoredTable
 from tests.awkward_data import IP_ADDRESS, MAIL_ADDRESS
 from tests.support import (
     assert_rows,
     campaign,
     event,
+    frame,
     listed_campaign,
     page,
+    plan_of,
     rows_of,
     stats,
     text_written_below,
@@ -162,6 +166,35 @@ def test_repeating_a_change_has_no_effect(source, target, job):
     assert_rows(target.read(name), once)
 
 
+def test_a_later_merge_rewrites_only_fresh_months_and_reloaded_periods(spark, tmp_path):
+    table = Dataset(spark, tmp_path).stored("mail_events")
+    february, may, june = (event("opened", 1, 5, time) for time in (WHEN, "2022-05-31T23:59:59", "2022-06-01"))
+    counted, late = june._replace(event_count=2), event("opened", 2, 5, "2023-01-01")
+
+    def merge(*fresh, **options):
+        return merges.upsert_events(table, frame(spark, "mail_events", fresh), **options)
+
+    def months_written():
+        return sorted(int(path.name.partition("=")[2]) for path in Path(table.snapshots()[-1]).glob(f"*/{MONTH}=*"))
+
+    merge(may, may, june)
+    assert_rows(merge(counted, late), [(*may, "kept"), (*counted, "updated"), (*late, "inserted")])
+    assert months_written() == [202206, 202301]
+    assert re.search(rf"PartitionFilters: .*{MONTH}.*202206", plan_of(table.read()))
+
+    twice = {"opened": [{"campaignId": 5, "eventTime": WHEN_TEXT}] * 2}
+    merges.reload_period(table, FIRST, frame(spark, "stats_responses", [stats(1, 1, twice)]))
+    merge(late)
+    assert months_written() == [202202, 202301]
+    assert_rows(merge(), [(*row, "kept") for row in (february, may, counted, late)])
+
+    timeless = frame(spark, "mail_events", [late]).withColumn("event_time", F.lit(None).cast("timestamp_ntz"))
+    with pytest.raises(MissingValuesError, match="event_time"):
+        merges.upsert_events(table, timeless)
+    merge(late, most_parts=2)
+    assert months_written() == [202202, 202205, 202206, 202301] and table.part_count() == 1
+
+
 def test_loads_from_a_damaged_log_leave_the_tables(spark, source, target, tmp_path):
     damaged = Dataset(spark, shutil.copytree(source.folder, tmp_path / "damaged"))
     for log in ("stats_responses", "campaign_pages"):
