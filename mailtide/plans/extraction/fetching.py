@@ -14,7 +14,7 @@ from mailtide.operators.shapes import union_all
 from mailtide.plans.extraction.planning import pending_requests
 from mailtide.schemas import STATS_BODY, STATS_REQUEST, TABLES
 from mailtide.sources.dataset import RESPONSE_LOGS, Dataset
-from mailtide.sources.listings import COLLECTIONS, Collection, Listing, listings_of, probe_requests, scan_contacts
+from mailtide.sources.listings import COLLECTIONS, Collection, Listing, probe_requests, scan_contacts
 from mailtide.sources.periods import Period, period_table
 from mailtide.sources.responses import good_response
 from mailtide.sources.service import RecordedService, Service, request_columns
@@ -111,6 +111,6 @@ def run_fetch_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_live_service_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the whole service extract against the recorded logs and summarise what landed."""
     data = Dataset(spark, data_dir)
-    accounts = union_all(listing.accounts() for listing in listings_of(data)).distinct()
+    accounts = union_all(data.read(collection.log_table).select("account_id") for collection in COLLECTIONS).distinct()
     landing = Dataset(spark, workspace(spark, "landing"))
     return ServiceExtract(RecordedService(data), landing).run(accounts, data.periods())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mailtide.functions.text import CITY, CITY_TAG, NEWS, SEGMENTS
 from mailtide.functions.values import ratio
+from mailtide.operators.joins import skew_join
 from mailtide.operators.shapes import fill_grid
 from mailtide.plans.campaign_facts import (
     REPORT_YEAR,
@@ -14,9 +15,10 @@ from mailtide.plans.campaign_facts import (
     of_type,
     with_campaign,
 )
-from mailtide.plans.sends import SEND, open_delays, time_of
+from mailtide.plans.sends import SEND, time_of
 from mailtide.schemas import CLICKED, DELIVERED, EVENT_TYPES, OPENED
 from mailtide.sources.dataset import Dataset
+from mailtide.storage.scratch import materialize
 
 ALL = "ALL"
 
@@ -37,18 +39,23 @@ def reach_by_segment(
 
 
 def segment_funnel(events: DataFrame, campaigns: DataFrame, sent: SendRange = REPORT_YEAR) -> DataFrame:
-    """Per segment, the contacts who got a mail, then opened it, then clicked in it, in that order."""
+    """Per segment, the contacts who got a mail, then opened it, then clicked in it, in that order.
+
+    Each event is read once: deliveries and clicks make the sends in the range, and the opens look theirs up.
+    """
     delivered = (
         of_type(events, DELIVERED, CLICKED)
         .groupBy(*SEND)
-        .agg(F.bool_or(is_type(DELIVERED)).alias("delivered"), F.max(time_of(CLICKED)).alias("last_click"))
-        .where("delivered")
+        .agg(F.min(time_of(DELIVERED)).alias("sent_at"), F.max(time_of(CLICKED)).alias("last_click"))
+        .where(F.col("sent_at").isNotNull())
     )
-    opened_at = F.col("opened_at")
-    stage = F.when(F.col("last_click") >= opened_at, 3).when(opened_at.isNotNull(), 2).otherwise(1)
-    stages = delivered.join(open_delays(events), SEND, "left").select(*SEND, stage.alias("stage"))
+    sends = materialize(with_campaign(delivered, describe_campaigns(campaigns, sent), "segment", keys_like=events))
+    opened_at = F.col("event_time")
+    opens = skew_join(of_type(events, OPENED).select(*SEND, opened_at), sends, SEND)
+    stage = F.when(opened_at < F.col("sent_at"), 1).when(F.col("last_click") >= opened_at, 3).otherwise(2)
     return (
-        with_campaign(stages, describe_campaigns(campaigns, sent), "segment", keys_like=events)
+        sends.select("segment", "contact_id", F.lit(1).alias("stage"))
+        .union(opens.select("segment", "contact_id", stage))
         .groupBy("segment", "contact_id")
         .agg(F.max("stage").alias("stage"))
         .groupBy("segment")

@@ -130,8 +130,8 @@ class Listing:
 
 
 def listings_of(data: Dataset) -> list[Listing]:
-    """The contact listing and the campaign listing of a dataset."""
-    return [Listing.from_log(data.read(collection.log_table), collection) for collection in COLLECTIONS]
+    """The contact listing and the campaign listing of a dataset, each decoded once."""
+    return [Listing.from_log(data.read(listed.log_table), listed).materialized() for listed in COLLECTIONS]
 
 
 def listed_contacts(listing: Listing) -> DataFrame:

@@ -48,5 +48,15 @@ def test_bodies_are_parsed_once_and_without_python(spark, awkward_dir, name):
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("name", ["paging_audit", "plan_page_requests"])
+def test_listing_jobs_work_on_pages_that_are_already_decoded(spark, awkward_dir, name):
+    assert "from_json(" not in plan_of(jobs()[name](spark, awkward_dir))
+
+
+def test_the_funnel_reads_only_the_opens_once_it_has_the_sends(spark, awkward_dir):
+    plan = plan_of(jobs()["segment_funnel"](spark, awkward_dir))
+    assert plan.count("mail_events.parquet") == 1 and "EqualTo(event_type,opened)" in plan
+
+
 def test_top_links_are_limited_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(jobs()["top_links"](spark, awkward_dir)))
