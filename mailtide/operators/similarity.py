@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mailtide.operators.graphs import connected_components
 from mailtide.operators.joins import fan_out_join, skew_join
 from mailtide.operators.running import rank_by_count
-from mailtide.storage.scratch import materialize
+from mailtide.storage.scratch import LoopState, materialize
 
 _PAIR = ["set_id_a", "size_a", "set_id_b", "size_b"]
 
@@ -56,11 +56,12 @@ class SimilarSets:
     def __init__(self, memberships: DataFrame, likeness: Likeness, shard_items: int = 4_096):
         self._likeness = likeness
         self._shard_items = shard_items
-        memberships = materialize(memberships.toDF("set_id", "item"))
+        stored = LoopState(memberships.toDF("set_id", "item"))
         takes_part = F.col("size") >= max(likeness.min_size, likeness.min_shared)
-        self._sets = materialize(_find_originals(memberships, takes_part))
+        self._sets = materialize(_find_originals(stored.rows, takes_part))
         self._originals = self._sets.where(takes_part & (F.col("set_id") == F.col("original"))).drop("original")
-        self._members = materialize(skew_join(memberships, self._originals, "set_id"))
+        self._members = materialize(skew_join(stored.rows, self._originals, "set_id"))
+        stored.discard()
 
     def exact_pairs(self) -> DataFrame:
         """Every pair of alike sets, lower id first: `set_a`, `set_b`, `shared` and `similarity`."""
