@@ -1,11 +1,14 @@
 """The learned models beat their baselines on held-out data and never look ahead."""
 
 from datetime import date
+from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from mailtide.definitions import definition
+from mailtide.plans.models import lapse, subjects
 from mailtide.plans.models.fitting import DEFAULT_CUTOFF, known_before
 from mailtide.plans.models.lapse import predict_lapse
 from mailtide.plans.models.late_opens import forecast_final_opens
@@ -87,6 +90,24 @@ def test_lapse_predictions_ignore_events_from_the_cutoff_on(awkward):
     assert_rows(predict_lapse(awkward.events).drop("lapsed"), rows_of(without_later.drop("lapsed")))
 
 
+def test_the_lapse_model_learns_from_the_days_that_are_asked_for(spark):
+    events = frame(spark, "mail_events", [event("opened", 1, 5, "2022-09-01")])
+    with patch.object(lapse, "fit_logistic", wraps=lapse.fit_logistic) as fit:
+        predict_lapse(events, training_days=6, days_between=7)
+    days = sorted(day for (day,) in rows_of(fit.call_args.args[0].select("as_of")))
+    assert days == [date(2022, 9, 28), *(date(2022, 10, day) for day in (5, 12, 19, 26)), date(2022, 11, 2)]
+
+
+def test_the_space_of_subject_words_grows_with_the_vocabulary(spark):
+    words = list(map("".join, product("abcdefghijkl", repeat=4)))
+    wordings = [" ".join(words[number::200]) for number in range(200)]
+    campaigns = frame(spark, "campaigns", [campaign(n, "2022-06-01", text) for n, text in enumerate(wordings)])
+    events = frame(spark, "mail_events", [event("delivered", 1, number) for number in range(200)])
+    with patch.object(subjects, "HashingTF", wraps=subjects.HashingTF) as hashing:
+        predict_subject_rate(events, campaigns)
+    assert hashing.call_args.kwargs["numFeatures"] >= 3 * len(words)
+
+
 def test_subject_predictions_beat_the_mean_rate(sample):
     rows = beside(
         predict_subject_rate(sample.events, sample.campaigns),
