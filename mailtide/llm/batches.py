@@ -127,14 +127,13 @@ class Words:
 
     def windows(self, length: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the fingerprint of every `length` consecutive words of one text."""
-        spellings = self.vocabulary.cast(pa.binary()).to_pylist()
+        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         digests = map(xxhash.xxh3_64_intdigest, spellings, repeat(seed))
-        hashes = np.fromiter(digests, np.uint64, len(spellings))[self.codes]
-        count, owners = max(0, len(hashes) - length + 1), self.owners()
-        names = hashes[:count]
-        for offset in range(1, length):
-            names = joint_name(names, hashes[offset : offset + count])
-        starts = np.flatnonzero(owners[:count] == owners[length - 1 :])
+        names, covered = np.fromiter(digests, np.uint64, len(spellings))[self.codes], 1
+        while step := min(covered, length - covered):
+            names, covered = joint_name(names[:-step], names[step:]), covered + step
+        owners = self.owners()
+        starts = np.flatnonzero(owners[: len(names)] == owners[length - 1 :])
         return starts, names[starts]
 
 

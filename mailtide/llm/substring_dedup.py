@@ -39,7 +39,8 @@ _TEXT_BYTES_PER_WORD = 6
 _FEWEST_BUCKET_ENTRIES, _MOST_BUCKET_ENTRIES = 10_000, 1_000_000
 
 # A window: its fingerprint and its place in its chunk; at the deciding level also its check and earliest known holder.
-_ENTRY = np.dtype([("name", "<u8"), ("place", "<u4"), ("check", "<u4"), ("first_id", "<i8")])
+_ENTRY = np.dtype([("name", "<u8"), ("place", "<u4")])
+_DECIDING_ENTRY = np.dtype([*_ENTRY.descr, ("check", "<u4"), ("first_id", "<i8")])
 
 # Entries on their way to or from a bucket. The one parcel of a chunk that has its `ledger` passes unchanged.
 _PARCELS = pa.schema({"chunk": pa.int64(), "bucket": pa.int64(), "entries": pa.binary(), "ledger": pa.binary()})
@@ -56,6 +57,10 @@ class _Level:
     buckets: int
     decides: bool
 
+    @property
+    def entry(self) -> np.dtype:
+        return _DECIDING_ENTRY if self.decides else _ENTRY
+
 
 @dataclass
 class _Ledger:
@@ -111,8 +116,11 @@ def _find_repeats(texts: DataFrame, window: int, first_length: int) -> DataFrame
         buckets = max(entries / _MOST_BUCKET_ENTRIES, min(4 * tasks, entries / _FEWEST_BUCKET_ENTRIES), 1)
         return _Level(length, math.ceil(buckets), decides=length == window)
 
-    def repeated(candidates: DataFrame) -> DataFrame:
-        return candidates.groupBy("bucket").applyInArrow(_keep_repeated, parcels)
+    def repeated(candidates: DataFrame, level: _Level) -> DataFrame:
+        def answer_bucket(bucket: pa.Table) -> pa.Table:
+            return _keep_repeated(level, bucket)
+
+        return candidates.groupBy("bucket").applyInArrow(answer_bucket, parcels)
 
     def extended(repeats: DataFrame, level: _Level, longer: _Level) -> DataFrame:
         def extend_chunk(chunk: pa.Table) -> pa.Table:
@@ -124,10 +132,10 @@ def _find_repeats(texts: DataFrame, window: int, first_length: int) -> DataFrame
     level = level_for(first_length, text_bytes / _TEXT_BYTES_PER_WORD)
     # Sorting makes a task that is run again cut the same chunks.
     first = texts.sortWithinPartitions(*KEY).mapInArrow(partial(_first_windows, level), parcels)
-    survivors = LoopState(repeated(first), entries=F.sum(F.length("entries")) / _ENTRY.itemsize)
-    while entries := survivors.figures["entries"]:
+    survivors = LoopState(repeated(first, level), entry_bytes=F.sum(F.length("entries")))
+    while entries := (survivors.figures["entry_bytes"] or 0) // level.entry.itemsize:
         longer = level_for(min(2 * level.length, window) if level.length < window else 2 * level.length, entries)
-        survivors.advance(repeated(extended(survivors.rows, level, longer)))
+        survivors.advance(repeated(extended(survivors.rows, level, longer), longer))
         level = longer
 
     ledgers = survivors.rows.select("ledger").dropna()
@@ -151,11 +159,11 @@ def _first_windows(level: _Level, batches: Iterable[pa.RecordBatch]) -> Iterator
         yield from _dispatch(chunk, ledger, names, checks, starts + words.owners()[starts], level).to_batches()
 
 
-def group_windows(names: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def group_windows(names: np.ndarray, checks: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order by name in which windows of one name and check are neighbours, and each such run's start and length."""
     order = np.argsort(names)
     starts, sizes = runs(names[order])
-    if checks.any() and (checks[order] != checks[order[starts]].repeat(sizes)).any():
+    if checks is not None and (checks[order] != checks[order[starts]].repeat(sizes)).any():
         order = np.lexsort((checks, names))
         starts = np.union1d(starts, run_starts(checks[order]))
         sizes = np.diff(starts, append=len(names))
@@ -166,9 +174,9 @@ def _dispatch(
     chunk: int, ledger: _Ledger, names: np.ndarray, checks: np.ndarray | None, places: np.ndarray, level: _Level
 ) -> pa.Table:
     """Send each distinct window to its bucket. Those repeated within the chunk survive anyway, with the ledger."""
-    checks = checks.astype(np.uint32) if level.decides else np.zeros(len(names), np.uint32)
+    checks = checks.astype(np.uint32) if level.decides else None
     order, starts, sizes = group_windows(names, checks)
-    entries = np.zeros(len(names), _ENTRY)
+    entries = np.empty(len(names), level.entry)
     entries["name"], entries["place"] = names[order], places[order]
     if level.decides:
         holders = ledger.doc_ids[ledger.owners(places)][order]
@@ -188,24 +196,25 @@ def _dispatch(
     return pa.table(columns, _PARCELS)
 
 
-def _keep_repeated(parcels: pa.Table) -> pa.Table:
+def _keep_repeated(level: _Level, parcels: pa.Table) -> pa.Table:
     """Answer each chunk with those of its windows that another chunk has too, and who has them first."""
     if parcels["ledger"][0].is_valid:
         return parcels
     packed = parcels["entries"].to_pylist()
-    entries = _unpack(packed)
-    senders = np.repeat(np.arange(len(packed)), [len(parcel) // _ENTRY.itemsize for parcel in packed])
-    is_repeated = _share_first_ids(entries)
+    entries = _unpack(packed, level.entry)
+    senders = np.repeat(np.arange(len(packed)), [len(parcel) // entries.itemsize for parcel in packed])
+    is_repeated = _compare(level, entries)
     entries, senders = entries.compress(is_repeated), senders[is_repeated]
     firsts, counts = runs(senders)
     answers = [_pack(entries[first : first + count]) for first, count in zip(firsts, counts, strict=True)]
     return parcels.take(senders[firsts]).set_column(2, "entries", pa.array(answers, pa.binary()))
 
 
-def _share_first_ids(entries: np.ndarray) -> np.ndarray:
-    """Give all entries of one window their smallest `first_id`; returns which entries are not alone."""
-    order, starts, sizes = group_windows(entries["name"], entries["check"])
-    entries["first_id"][order] = np.repeat(np.minimum.reduceat(entries["first_id"][order], starts), sizes)
+def _compare(level: _Level, entries: np.ndarray) -> np.ndarray:
+    """Which entries are not alone. At the deciding level, all those of one window get their smallest `first_id`."""
+    order, starts, sizes = group_windows(entries["name"].copy(), entries["check"].copy() if level.decides else None)
+    if level.decides:
+        entries["first_id"][order] = np.repeat(np.minimum.reduceat(entries["first_id"][order], starts), sizes)
     is_shared = np.empty(len(entries), bool)
     is_shared[order] = np.repeat(sizes > 1, sizes)
     return is_shared
@@ -214,9 +223,9 @@ def _share_first_ids(entries: np.ndarray) -> np.ndarray:
 def _extend(level: _Level, longer: _Level, parcels: pa.Table) -> pa.Table:
     """Record a chunk's repeated windows, and join them in pairs into the candidates of the next level."""
     ledger = _Ledger.load(parcels["ledger"].drop_null()[0].as_py())
-    entries = _unpack(parcels["entries"].to_pylist())
+    entries = _unpack(parcels["entries"].to_pylist(), level.entry)
     if level.decides:
-        _share_first_ids(entries)
+        _compare(level, entries)
     order = np.argsort(entries["place"])
     entries = entries.take(order[run_starts(entries["place"][order])])
     places, names = entries["place"].astype(np.int64), entries["name"]
@@ -242,12 +251,12 @@ def _covered(starts: np.ndarray, length: int) -> np.ndarray:
 
 def _pack(entries: np.ndarray) -> bytes:
     """Byte plane by byte plane, so that the shuffle's compression drops the planes that hardly vary."""
-    return entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes()
+    return entries.view(np.uint8).reshape(-1, entries.itemsize).T.flatten().tobytes()
 
 
-def _unpack(packed: list[bytes]) -> np.ndarray:
-    planes = np.hstack([np.frombuffer(parcel, np.uint8).reshape(_ENTRY.itemsize, -1) for parcel in packed])
-    return planes.T.flatten().view(_ENTRY)
+def _unpack(packed: list[bytes], entry: np.dtype) -> np.ndarray:
+    planes = np.hstack([np.frombuffer(parcel, np.uint8).reshape(entry.itemsize, -1) for parcel in packed])
+    return planes.T.flatten().view(entry)
 
 
 def _findings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
