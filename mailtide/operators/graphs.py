@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             contracted = joined.drop(end).withColumnRenamed("leader", end)
         links.advance(_distinct_links(contracted))
 
-    labels = contractions.pop() if contractions else links.rows
+    labels = contractions.pop() if contractions else materialize(links.rows)
+    links.discard()
     for leaders in reversed(contractions):
         followed = skew_join(leaders, labels.toDF("leader", "final"), "leader", "left")
         labels = followed.select("node", F.coalesce("final", "leader"))

@@ -10,7 +10,7 @@ from mailtide.operators.similarity import Likeness, SimilarSets
 from mailtide.plans.sends import distinct_pairs
 from mailtide.schemas import DELIVERED, OPENED
 from mailtide.sources.dataset import Dataset
-from mailtide.storage.scratch import materialize
+from mailtide.storage.scratch import result_only
 
 SAME_AUDIENCE = Likeness(Fraction(3, 4), min_shared=5)
 SAME_READING = Likeness(Fraction(7, 10), min_size=10)
@@ -22,7 +22,7 @@ def _audiences(events: DataFrame, likeness: Likeness) -> SimilarSets:
 
 def similar_campaign_audiences(events: DataFrame, likeness: Likeness = SAME_AUDIENCE) -> DataFrame:
     """Every pair of campaigns whose recipients are alike, with their exact overlap."""
-    pairs = _audiences(events, likeness).exact_pairs()
+    pairs = result_only(events.sparkSession, lambda: _audiences(events, likeness).exact_pairs())
     return pairs.toDF("campaign_a", "campaign_b", "shared_contacts", "similarity")
 
 
@@ -31,7 +31,8 @@ def mailing_series(events: DataFrame, likeness: Likeness = SAME_AUDIENCE) -> Dat
 
     The service exports no mailing lists, but a list drifts slowly, so its campaigns form a chain.
     """
-    chained = materialize(_audiences(events, likeness).chains().toDF("campaign_id", "chain"))
+    chains = result_only(events.sparkSession, lambda: _audiences(events, likeness).chains())
+    chained = chains.toDF("campaign_id", "chain")
     series = chained.groupBy("chain").agg(F.min("campaign_id").alias("series_id"), F.count("*").alias("series_size"))
     return skew_join(chained, series, "chain").drop("chain")
 
@@ -41,7 +42,8 @@ def approx_lookalike_readers(events: DataFrame, likeness: Likeness = SAME_READIN
 
     Every pair given is checked exactly; at the default threshold about 3 in 1,000 may be missed.
     """
-    pairs = SimilarSets(distinct_pairs(events, OPENED), likeness).likely_pairs()
+    opened = distinct_pairs(events, OPENED)
+    pairs = result_only(events.sparkSession, lambda: SimilarSets(opened, likeness).likely_pairs())
     return pairs.toDF("contact_a", "contact_b", "shared_campaigns", "similarity")
 
 

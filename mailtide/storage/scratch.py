@@ -5,7 +5,7 @@ a true size, and lets each later reader prune columns.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -65,8 +65,19 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that several later steps read."""
-    spark, passing = rows.sparkSession, _step_folder.get()
-    return write_and_read(rows, FreshFolder(spark, passing.path, "step").path if passing else workspace(spark, "step"))
+    return write_and_read(rows, _step_path(rows.sparkSession))
+
+
+def result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` gives, and free the steps that it materialized on the way."""
+    path = _step_path(spark)
+    with passing_steps(spark):
+        return write_and_read(compute(), path)
+
+
+def _step_path(spark: SparkSession) -> str:
+    passing = _step_folder.get()
+    return FreshFolder(spark, passing.path, "step").path if passing else workspace(spark, "step")
 
 
 @contextmanager

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from mailtide.definitions import definition
 from mailtide.schemas import TABLES
 from mailtide.sources.periods import DEFAULT_PERIODS, Period
+from mailtide.storage.scratch import workspace
 
 FETCHED_AT = datetime(2023, 3, 20, 1, 0)
 
@@ -154,3 +155,8 @@ def plan_of(result: DataFrame) -> str:
 def text_written_below(folder: str | Path) -> str:
     """Every value of every Parquet file below `folder`, as one text."""
     return "".join(str(pq.ParquetFile(path).read().to_pylist()) for path in Path(folder).rglob("part-*.parquet"))
+
+
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The folders in this application's scratch space that hold Parquet files."""
+    return {file.parent for file in Path(workspace(spark, "unused").removeprefix("file:")).parent.rglob("*.parquet")}
