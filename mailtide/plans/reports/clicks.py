@@ -12,6 +12,7 @@ from mailtide.plans.campaign_facts import is_type, of_type
 from mailtide.plans.sends import SEND, send_times
 from mailtide.schemas import CLICKED, OPENED
 from mailtide.sources.dataset import Dataset
+from mailtide.storage.scratch import materialize
 
 
 def link_clicks(events: DataFrame) -> DataFrame:
@@ -87,14 +88,13 @@ def click_attribution(events: DataFrame) -> DataFrame:
     it. No click is ever paired with every open.
     """
     is_click, time = F.col("is_click"), F.col("event_time")
-    timeline = (
+    timeline = materialize(
         of_type(events, OPENED, CLICKED)
         .select(*SEND, time, is_type(CLICKED).alias("is_click"), F.when(is_type(CLICKED), F.col("link")).alias("link"))
         .distinct()
-        .withColumns({"opens": flag(~is_click), "opened_at": F.when(~is_click, time)})
     )
     looked_back = with_preceding(
-        timeline,
+        timeline.withColumns({"opens": flag(~is_click), "opened_at": F.when(~is_click, time)}),
         SEND,
         [time_slot(time, MINUTE)],
         ["event_time", "is_click"],

@@ -9,7 +9,7 @@ from mailtide.catalog import jobs
 from mailtide.plans.reports.loyalty import loyalty_by_segment
 from mailtide.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SMALL_INPUT_BYTES, configured
 from mailtide.sources.dataset import Dataset
-from tests.support import plan_of
+from tests.support import plan_of, scratch_tables
 
 
 def test_the_loyalty_report_reads_only_what_it_needs(spark, awkward_dir):
@@ -60,3 +60,14 @@ def test_the_funnel_reads_only_the_opens_once_it_has_the_sends(spark, awkward_di
 
 def test_top_links_are_limited_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(jobs()["top_links"](spark, awkward_dir)))
+
+
+def test_clicks_are_attributed_from_the_stored_timeline(spark, awkward_dir):
+    assert "mail_events.parquet" not in plan_of(jobs()["click_attribution"](spark, awkward_dir))
+
+
+@pytest.mark.parametrize("name", ["similar_campaign_audiences", "mailing_series", "approx_lookalike_readers"])
+def test_set_similarity_keeps_only_its_result_in_scratch_space(spark, awkward_dir, name):
+    before = scratch_tables(spark)
+    jobs()[name](spark, awkward_dir).collect()
+    assert len(scratch_tables(spark) - before) == 1
