@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact and pack.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on everything
-that the stage before it kept. All but the last return the columns of the documents they were given.
+that the stage before it kept. All but the last return the columns of the documents they were given,
+whatever their names, and recount `n_chars` if they change texts. An empty table gives an empty one,
+and a document without an id counts as the latest.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from mailtide.llm.packing import cut_pieces, pack_pieces, word_tokenizer
 from mailtide.llm.personal_data import redact_personal_data
 from mailtide.llm.quality import fit_quality_model, judge_quality
 from mailtide.llm.simhash import drop_near_duplicates
-from mailtide.storage.scratch import LoopState
+from mailtide.storage.scratch import LoopState, passing_steps
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,24 +26,33 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the blocks of lines that earlier documents hold, and the documents that have no other line."""
+    """Delete the blocks of lines that earlier documents hold, and the documents that have no other line.
+
+    Null, empty and blank texts have no line and so go too. Repeated rows take nothing from each other.
+    """
     table = Carrier(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     remaining = remove_common_blocks(table.rows).where(F.col("n_removed_lines") < F.col("n_lines"))
     return _recounted(table.restore(remaining, "text"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest document of each group of near duplicates."""
+    """Keep the earliest document of each group of near duplicates.
+
+    Repeated rows leave one, and so do all the null, empty and blank texts together.
+    """
     return drop_near_duplicates(docs, shingle_words=3, distance=3)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and credentials by placeholders. Every document stays."""
+    """Replace personal data and credentials by placeholders. Every row stays; a null text becomes empty."""
     return _recounted(redact_personal_data(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 4,096 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 4,096 tokens.
+
+    A null or empty text is one piece with only the end id, and a repeated row is packed each time.
+    """
     # Fewer words are remembered than usual, because the earlier stages have already grown each executor.
     pieces = cut_pieces(docs, word_tokenizer(), by_word=True, remembered_words=340_000)
     packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
@@ -64,7 +75,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to the folder's documents. Each result is written as Parquet and read again by the next."""
     first, *others = (stage for _, stage in STAGES)
-    kept = LoopState(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
+    with passing_steps(spark):
+        kept = LoopState(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
     for stage in others:
-        kept.advance(stage(spark, kept.rows, sf_dir))
+        with passing_steps(spark):
+            kept.advance(stage(spark, kept.rows, sf_dir))
     return kept.rows
