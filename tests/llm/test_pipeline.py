@@ -1,11 +1,12 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from mailtide.storage.scratch import materialize
 from tests.llm import corpora
 from tests.llm.corpora import prose
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, scratch_tables
 
 NO_LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}).empty_table()
 
@@ -32,6 +33,32 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert set(rows_of(packed.select("doc_id"))) == set(rows_of(filtered[-1].select("doc_id")))
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("line_dedup", [-5, 9_003, 9_004, 9_004, 9_004, 9_005]),
+        ("simhash_near_dedup", [-5, 9_000, 9_003, 9_004, 9_004, 9_005]),
+        ("pii_redaction", [doc_id for doc_id, _ in corpora.odd_documents()]),
+        ("best_fit_packing", [doc_id for doc_id, _ in corpora.odd_documents()]),
+    ],
+)
+def test_a_later_stage_takes_the_odd_rows_that_the_first_would_drop(spark, tmp_path, name, ids):
+    docs = corpora.with_clashes(corpora.documents(spark, corpora.odd_documents()))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    one_per_document = result.where("piece = 0") if name == "best_fit_packing" else result
+    assert_rows(one_per_document.select("doc_id"), [(doc_id,) for doc_id in ids])
+
+
+def test_the_sample_is_packed_without_gaps_and_the_steps_of_the_stages_are_freed(spark, data_root):
+    before, filled = scratch_tables(spark), {}
+    packed = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
+    for sequence, offset, length in sorted(rows_of(packed.select("sequence_id", "offset", "length"))):
+        assert offset == filled.get(sequence, 0)
+        filled[sequence] = offset + length
+    assert max(filled.values()) <= 4_096
+    assert not [table for table in scratch_tables(spark) - before if table.name.startswith("step")]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     pq.write_table(NO_LABELS, tmp_path / "labels.parquet")
     pq.write_table(pa.schema({"doc_id": pa.int64(), "text": pa.string()}).empty_table(), tmp_path / "documents.parquet")
