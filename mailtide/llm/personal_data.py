@@ -28,8 +28,12 @@ from mailtide.storage.scratch import LoopState, materialize
 
 KINDS = (*RULE_KINDS, IDENTIFIER)
 
-# Words that announce a credential or a personal number: the patterns that are trusted from the start.
-CUE_WORDS = ("password", "passwd", "token", "secret", "apikey", "ssn", "passport", "iban")
+# One or two words that announce a credential or a personal number: the patterns that are trusted from the start.
+# Case and the marks between words do not matter, so "api key" also covers `API_KEY=` and `api-key:`.
+CUE_WORDS = (
+    *("password", "passwd", "token", "bearer", "secret", "apikey", "api key", "access key", "secret key"),
+    *("ssn", "security number", "passport", "passport number", "iban", "account number"),
+)
 
 _MENTIONS = pa.schema(
     {

@@ -86,6 +86,12 @@ def test_given_seeds_induce_patterns_but_copies_of_one_sentence_do_not(spark):
     assert_rows(graph.trusted.select("pattern"), [("member _",), ("^ member _",)])
 
 
+def test_cues_of_two_words_are_recognised_in_any_spelling(spark):
+    texts = ["API_KEY=ab12cd34", 'secret-key: "zz99yy88"', "Account number 0012345678", "sort key 20240101"]
+    found = identifiers(find_personal_data(documents(spark, enumerate(texts))))
+    assert found == {"ab12cd34", "zz99yy88", "0012345678"}
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_redaction_of_odd_rows(spark):
     text = "😀 10.0.0.1@b.de, 4111 1111 1111 1111 or +1 (555) 010-0199; password=x1y2z3w4 and 999.1.1.1"
