@@ -2,8 +2,9 @@
 
 A rare line pairs a document with the earliest one that holds it, so a group of n copies gives
 n - 1 pairs. Each pair is aligned by patience diff over line hashes, on the stretch around its shared
-rare lines. A frequent line says nothing about which documents overlap, so it pairs none: it
-simply counts as common in every document after the first that holds it.
+rare lines. A rare line that this leaves unmatched pairs its document with every earlier text that holds
+it, and those pairs are aligned whole. A frequent line says nothing about which documents overlap, so it
+pairs none: it simply counts as common in every document after the first that holds it.
 """
 
 from bisect import bisect_left
@@ -22,7 +23,7 @@ from mailtide.storage.scratch import materialize
 
 _PARTNER = ("partner_id", "partner_variant")
 
-# A pair is aligned this many lines beyond its outermost shared rare lines, so that a long document is not copied
+# A first pair is aligned this many lines beyond its outermost shared rare lines, so that a long document is not copied
 # whole to each of its partners. A common line further out has its own earliest holder and is aligned with that.
 _CONTEXT_LINES = 32
 
@@ -54,14 +55,18 @@ def _common_lines(texts: DataFrame, rare_occurrences: int) -> DataFrame:
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     hashes = F.transform(F.array_remove(trimmed, ""), lambda line: F.xxhash64(line))
     sketches = materialize(texts.select(*KEY, hashes.alias("hashes")).dropDuplicates(list(KEY)))
-    shared = materialize(_lines_seen_before(sketches))
+    repeated = materialize(_repeated_lines(sketches))
+    shared = repeated.where(F.col("partner_id") < F.col("doc_id"))
     is_rare = F.col("occurrences") <= rare_occurrences
-    common = _aligned_lines(shared.where(is_rare), sketches).union(shared.where(~is_rare).select(*KEY, "place"))
+    aligned = materialize(_aligned_lines(shared.where(is_rare), sketches))
+    unmatched = materialize(shared.where(is_rare).join(aligned, [*KEY, "place"], "left_anti").select(*KEY, "line"))
+    realigned = _aligned_with_all_holders(unmatched, repeated.where(is_rare), sketches)
+    common = aligned.union(realigned).union(shared.where(~is_rare).select(*KEY, "place"))
     return common.groupBy(*KEY).agg(F.collect_set("place").alias("common"))
 
 
-def _lines_seen_before(sketches: DataFrame) -> DataFrame:
-    """The lines that an earlier document holds, with the earliest such partner and the first and last place there.
+def _repeated_lines(sketches: DataFrame) -> DataFrame:
+    """Each occurrence of a repeated `line`, with its earliest holder as partner and the first and last place there.
 
     A document's outer lines count once more under a hash of all its lines. That pairs a copy with
     its original even if every single line has a still earlier holder.
@@ -76,7 +81,7 @@ def _lines_seen_before(sketches: DataFrame) -> DataFrame:
     )
     holders = counted.where(F.col("occurrences") > 1).select("line", "occurrences", "first.*", -F.col("last.negated"))
     named = holders.toDF("line", "occurrences", *_PARTNER, "partner_first", "partner_last")
-    return skew_join(lines, named, "line").where(F.col("partner_id") < F.col("doc_id")).drop("line")
+    return skew_join(lines, named, "line")
 
 
 def _aligned_lines(rare_lines: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -97,6 +102,18 @@ def _aligned_lines(rare_lines: DataFrame, sketches: DataFrame) -> DataFrame:
     return with_both.select(*KEY, F.explode(matched).alias("place"))
 
 
+def _aligned_with_all_holders(unmatched: DataFrame, rare_lines: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The places that align with any earlier holder of an `unmatched` line. Of equal texts the earliest is enough."""
+    holders = rare_lines.groupBy("line", F.col("variant").alias("partner_variant")).agg(
+        F.min("doc_id").alias("partner_id")
+    )
+    earlier = unmatched.join(holders, "line").where(F.col("partner_id") < F.col("doc_id"))
+    pairs = materialize(earlier.select(*KEY, *_PARTNER).distinct())
+    with_earlier = skew_join(pairs, sketches.toDF(*_PARTNER, "earlier"), _PARTNER)
+    matched = per_row(_matched_places, "array<int>")("earlier", "hashes", F.lit(0))
+    return skew_join(with_earlier, sketches, KEY).select(*KEY, F.explode(matched).alias("place"))
+
+
 def _matched_places(earlier: list[int], later: list[int], first: int) -> list[int]:
     return [first + place for _, place in patience_matches(earlier, later)]
 

@@ -1,3 +1,4 @@
+import random
 from itertools import pairwise
 
 import pytest
@@ -56,6 +57,24 @@ def test_a_line_in_every_document_stays_only_in_the_first(spark, rare_occurrence
     assert_rows(result.select("doc_id", "text"), [rows[0], *[(n, text_of(100 + n)) for n in range(1, 60)]])
 
 
+def test_a_block_that_crosses_in_its_first_holders_is_aligned_with_a_later_one(spark):
+    texts = [text_of(1, 2, 3), text_of(1, 2, 3), text_of(1, 2, 3, 10), text_of(11, 1), text_of(2, 3, 12, 1)]
+    result = remove_common_blocks(documents(spark, enumerate(texts)))
+    assert_rows(result.select("doc_id", "text"), list(enumerate([texts[0], "", text_of(10), text_of(11), text_of(12)])))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_shuffled_lines_go_as_if_every_pair_of_documents_were_aligned(spark):
+    chance = random.Random(0)
+    corpus = [chance.choices(range(60), k=chance.randint(1, 12)) for _ in range(50)]
+    expected = []
+    for n, lines in enumerate(corpus):
+        common = {place for earlier in corpus[:n] for _, place in patience_matches(earlier, lines)}
+        expected.append((n, text_of(*[line for place, line in enumerate(lines) if place not in common])))
+    result = remove_common_blocks(documents(spark, [(n, text_of(*lines)) for n, lines in enumerate(corpus)]))
+    assert_rows(result.select("doc_id", "text"), expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_common_blocks(documents(spark, [])).isEmpty()
 
