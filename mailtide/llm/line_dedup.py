@@ -28,8 +28,18 @@ _PARTNER = ("partner_id", "partner_variant")
 _CONTEXT_LINES = 32
 
 
-def remove_common_blocks(docs: DataFrame, min_block_words: int = 5, rare_occurrences: int = 100) -> DataFrame:
-    """Delete from `text` each run of common lines that has at least `min_block_words` words.
+def remove_common_blocks(
+    docs: DataFrame,
+    min_block_words: int = 5,
+    rare_occurrences: int = 100,
+    long_block_bytes: int = 30,
+    boilerplate_texts: int = 10,
+) -> DataFrame:
+    """Delete from `text` each run of common lines, unless it may match by chance.
+
+    A run is no chance match if it has `min_block_words` words, or `long_block_bytes` bytes of UTF-8
+    (which weighs a Chinese character as three letters), or a line that `boilerplate_texts` distinct
+    texts hold, or if it is the whole document.
 
     Lines end at a line feed and are compared without the white space around them. Blank lines are
     not compared and go only from inside a deleted block. A line is rare if the corpus has it at most
@@ -38,11 +48,11 @@ def remove_common_blocks(docs: DataFrame, min_block_words: int = 5, rare_occurre
     of line numbers from 0, end exclusive. A null or empty text has no lines; a later copy ends up empty.
     """
     table = Documents(docs)
-    rows = table.beside(_common_lines(keyed(docs), rare_occurrences))
+    rows = table.beside(_common_lines(keyed(docs), rare_occurrences, boilerplate_texts))
     result = "struct<text: string, lines: long, removed: long, blocks: array<struct<start: int, end: int>>>"
-    delete = per_row(partial(_delete_blocks, min_block_words), result)
+    delete = per_row(partial(_delete_blocks, min_block_words, long_block_bytes), result)
     return table.restore(
-        rows.withColumn("cut", delete("text", "common")),
+        rows.withColumn("cut", delete("text", "common", "boilerplate")),
         text=F.col("cut.text"),
         n_lines=F.col("cut.lines"),
         n_removed_lines=F.col("cut.removed"),
@@ -50,8 +60,8 @@ def remove_common_blocks(docs: DataFrame, min_block_words: int = 5, rare_occurre
     )
 
 
-def _common_lines(texts: DataFrame, rare_occurrences: int) -> DataFrame:
-    """Per `KEY`, the places of its `common` lines among those that have a word."""
+def _common_lines(texts: DataFrame, rare_occurrences: int, boilerplate_texts: int) -> DataFrame:
+    """Per `KEY`, the places of its `common` and of its `boilerplate` lines among those that have a word."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
     hashes = F.transform(F.array_remove(trimmed, ""), lambda line: F.xxhash64(line))
     sketches = materialize(texts.select(*KEY, hashes.alias("hashes")).dropDuplicates(list(KEY)))
@@ -62,7 +72,17 @@ def _common_lines(texts: DataFrame, rare_occurrences: int) -> DataFrame:
     unmatched = materialize(shared.where(is_rare).join(aligned, [*KEY, "place"], "left_anti").select(*KEY, "line"))
     realigned = _aligned_with_all_holders(unmatched, repeated.where(is_rare), sketches)
     common = aligned.union(realigned).union(shared.where(~is_rare).select(*KEY, "place"))
-    return common.groupBy(*KEY).agg(F.collect_set("place").alias("common"))
+    boilerplate = skew_join(shared, _widely_held(repeated, boilerplate_texts), "line", "left_semi")
+    places = common.unionByName(boilerplate.select(*KEY, F.col("place").alias("boilerplate")), allowMissingColumns=True)
+    return places.groupBy(*KEY).agg(
+        F.collect_set("place").alias("common"), F.collect_set("boilerplate").alias("boilerplate")
+    )
+
+
+def _widely_held(repeated: DataFrame, texts: int) -> DataFrame:
+    """Each `line` that at least so many distinct `texts` hold."""
+    holders = repeated.where(F.col("occurrences") >= texts).select("line", "variant").distinct()
+    return holders.groupBy("line").count().where(F.col("count") >= texts).select("line")
 
 
 def _repeated_lines(sketches: DataFrame) -> DataFrame:
@@ -171,13 +191,25 @@ def _longest_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return longest[::-1]
 
 
-def _delete_blocks(min_words: int, text: str, common: list[int] | None) -> tuple[str, int, int, list[tuple]]:
+def _delete_blocks(
+    min_words: int, long_bytes: int, text: str, common: list[int] | None, boilerplate: list[int] | None
+) -> tuple[str, int, int, list[tuple]]:
     lines, is_common = text.encode().split(b"\n"), set(common or ()).__contains__
     worded = [number for number, line in enumerate(lines) if line.strip()]
+    widely_held = {worded[place] for place in boilerplate or ()}
+
+    def is_no_chance(numbers: list[int]) -> bool:
+        return (
+            len(numbers) == len(worded)
+            or not widely_held.isdisjoint(numbers)
+            or sum(len(lines[number].strip()) for number in numbers) >= long_bytes
+            or sum(len(lines[number].split(None, min_words)) for number in numbers) >= min_words
+        )
+
     kept, blocks, removed, resume = [], [], 0, 0
     for in_block, places in groupby(range(len(worded)), is_common):
         numbers = [worded[place] for place in places]
-        if in_block and sum(len(lines[number].split(None, min_words)) for number in numbers) >= min_words:
+        if in_block and is_no_chance(numbers):
             kept += lines[resume : numbers[0]]
             resume = numbers[-1] + 1
             blocks.append((numbers[0], resume))

@@ -75,6 +75,24 @@ def test_shuffled_lines_go_as_if_every_pair_of_documents_were_aligned(spark):
     assert_rows(result.select("doc_id", "text"), expected)
 
 
+@pytest.mark.parametrize("rare_occurrences", [5, 1_000])
+def test_a_short_footer_of_many_documents_stays_only_in_the_first(spark, rare_occurrences):
+    rows = [(n, text_of(100 + n, "", "All rights reserved.")) for n in range(10)]
+    result = remove_common_blocks(documents(spark, rows), rare_occurrences=rare_occurrences)
+    assert_rows(result.select("doc_id", "text"), [rows[0], *[(n, text_of(100 + n, "")) for n in range(1, 10)]])
+
+
+def test_a_block_of_few_words_stays_only_if_it_may_match_by_chance(spark):
+    # The address and the notice are made up for the test.
+    address, notice = "https://news.example/letters/unsubscribe", "未经许可不得转载本站的任何内容。"
+    first, by_chance = text_of(1, address, 2, notice, 3, "Yes."), text_of(7, "Yes.", 8)
+    cases = [(first, first), (text_of(4, address, 5, notice, 6), text_of(4, 5, 6)), ("Hi all", "Hi all")]
+    cases += [("Hi all", ""), *[(first, "")] * 12, (by_chance, by_chance)]
+    texts, expected = zip(*cases, strict=True)
+    result = remove_common_blocks(documents(spark, enumerate(texts)))
+    assert_rows(result.select("doc_id", "text"), list(enumerate(expected)))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_common_blocks(documents(spark, [])).isEmpty()
 
