@@ -3,7 +3,7 @@
 import re
 import string
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -12,6 +12,9 @@ RULE_KINDS = ("email", "ip", "card", "phone")
 # The kind of a token that no rule recognises.
 IDENTIFIER = "identifier"
 
+# `_TOKEN` in the syntax of Spark's regular expressions.
+SPARK_TOKEN = r"[\p{L}\p{N}]++(?:[._/+-]++[\p{L}\p{N}]++)*+"
+
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _MAILBOX_CHARACTERS = _ALPHANUMERIC + "._%+-"
 _IDENTIFIER_MARKS = "._/+-"
@@ -26,6 +29,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _FROM_FIRST_DIGIT = re.compile(r"[0-9][A-Za-z0-9._/+-]*")
 _DIGIT = re.compile(r"[0-9]")
 _CONTEXT_WORD = re.compile(r"[^\W_]+")
+_TOKEN = re.compile(r"[^\W_]++(?:[._/+-]++[^\W_]++)*+")
 
 
 class Span(NamedTuple):
@@ -36,17 +40,58 @@ class Span(NamedTuple):
     end: int
 
 
-def mentions_in(text: str) -> list[Span]:
-    """The matches of the rules, leftmost and not overlapping per kind, and the candidate identifiers beside them."""
+def mentions_in(text: str, seeds: Collection[str] = ()) -> list[Span]:
+    """The matches of the rules, leftmost and not overlapping per kind, and the `seeds` and candidates beside them."""
     known = [
         *_emails(text),
         *(Span("ip", *match.span()) for match in _IP.finditer(text) if _is_ip(match[0])),
         *(Span("card", *match.span()) for match in _CARD.finditer(text) if _is_card(match[0])),
         *(Span("phone", *match.span()) for match in _PHONE.finditer(text) if 9 <= len(_DIGIT.findall(match[0])) <= 15),
     ]
-    known.sort(key=lambda span: span.start)
+    known += _apart_from(known, _seeds_in(text, seeds))
+    return known + _apart_from(known, _candidates(text))
+
+
+def _apart_from(known: Iterable[Span], spans: Iterable[Span]) -> list[Span]:
+    known = sorted(known, key=lambda span: span.start)
     starts, reach = [span.start for span in known], list(accumulate((span.end for span in known), max, initial=0))
-    return known + [span for span in _candidates(text) if reach[bisect_left(starts, span.end)] <= span.start]
+    return [span for span in spans if reach[bisect_left(starts, span.end)] <= span.start]
+
+
+class Frames:
+    """Finds the tokens, with a digit or without, that fill the `trusted` patterns, given with their confidence."""
+
+    def __init__(self, trusted: Mapping[str, float]):
+        self._trusted = trusted
+        sides = [[side.split() for side in pattern.partition("_")[::2]] for pattern in trusted]
+        self._openers = {before[-1] for before, _ in sides if before}
+        self._closers = {after[0] for before, after in sides if after and not before}
+        self._neighbours = self._openers | self._closers
+
+    def tokens_in(self, text: str, seeds: Collection[str]) -> Iterator[tuple[Span, float, bool]]:
+        """Each framed token that is no mention yet, its best pattern's confidence, and whether = or : assigns it."""
+        tokens = list(self._tokens_beside_a_pattern_word(text))
+        for span in _apart_from(mentions_in(text, seeds), tokens) if tokens else ():
+            before = text[max(0, span.start - _CONTEXT_CHARACTERS) : span.start]
+            is_assigned = before.rstrip(" \t\"'`@" + _IDENTIFIER_MARKS).endswith(("=", ":"))
+            confidence = max(self._trusted.get(pattern, 0.0) for pattern in patterns_around(text, span))
+            # The next word of a longer pattern, as in "passport number", is not the value.
+            token = text[span.start : span.end].lower()
+            if confidence and (is_assigned or (len(token) >= _SHORTEST_IDENTIFIER and token not in self._openers)):
+                yield span, confidence, is_assigned
+
+    def _tokens_beside_a_pattern_word(self, text: str) -> Iterator[Span]:
+        if self._neighbours.isdisjoint(["^", "$", "0", *_CONTEXT_WORD.findall(text.lower())]):
+            return
+        previous, is_opened, last_word = None, False, "^"
+        for token in _TOKEN.finditer(text):
+            lowered = token[0].lower()
+            words = [lowered] if lowered.isalpha() else _context_words(lowered)
+            if previous and (is_opened or words[0] in self._closers):
+                yield Span(IDENTIFIER, *previous.span())
+            previous, is_opened, last_word = token, last_word in self._openers, words[-1]
+        if previous and (is_opened or "$" in self._closers):
+            yield Span(IDENTIFIER, *previous.span())
 
 
 def patterns_around(text: str, span: Span) -> list[str]:
@@ -84,6 +129,17 @@ def _is_card(match: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
+def _seeds_in(text: str, seeds: Collection[str]) -> Iterator[Span]:
+    """The occurrences of `seeds`, whatever their shape, that neither start nor end inside a token."""
+    present = [seed for seed in seeds if seed and seed in text]
+    tokens = _TOKEN.finditer(text) if present else ()
+    inside = {place for token in tokens for place in range(token.start() + 1, token.end())}
+    for seed in present:
+        for match in re.finditer(re.escape(seed), text):
+            if inside.isdisjoint(match.span()):
+                yield Span(IDENTIFIER, *match.span())
+
+
 def _candidates(text: str) -> Iterator[Span]:
     """Tokens of letters, digits and inner marks that hold a digit and are not too short to identify anyone."""
     floor = 0

@@ -4,6 +4,9 @@ The rules' matches are the seed entities. The words around every seed and candid
 lexical patterns, which gives a bipartite graph of patterns and instances (distinct values). Scores
 pass back and forth over that graph, as in Snowball (Agichtein and Gravano, 2000): a pattern is as
 good as its instances, and an instance as good as the trusted patterns it appears in.
+
+Patterns are learned from the seeds and the tokens with a digit, since ordinary words would drown
+them. A second scan then applies the trusted patterns to all other tokens.
 """
 
 import math
@@ -20,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from mailtide.llm.batches import per_row, text_chunks
 from mailtide.llm.corpus import KEY, Documents, keyed, read_table
-from mailtide.llm.mentions import IDENTIFIER, RULE_KINDS, mentions_in, patterns_around
+from mailtide.llm.mentions import IDENTIFIER, RULE_KINDS, SPARK_TOKEN, Frames, mentions_in, patterns_around
 from mailtide.operators.joins import SkewJoiner, skew_join
 from mailtide.operators.shapes import literal_table
 from mailtide.settings import MEGABYTE
@@ -48,6 +51,19 @@ _MENTIONS = pa.schema(
     }
 )
 
+_FRAMED = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "variant": pa.int64(),
+        "kind": pa.string(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "token": pa.string(),
+        "confidence": pa.float64(),
+        "is_assigned": pa.bool_(),
+    }
+)
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -77,7 +93,8 @@ class PatternGraph:
     def __init__(self, docs: DataFrame, bootstrap: Bootstrap | None = None):
         self._bootstrap = bootstrap or Bootstrap()
         scan = partial(_scan, frozenset(self._bootstrap.seeds))
-        found = keyed(docs).mapInArrow(scan, from_arrow_schema(_MENTIONS))
+        self._texts = keyed(docs)
+        found = self._texts.mapInArrow(scan, from_arrow_schema(_MENTIONS))
         self._mentions = materialize(found.withColumn("context", F.xxhash64("instance", "patterns")))
         contexts = self._mentions.select("context", "instance", "is_seed", "patterns").distinct()
         edges = LoopState(contexts.withColumn("pattern", F.explode("patterns")).drop("patterns"))
@@ -96,7 +113,31 @@ class PatternGraph:
         accepted = skew_join(self._mentions.drop("patterns"), framed.union(filled).distinct(), "context", "left_semi")
         in_order = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("order"), "kind", "start", "end")
         spans = F.transform(F.sort_array(F.collect_set(in_order)), lambda span: span.dropFields("order"))
-        return accepted.groupBy(*KEY).agg(spans.alias("spans"))
+        further = self._further_tokens()
+        return accepted.select(further.columns).union(further).groupBy(*KEY).agg(spans.alias("spans"))
+
+    def _further_tokens(self) -> DataFrame:
+        """The tokens outside the graph that a trusted pattern frames.
+
+        One that is not assigned by = or : may be an ordinary word, as in "the secret garden". It counts
+        if its confidence holds up as the mean over its occurrences in the corpus, the assigned ones aside.
+        """
+        scan = partial(_scan_frames, Frames(dict(self.trusted.collect())), frozenset(self._bootstrap.seeds))
+        found = self._texts.mapInArrow(scan, from_arrow_schema(_FRAMED))
+        framed = materialize(found.withColumn("token", F.xxhash64("token")))
+        accepted, doubtful = framed.where("is_assigned"), framed.where(~F.col("is_assigned"))
+        if not doubtful.isEmpty():
+            tokens = self._texts.select(F.explode(F.regexp_extract_all("text", F.lit(SPARK_TOKEN), 0)).alias("token"))
+            occurrences = tokens.groupBy(F.xxhash64("token").alias("token")).count()
+            scored = framed.groupBy("token").agg(
+                F.sum(F.when(~F.col("is_assigned"), F.col("confidence"))).alias("total"),
+                F.count_if("is_assigned").alias("assigned"),
+            )
+            needed = (F.col("count") - F.col("assigned")) * self._bootstrap.min_instance_confidence
+            confident = scored.join(occurrences, "token").where(F.col("total") >= needed)
+            confirmed = skew_join(doubtful, materialize(confident.select("token")), "token", "left_semi")
+            accepted = accepted.unionByName(confirmed)
+        return accepted.select(*KEY, "kind", "start", "end")
 
     def _iterate(self) -> tuple[DataFrame, DataFrame]:
         patterns = LoopState(self._cues, digest=F.bit_xor(F.xxhash64("pattern")))
@@ -136,9 +177,9 @@ def _divergence(share: Column, base_rate: float) -> Column:
 def _scan(seeds: frozenset[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_chunks(batches, MEGABYTE):
         rows = []
-        for doc in batch.filter(pc.match_substring_regex(batch["text"], "[0-9@]")).to_pylist():
+        for doc in (batch if seeds else batch.filter(pc.match_substring_regex(batch["text"], "[0-9@]"))).to_pylist():
             *key, text = doc.values()
-            for span in mentions_in(text):
+            for span in mentions_in(text, seeds):
                 value = text[span.start : span.end]
                 instance = xxhash.xxh3_64_intdigest(value.encode()) >> 1
                 is_seed = span.kind != IDENTIFIER or value in seeds
@@ -146,6 +187,16 @@ def _scan(seeds: frozenset[str], batches: Iterable[pa.RecordBatch]) -> Iterator[
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_MENTIONS)))
 
 
+def _scan_frames(frames: Frames, seeds: frozenset[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_chunks(batches, MEGABYTE):
+        rows = []
+        for doc in batch.to_pylist():
+            *key, text = doc.values()
+            for span, confidence, is_assigned in frames.tokens_in(text, seeds):
+                rows.append((*key, *span, text[span.start : span.end], confidence, is_assigned))
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_FRAMED)))
+
+
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap | None = None) -> DataFrame:
     """Add `spans` (`kind`, `start`, `end` in code points, end exclusive), ordered as `KINDS` and then by start.
 

@@ -92,6 +92,29 @@ def test_cues_of_two_words_are_recognised_in_any_spelling(spark):
     assert found == {"ab12cd34", "zz99yy88", "0012345678"}
 
 
+def test_a_cue_finds_values_without_a_digit_but_no_ordinary_word(spark):
+    changed = {
+        "password=correcthorsebattery": "password=[IDENTIFIER]",
+        '{"api_key": "abc"}': '{"api_key": "[IDENTIFIER]"}',
+        "send Bearer qwÉrty-zxcv along": "send Bearer [IDENTIFIER] along",
+        "passwd: garden": "passwd: [IDENTIFIER]",
+        "passport number XKQWZT": "passport number [IDENTIFIER]",
+    }
+    plain = ["the secret garden", "a garden party", "our garden gate", "a token of thanks"]
+    result = redact_personal_data(documents(spark, enumerate([*changed, *plain])))
+    assert_rows(result, list(enumerate([*changed.values(), *plain])))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_seeds_without_a_digit_are_found_and_teach_patterns_that_find_their_like(spark):
+    seeds = ["kim", *[f"handle{letter}" for letter in "abcdefgh"]]
+    texts = [f"member {name} {prose(n, 2)}" for n, name in enumerate([*seeds, "zorblax"])]
+    texts += [f"batch {n:08}" for n in range(99)] + ["skimmed kim-chi"]
+    result = find_personal_data(documents(spark, enumerate(texts)), Bootstrap(seeds, cue_words=()))
+    assert identifiers(result) == {*seeds, "zorblax"}
+    assert not identifiers(result.where("text = 'skimmed kim-chi'"))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_redaction_of_odd_rows(spark):
     text = "😀 10.0.0.1@b.de, 4111 1111 1111 1111 or +1 (555) 010-0199; password=x1y2z3w4 and 999.1.1.1"
