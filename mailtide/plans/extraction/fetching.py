@@ -79,8 +79,8 @@ class ServiceExtract:
         land_unanswered(landed_so_far().page_requests())
 
     def _land(self, pending: DataFrame, log_table: str, body_schema: StructType) -> None:
-        for wave, settled in enumerate(self.service.fetch_in_waves(pending, log_table, self.requests_per_wave), 1):
-            responses = settled.select("*", F.inline("responses"))
+        waves = self.service.responses_in_waves(pending, log_table, self.requests_per_wave)
+        for wave, responses in enumerate(waves, 1):
             if not self.keep_raw_bodies:
                 permitted = bodies.decode(F.col("http_status"), F.col("body"), body_schema)
                 responses = responses.withColumn("body", F.to_json(permitted))

@@ -57,6 +57,31 @@ def fetch(requests: DataFrame, keep: Sequence[str], transport: Transport, policy
     return requests.repartition(policy.max_in_flight, *keep).mapInArrow(run_lane, schema)
 
 
+class _Waves:
+    """Stores `requests` as `pending`, and splits any table with their columns into the same waves."""
+
+    def __init__(self, requests: DataFrame, log_table: str, requests_per_wave: int):
+        self.pending, self._folders = LoopState(requests), []
+        self._count = math.ceil(self.pending.count / requests_per_wave)
+        self._wave = F.pmod(F.xxhash64(*request_columns(log_table)), F.lit(max(self._count, 1)))
+
+    def split(self, rows: DataFrame) -> Iterator[DataFrame]:
+        rows = rows.withColumn("wave", self._wave)
+        if self._count > 1:
+            self._folders.append(folder := scratch_folder(rows.sparkSession, "waves"))
+            rows.hint("rebalance", "wave").write.partitionBy("wave").parquet(folder.path)
+            rows = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+        return (rows.where(F.col("wave") == number) for number in range(self._count))
+
+    def discard(self) -> None:
+        for stored in (self.pending, *self._folders):
+            stored.discard()
+
+
+def _one_row_per_response(settled: DataFrame) -> DataFrame:
+    return settled.select("*", F.inline("responses")).drop("responses")
+
+
 class Service(ABC):
     """A source of responses."""
 
@@ -73,17 +98,14 @@ class Service(ABC):
         The requests are stored first, a folder per wave, so they may derive from the very log that
         the waves are appended to, and a wave reads only its own.
         """
-        pending, folder = LoopState(requests), scratch_folder(requests.sparkSession, "waves")
-        waves = math.ceil(pending.count / requests_per_wave)
-        wave = F.pmod(F.xxhash64(*request_columns(log_table)), F.lit(max(waves, 1)))
-        prepared = self._prepare(pending.rows, log_table, with_bodies=True).withColumn("wave", wave)
-        if waves > 1:
-            prepared.hint("rebalance", "wave").write.partitionBy("wave").parquet(folder.path)
-            prepared = requests.sparkSession.read.schema(prepared.schema).parquet(folder.path)
-        for number in range(waves):
-            yield self._send(prepared.where(F.col("wave") == number), log_table)
-        pending.discard()
-        folder.discard()
+        waves = _Waves(requests, log_table, requests_per_wave)
+        for prepared in waves.split(self._prepare(waves.pending.rows, log_table, with_bodies=True)):
+            yield self._send(prepared, log_table)
+        waves.discard()
+
+    def responses_in_waves(self, requests: DataFrame, log_table: str, requests_per_wave: int) -> Iterator[DataFrame]:
+        """`fetch_in_waves` with one row per response, as a log holds them."""
+        return map(_one_row_per_response, self.fetch_in_waves(requests, log_table, requests_per_wave))
 
     def _prepare(self, requests: DataFrame, log_table: str, with_bodies: bool) -> DataFrame:
         """Add to the requests whatever `_send` needs besides."""
@@ -119,6 +141,19 @@ class RecordedService(Service):
     recording: Dataset
     policy: FetchPolicy = FetchPolicy(first_pause_seconds=0.0)
 
+    def responses_in_waves(self, requests: DataFrame, log_table: str, requests_per_wave: int) -> Iterator[DataFrame]:
+        """Settle the requests without bodies and join those back, so that none passes through the few lanes."""
+        waves, request = _Waves(requests, log_table, requests_per_wave), request_columns(log_table)
+        prepared = self._prepare(waves.pending.rows, log_table, with_bodies=False)
+        # A hash depends on the type, and a body must fall into the wave of its request.
+        typed = [F.col(name).try_cast(requests.schema[name].dataType).alias(name) for name in request]
+        logged = self.recording.read(log_table).select(*typed, "response_id", "body")
+        response = [*request, "response_id"]
+        for wave, bodies in zip(waves.split(prepared), waves.split(logged), strict=True):
+            chosen = _one_row_per_response(self._send(wave, log_table)).drop("body")
+            yield chosen.join(bodies.drop("wave").dropDuplicates(response).hint("merge"), response, "left")
+        waves.discard()
+
     def _prepare(self, requests: DataFrame, log_table: str, with_bodies: bool) -> DataFrame:
         request = list(request_columns(log_table))
         content = F.col("body") if with_bodies else good_response().alias("good")

@@ -157,6 +157,28 @@ def test_a_replay_moves_no_body_unless_asked_and_a_wave_reads_only_its_own_reque
     assert re.search(r"PartitionFilters: .*wave#\d+L? = 0", wave) and "stats_responses" not in wave
 
 
+def test_a_rehearsal_lands_the_recorded_bodies_without_sending_them_through_the_lanes(spark, tmp_path):
+    sent = []
+
+    class Watched(RecordedService):
+        def _send(self, prepared, log_table):
+            sent.append(prepared.schema.simpleString())
+            return super()._send(prepared, log_table)
+
+    listing, period = {"count": 3, "contacts": [{"id": key} for key in (1, 2, 3)]}, DEFAULT_PERIODS[0]
+    pages = [page(1, 1, 0, 1, listing), page(2, 1, 0, 1000, listing)]
+    asked = [(1, 1, '{"cut', 200), (2, 1, {"delivered": [DELIVERY]}, 200), (4, 2, {"code": 1}, 404), (5, 3, None, 500)]
+    chosen = [stats(*response, period=period) for response in asked]
+    log = [*chosen, *chosen, stats(3, 1, {}, period=period)]
+    recording = Dataset(spark, write_tables(tmp_path, contact_pages=pages, campaign_pages=[], stats_responses=log))
+    landing = Dataset.scratch(spark)
+    extract = ServiceExtract(Watched(recording), landing, keep_raw_bodies=True, requests_per_wave=2)
+    extract.run(literal_table(spark, [(1,)], "account_id long"), [period])
+    assert_rows(landing.contact_pages, pages)
+    assert_rows(landing.stats_responses, chosen)
+    assert sent and not any("body" in schema for schema in sent)
+
+
 def test_the_rehearsed_extract_lands_what_a_plain_loop_would(spark, awkward_dir):
     tables, tally = awkward_data.tables(), {}
 
