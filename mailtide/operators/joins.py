@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtide.operators.shapes import literal_table
-from mailtide.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SMALL_INPUT_BYTES, shuffle_tasks
+from mailtide.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SMALL_INPUT_BYTES, shuffle_tasks, split_bytes
 from mailtide.storage.files import input_bytes
 from mailtide.storage.scratch import materialize
 
@@ -48,7 +48,8 @@ class SkewJoiner:
     to compute, name as `keys_like` a table they are reduced from; it is measured in their place.
 
     Used as a context manager, it keeps the shuffled facts on the executors' disks until the block
-    ends, so that a loop shuffles only its lookup tables. Lost partitions are computed again.
+    ends, so that a loop shuffles only its lookup tables. These go straight to the facts: each is
+    computed once, and never stored, measured or broadcast. Lost partitions are computed again.
     """
 
     def __init__(self, facts: DataFrame, keys: str | Sequence[str], keys_like: DataFrame | None = None):
@@ -74,7 +75,7 @@ class SkewJoiner:
             raise ValueError(f"Join type must be one of {_JOIN_TYPES}, not {how!r}")
         if self._facts_are_small:
             return self._facts.join(lookup, self._keys, how)
-        if BROADCAST_BYTES.get(self._spark) > 0:
+        if not self._keeps_facts_in_place and BROADCAST_BYTES.get(self._spark) > 0:
             lookup = lookup if is_small(lookup) or _is_stored(lookup) else materialize(lookup)
             if _fits_broadcast(lookup):
                 return self._facts.join(F.broadcast(lookup), self._keys, how)
@@ -94,6 +95,16 @@ class SkewJoiner:
         coarsening = max(1, hot_pieces // (_PIECES_PER_TASK * tasks))
         return [(row.key_hash, math.ceil(row.pieces / coarsening)) for row in largest]
 
+    @functools.cached_property
+    def _places(self) -> int:
+        """How many partitions hold the facts of a loop: one per core, or more if reading them takes more.
+
+        An aggregate over the join shuffles a row per group and partition on every pass. With many
+        small partitions that comes close to a row per fact, as if the facts had not stayed in place.
+        """
+        splits = input_bytes(self._measured) / split_bytes(self._spark)
+        return math.ceil(min(max(splits, self._spark.sparkContext.defaultParallelism), shuffle_tasks(self._spark)))
+
     def _salted_join(self, lookup: DataFrame, how: str) -> DataFrame:
         key_types = {key: F.col(key).cast(self._facts.schema[key].dataType) for key in self._keys}
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
@@ -110,9 +121,10 @@ class SkewJoiner:
         if not self._keeps_facts_in_place:
             return facts.join(lookup, keys, how)
         if self._placed_facts is None:
-            placed = facts.repartition(shuffle_tasks(self._spark), *keys).sortWithinPartitions(*keys)
+            placed = facts.repartition(self._places, *keys).sortWithinPartitions(*keys)
             self._placed_facts = placed.persist(StorageLevel.DISK_ONLY)
-        return self._placed_facts.join(lookup, keys, how)
+        # Spark would move the facts to a lookup table that already lies in more partitions.
+        return self._placed_facts.join(lookup.repartition(self._places, *keys).hint("merge"), keys, how)
 
 
 def skew_join(

@@ -54,6 +54,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that one task reads."""
+    return parse_size(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+
+
 def _partition_bytes(spark: SparkSession) -> int:
     return parse_size(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
 

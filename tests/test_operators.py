@@ -18,6 +18,7 @@ from mailtide.operators.sessions import number_sessions
 from mailtide.operators.shapes import explode_range, fill_grid, literal_table
 from mailtide.operators.similarity import Likeness, SimilarSets
 from mailtide.settings import configured
+from mailtide.storage.files import input_bytes
 from mailtide.storage.scratch import LoopState, materialize
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -77,6 +78,47 @@ def test_a_loop_shuffles_its_facts_once(spark):
         assert "InMemoryRelation" in plan_of(joiner.join(lookup))
 
 
+def test_a_loop_computes_a_lookup_that_is_reduced_from_its_facts_once(spark):
+    facts = materialize(spark.range(50_000).select((F.col("id") % 10).alias("key"), "id"))
+    keys = materialize(spark.range(10, numPartitions=1).toDF("key"))
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    limits = {settings.SMALL_INPUT_BYTES.key: "20k", settings.BROADCAST_BYTES.key: "1"}
+    with configured(spark, limits), SkewJoiner(facts, "key") as joiner:
+        sizes = joiner.join(keys).groupBy("key").agg(counted(F.count("*")).alias("size"))
+        assert_rows(joiner.join(sizes).groupBy("size").count(), [(5_000, 50_000)])
+    assert computed.value == 10
+
+
+@pytest.mark.usefixtures("as_if_large", "fixed_partitions")
+@pytest.mark.parametrize("hot_key_rows", ["3", "1m"])
+def test_a_loop_keeps_its_facts_in_one_partition_per_core(spark, hot_key_rows):
+    cores = spark.sparkContext.defaultParallelism
+    facts = materialize(spark.range(800).select((F.col("id") % 100).alias("key"), "id"))
+    limits = {settings.HOT_KEY_ROWS.key: hot_key_rows, "spark.sql.shuffle.partitions": str(3 * cores)}
+    with configured(spark, limits), SkewJoiner(facts, "key") as joiner:
+        joined = joiner.join(facts.groupBy("key").count())
+        assert_rows(joined, [(number % 100, number, 8) for number in range(800)])
+        assert joined.rdd.getNumPartitions() == cores
+
+
+@pytest.mark.usefixtures("as_if_large", "fixed_partitions")
+def test_a_loop_takes_more_partitions_for_facts_that_outgrow_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    facts = materialize(spark.range(50_000).toDF("key"))
+    limits = {
+        "spark.sql.files.maxPartitionBytes": str(math.ceil(input_bytes(facts) / (2 * cores))),
+        "spark.sql.shuffle.partitions": str(3 * cores),
+    }
+    with configured(spark, limits), SkewJoiner(facts, "key") as joiner:
+        assert joiner.join(spark.range(2).toDF("key")).rdd.getNumPartitions() == 2 * cores
+
+
 def test_joins_that_salting_would_falsify_are_refused(spark):
     with pytest.raises(ValueError, match="Join type"):
         skew_join(spark.range(1), spark.range(1), "id", "full")
